@@ -1,0 +1,71 @@
+"""Equi-joins that split hot keys.
+
+A plain shuffle join sends every row of one key to one task.  When a key
+holds a large share of one side (a hub parent with millions of children, an
+address id that most factories use), that task does the whole job alone.
+``split_hot_join`` finds such keys with a grouped count (a partial aggregate,
+cheap to shuffle), keeps at most ``max_hot_keys`` of them (a bounded table,
+safe to broadcast), and spreads each hot key of the left side over
+``ceil(rows / rows_per_split)`` salts.  The matching right rows of a hot key
+are copied once per salt, so every pair is still produced exactly once.  Salts
+come from a hash of the row, never from a random number, so a retried task
+puts every row where it went the first time.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_ROWS_PER_SPLIT = 2_000_000
+DEFAULT_MAX_HOT_KEYS = 1024
+DEFAULT_MAX_SPLITS = 4096
+
+_SUPPORTED = ("inner", "left", "left_outer", "left_semi", "left_anti")
+
+
+def hot_keys(df: DataFrame, key: str, rows_per_split: int = DEFAULT_ROWS_PER_SPLIT,
+             max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
+             max_splits: int = DEFAULT_MAX_SPLITS) -> DataFrame:
+    """Keys holding more than ``rows_per_split`` rows, the largest first: ``[_hk, _splits]``.
+
+    At most ``max_hot_keys`` rows, so the result may be broadcast.
+    """
+    counts = df.groupBy(F.col(key).alias("_hk")).agg(F.count(F.lit(1)).alias("_rows"))
+    return (counts.filter((F.col("_rows") > F.lit(rows_per_split)) & F.col("_hk").isNotNull())
+                  .orderBy(F.col("_rows").desc())
+                  .limit(max_hot_keys)
+                  .select("_hk", F.least(F.ceil(F.col("_rows") / F.lit(rows_per_split)),
+                                         F.lit(max_splits)).cast("int").alias("_splits")))
+
+
+def split_hot_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
+                   how: str = "inner", rows_per_split: int = DEFAULT_ROWS_PER_SPLIT,
+                   max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
+                   salt_cols: list[str] | None = None) -> DataFrame:
+    """Join ``left`` to ``right`` on ``left_key == right_key``, splitting hot left keys.
+
+    Column names of the two sides must not collide.  ``salt_cols`` are the
+    left columns hashed to pick a salt (default: all left columns).  Only join
+    types that keep right rows at most once per left row are supported.
+    """
+    if how not in _SUPPORTED:
+        raise ValueError(f"split_hot_join supports {_SUPPORTED}, got {how!r}")
+    hot = F.broadcast(hot_keys(left, left_key, rows_per_split, max_hot_keys))
+    salt_cols = salt_cols or list(left.columns)
+
+    left_s = (left.join(hot, F.col(left_key) == F.col("_hk"), "left")
+                  .withColumn("_salt", F.when(F.col("_splits").isNotNull(),
+                                              F.pmod(F.xxhash64(*[F.col(c) for c in salt_cols]),
+                                                     F.col("_splits")).cast("int"))
+                                        .otherwise(F.lit(0)))
+                  .drop("_hk", "_splits"))
+    right_s = (right.join(hot, F.col(right_key) == F.col("_hk"), "left")
+                    .withColumn("_rsalt", F.explode(
+                        F.when(F.col("_splits").isNotNull(),
+                               F.sequence(F.lit(0), F.col("_splits") - F.lit(1)))
+                         .otherwise(F.array(F.lit(0)))))
+                    .drop("_hk", "_splits"))
+    cond = (F.col(left_key) == F.col(right_key)) & (F.col("_salt") == F.col("_rsalt"))
+    joined = left_s.join(right_s, cond, how)
+    return joined.drop("_salt", "_rsalt")
