@@ -31,13 +31,117 @@ from linebatch.sources.writers import read_tsv, write_tsv
 CORPUS = "text_lines"
 RECORDS = "record_lines"
 
-# DuckDB statement of the corpus word count (tables as views under their names).
-WORD_COUNT_SQL = """
+# DuckDB statements of what the corpus queries return (tables registered as views by name).
+# Tokens: maximal runs of characters other than space, tab, LF, CR and form feed.
+WORD_COUNT_SQL = r"""
 SELECT word, count(*) AS cnt
-FROM (SELECT unnest(regexp_extract_all(line, '[^ \\t\\n\\r\\f]+')) AS word FROM text_lines)
+FROM (SELECT unnest(regexp_extract_all(line, '[^ \t\n\r\f]+')) AS word FROM text_lines)
 GROUP BY word
 """
 
+TOKENIZE_LINES_SQL = r"""
+SELECT line_id, CAST(generate_subscripts(t, 1) AS BIGINT) AS pos, unnest(t) AS word
+FROM (SELECT line_id, regexp_extract_all(line, '[^ \t\n\r\f]+') AS t FROM text_lines)
+"""
+
+WORD_COUNT_PER_FILE_SQL = r"""
+SELECT path, word, count(*) AS cnt
+FROM (SELECT path, unnest(regexp_extract_all(line, '[^ \t\n\r\f]+')) AS word FROM text_lines)
+GROUP BY path, word
+"""
+
+DOCUMENT_FREQUENCY_SQL = r"""
+SELECT word, count(DISTINCT path) AS files, count(DISTINCT line_id) AS lines
+FROM (SELECT path, line_id, unnest(regexp_extract_all(line, '[^ \t\n\r\f]+')) AS word FROM text_lines)
+GROUP BY word
+"""
+
+TOP_WORDS_SQL = r"""
+SELECT CAST(row_number() OVER (ORDER BY cnt DESC, word) AS BIGINT) AS rank, word, cnt
+FROM (SELECT word, count(*) AS cnt
+      FROM (SELECT unnest(regexp_extract_all(line, '[^ \t\n\r\f]+')) AS word FROM text_lines)
+      GROUP BY word)
+ORDER BY cnt DESC, word
+LIMIT 100
+"""
+
+BIGRAM_COUNT_SQL = r"""
+SELECT t[i] AS first, t[i + 1] AS second, count(*) AS cnt
+FROM (SELECT t, unnest(range(1, len(t))) AS i
+      FROM (SELECT regexp_extract_all(line, '[^ \t\n\r\f]+') AS t FROM text_lines))
+GROUP BY first, second
+"""
+
+INVERTED_INDEX_SQL = r"""
+SELECT word, list_sort(list(DISTINCT path)) AS paths, count(DISTINCT path) AS files
+FROM (SELECT path, unnest(regexp_extract_all(line, '[^ \t\n\r\f]+')) AS word FROM text_lines)
+GROUP BY word
+"""
+
+HOURLY_WORD_COUNT_SQL = r"""
+SELECT to_timestamp((epoch_us(written_at) // 3600000000) * 3600) AS hour, word, count(*) AS cnt
+FROM (SELECT written_at, unnest(regexp_extract_all(line, '[^ \t\n\r\f]+')) AS word FROM text_lines)
+GROUP BY hour, word
+"""
+
+WORD_FIRST_SEEN_SQL = r"""
+SELECT word, min(written_at) AS first_written_at, max(written_at) AS last_written_at
+FROM (SELECT written_at, unnest(regexp_extract_all(line, '[^ \t\n\r\f]+')) AS word FROM text_lines)
+GROUP BY word
+"""
+
+DISTINCT_LINES_SQL = "SELECT DISTINCT line FROM text_lines"
+
+UNION_ALL_LINES_SQL = "SELECT line FROM record_lines UNION ALL SELECT line FROM text_lines"
+
+UNION_DISTINCT_LINES_SQL = "SELECT line FROM record_lines UNION SELECT line FROM text_lines"
+
+FILE_INVENTORY_SQL = r"""
+SELECT path, count(*) AS rows,
+       count(*) FILTER (WHERE line IS NULL) AS null_lines,
+       count(*) FILTER (WHERE line = '') AS empty_lines,
+       count(*) FILTER (WHERE line <> '' AND regexp_full_match(line, '[ \t\n\r\f]+')) AS blank_lines,
+       min(line_no) AS min_line_no, max(line_no) AS max_line_no,
+       min(written_at) AS first_written_at, max(written_at) AS last_written_at,
+       min(ingested_at) AS first_ingested_at, max(ingested_at) AS last_ingested_at
+FROM text_lines GROUP BY path
+"""
+
+REDELIVERY_REPORT_SQL = r"""
+WITH per_line AS (
+  SELECT path, line_no, count(*) AS copies,
+         count(DISTINCT coalesce(line, '')) + (count(*) FILTER (WHERE line IS NULL) > 0
+                                              AND count(*) FILTER (WHERE line = '') > 0)::INT AS vals
+  FROM text_lines GROUP BY path, line_no)
+SELECT path, sum(copies)::BIGINT AS rows, count(*) AS file_lines,
+       (sum(copies) - count(*))::BIGINT AS extra_rows,
+       count(*) FILTER (WHERE vals > 1) AS changed_lines
+FROM per_line GROUP BY path HAVING max(copies) > 1
+"""
+
+DEDUP_REDELIVERIES_SQL = r"""
+SELECT line_id, path, line_no, line, written_at, ingested_at
+FROM (SELECT *, row_number() OVER (PARTITION BY path, line_no ORDER BY ingested_at, line_id) AS rn
+      FROM text_lines)
+WHERE rn = 1
+"""
+
+READ_CORPUS_FILES_SQL = r"""
+WITH kept AS (
+  SELECT path, line_no, line
+  FROM (SELECT *, row_number() OVER (PARTITION BY path, line_no ORDER BY ingested_at, line_id) AS rn
+        FROM text_lines)
+  WHERE rn = 1),
+files AS (
+  SELECT path, string_agg(coalesce(line, ''), chr(10) ORDER BY line_no) AS content FROM kept GROUP BY path),
+parts AS (
+  SELECT path, content, regexp_split_to_array(content, '\r\n|\r|\n') AS p FROM files)
+SELECT path, unnest(CASE WHEN content = '' THEN []::VARCHAR[]
+                         WHEN regexp_matches(content, '[\r\n]$') THEN p[1:len(p) - 1]
+                         ELSE p END) AS line
+FROM parts
+"""
+
 
 def _corpus(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, CORPUS)

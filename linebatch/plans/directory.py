@@ -20,6 +20,53 @@ from linebatch.sources.writers import read_tsv_header, write_tsv_header
 
 DIRECTORY = "directory_lines"
 
+# DuckDB statements of what the directory queries return (tables registered as views by name).
+# Headers dropped; the rest split at the last space; a leading digit marks an address.
+RELATIONS_SQL = r"""
+SELECT line_id,
+       CASE WHEN regexp_matches(line, '^[0-9]') THEN 'right' ELSE 'left' END AS relation,
+       CASE WHEN regexp_matches(line, '^[0-9]') THEN a ELSE b END AS key,
+       CASE WHEN regexp_matches(line, '^[0-9]') THEN b ELSE a END AS name
+FROM (SELECT line_id, line, regexp_extract(line, '(?s)^(.*) ', 1) AS a,
+             regexp_extract(line, '(?s) ([^ ]*)$', 1) AS b
+      FROM directory_lines
+      WHERE NOT contains(line, 'factoryname') AND NOT contains(line, 'addressId')
+        AND contains(line, ' '))
+"""
+
+FACTORIES_SQL = f"SELECT line_id, name AS factoryname, key AS address_id FROM ({RELATIONS_SQL}) WHERE relation = 'left'"
+
+ADDRESSES_SQL = f"SELECT line_id, key AS address_id, name AS addressname FROM ({RELATIONS_SQL}) WHERE relation = 'right'"
+
+DIRECTORY_LINE_REJECTS_SQL = """
+SELECT line_id, path, line_no, line FROM directory_lines
+WHERE NOT contains(line, 'factoryname') AND NOT contains(line, 'addressId') AND NOT contains(line, ' ')
+"""
+
+FACTORY_ADDRESS_SQL = f"""
+SELECT f.factoryname, a.addressname FROM ({FACTORIES_SQL}) f JOIN ({ADDRESSES_SQL}) a ON f.address_id = a.address_id
+"""
+
+FACTORIES_WITHOUT_ADDRESS_SQL = f"""
+SELECT * FROM ({FACTORIES_SQL}) f WHERE f.address_id NOT IN (SELECT address_id FROM ({ADDRESSES_SQL}))
+"""
+
+ADDRESSES_WITHOUT_FACTORY_SQL = f"""
+SELECT * FROM ({ADDRESSES_SQL}) a WHERE a.address_id NOT IN (SELECT address_id FROM ({FACTORIES_SQL}))
+"""
+
+FACTORIES_PER_ADDRESS_SQL = f"""
+SELECT a.address_id, a.address_lines, coalesce(f.factories, 0) AS factories
+FROM (SELECT address_id, count(*) AS address_lines FROM ({ADDRESSES_SQL}) GROUP BY address_id) a
+LEFT JOIN (SELECT address_id, count(*) AS factories FROM ({FACTORIES_SQL}) GROUP BY address_id) f
+  ON a.address_id = f.address_id
+"""
+
+ADDRESS_ID_CONFLICTS_SQL = f"""
+SELECT address_id, list_sort(list(DISTINCT addressname)) AS names, count(*) AS address_lines
+FROM ({ADDRESSES_SQL}) GROUP BY address_id HAVING count(DISTINCT addressname) >= 2
+"""
+
 
 def _lines(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, DIRECTORY)

@@ -21,6 +21,58 @@ from linebatch.sources.writers import read_tsv_header, write_tsv_header
 
 KINSHIP = "kinship_lines"
 
+# DuckDB statements of what the kinship queries return (tables registered as views by name).
+# An edge: a line with a space, split at the first one, whose child is not the header 'child'.
+EDGES_SQL = """
+SELECT line_id, child, parent FROM (
+  SELECT line_id, substr(line, 1, position(' ' IN line) - 1) AS child,
+         substr(line, position(' ' IN line) + 1) AS parent
+  FROM kinship_lines WHERE position(' ' IN line) > 0)
+WHERE child <> 'child'
+"""
+
+EDGE_LINE_REJECTS_SQL = """
+SELECT line_id, path, line_no, line FROM kinship_lines WHERE position(' ' IN line) = 0
+"""
+
+GRANDPARENTS_SQL = f"""
+SELECT a.child AS grandchild, b.parent AS grandparent
+FROM ({EDGES_SQL}) a JOIN ({EDGES_SQL}) b ON a.parent = b.child
+"""
+
+GRANDPARENT_PAIR_COUNTS_SQL = f"""
+SELECT grandchild, grandparent, count(*) AS paths FROM ({GRANDPARENTS_SQL}) GROUP BY ALL
+"""
+
+GREAT_GRANDPARENTS_SQL = f"""
+SELECT a.child AS great_grandchild, c.parent AS great_grandparent
+FROM ({EDGES_SQL}) a JOIN ({EDGES_SQL}) b ON a.parent = b.child JOIN ({EDGES_SQL}) c ON b.parent = c.child
+"""
+
+KIN_DEGREES_SQL = f"""
+WITH e AS ({EDGES_SQL}),
+     d AS (SELECT DISTINCT child, parent FROM e),
+     occ AS (SELECT child AS person FROM e UNION ALL SELECT parent FROM e WHERE parent <> child)
+SELECT person,
+       (SELECT count(*) FROM d WHERE d.child = o.person) AS parents,
+       (SELECT count(*) FROM d WHERE d.parent = o.person) AS children,
+       count(*) AS edge_rows
+FROM occ o GROUP BY person
+"""
+
+SIBLING_COUNTS_SQL = f"""
+WITH d AS (SELECT DISTINCT child, parent FROM ({EDGES_SQL}))
+SELECT a.child AS person, count(DISTINCT b.child) FILTER (WHERE b.child <> a.child) AS siblings
+FROM d a JOIN d b ON a.parent = b.parent GROUP BY a.child
+"""
+
+KIN_ROOTS_LEAVES_SQL = f"""
+WITH e AS ({EDGES_SQL})
+(SELECT parent AS person, 'root' AS role FROM e EXCEPT SELECT child, 'root' FROM e)
+UNION ALL
+(SELECT child AS person, 'leaf' AS role FROM e EXCEPT SELECT parent, 'leaf' FROM e)
+"""
+
 
 def _lines(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, KINSHIP)
@@ -102,8 +154,9 @@ def lineage_depth(spark: SparkSession, root: str) -> DataFrame:
 def family_components(spark: SparkSession, root: str) -> DataFrame:
     """Per person, the family (undirected component) named by its smallest name, and its size."""
     labels = graph.connected_components(_edges(spark, root))
-    sizes = labels.groupBy("family").agg(F.count(F.lit(1)).alias("members"))
-    return labels.join(sizes, "family").select("person", "family", "members")
+    sizes = labels.groupBy(F.col("family").alias("_f")).agg(F.count(F.lit(1)).alias("members"))
+    joined = split_hot_join(labels, sizes, "family", "_f", "inner")
+    return joined.select("person", "family", "members")
 
 
 def kin_degrees(spark: SparkSession, root: str) -> DataFrame:

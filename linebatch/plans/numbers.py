@@ -30,6 +30,61 @@ NUMBERS = "number_lines"
 BUCKETS = 4
 BUCKET_MAX_VALUE = 65223
 
+# DuckDB statements of what the number queries return (tables registered as views by name).
+# A valid line: an optional sign and ASCII digits, the whole line, within 32-bit range.
+VALID_INTEGERS_SQL = """
+SELECT line_id, path, line_no, CAST(line AS INTEGER) AS value FROM number_lines
+WHERE regexp_full_match(line, '[+-]?[0-9]+') AND TRY_CAST(line AS INTEGER) IS NOT NULL
+"""
+
+LOAD_INTEGERS_SQL = f"SELECT line_id, value FROM ({VALID_INTEGERS_SQL})"
+
+NUMBER_LINE_REJECTS_SQL = """
+SELECT line_id, path, line_no, line,
+       CASE WHEN line = '' THEN 'empty'
+            WHEN NOT regexp_full_match(line, '[+-]?[0-9]+') THEN 'not_an_integer'
+            ELSE 'out_of_range' END AS reason
+FROM number_lines
+WHERE NOT (regexp_full_match(line, '[+-]?[0-9]+') AND TRY_CAST(line AS INTEGER) IS NOT NULL)
+"""
+
+TOTAL_SORT_NUMBERS_SQL = f"SELECT value FROM ({VALID_INTEGERS_SQL}) ORDER BY value"
+
+SORT_NUMBERS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY value) AS BIGINT) AS pos, value FROM ({VALID_INTEGERS_SQL})
+"""
+
+RANGE_BUCKETS_SQL = f"""
+SELECT line_id, value,
+       CAST(CASE WHEN value >= 0 AND value < 65224 THEN value // 16306 ELSE -1 END AS BIGINT) AS bucket
+FROM ({VALID_INTEGERS_SQL})
+"""
+
+BUCKET_HISTOGRAM_SQL = f"""
+SELECT bucket, count(*) AS cnt, min(value) AS min_value, max(value) AS max_value
+FROM ({RANGE_BUCKETS_SQL}) GROUP BY bucket
+"""
+
+VALUE_FREQUENCY_SQL = f"SELECT value, count(*) AS cnt FROM ({VALID_INTEGERS_SQL}) GROUP BY value"
+
+DISTINCT_VALUE_POSITIONS_SQL = f"""
+SELECT value, CAST(row_number() OVER (ORDER BY value) AS BIGINT) AS pos
+FROM (SELECT DISTINCT value FROM ({VALID_INTEGERS_SQL}))
+"""
+
+EXACT_QUANTILES_SQL = f"""
+WITH v AS (SELECT value, row_number() OVER (ORDER BY value) AS pos FROM ({VALID_INTEGERS_SQL})),
+     n AS (SELECT count(*) AS n FROM v),
+     p AS (SELECT unnest([0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99]::DECIMAL(12, 6)[]) AS p)
+SELECT CAST(p.p AS DOUBLE) AS p, v.value
+FROM p, n, v WHERE v.pos = greatest(CAST(ceil(p.p * n.n) AS BIGINT), 1)
+"""
+
+LARGEST_VALUES_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY value DESC) AS BIGINT) AS rank, value
+FROM ({VALID_INTEGERS_SQL}) ORDER BY value DESC LIMIT 100
+"""
+
 
 def _numbers(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, NUMBERS)

@@ -17,6 +17,18 @@ from linebatch.sources.writers import read_tsv, write_tsv
 
 RECORDS = "record_lines"
 
+# DuckDB statements of what the record queries return (tables registered as views by name).
+DEDUP_LINES_SQL = "SELECT DISTINCT line FROM record_lines"
+
+DUPLICATE_LINE_REPORT_SQL = """
+SELECT line, count(*) AS copies, count(DISTINCT path) AS files, min(line_id) AS first_line_id
+FROM record_lines GROUP BY line HAVING count(*) >= 2
+"""
+
+DISTINCT_LINES_PER_FILE_SQL = """
+SELECT path, count(*) AS lines, count(DISTINCT line) AS distinct_lines FROM record_lines GROUP BY path
+"""
+
 
 def _records(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, RECORDS)

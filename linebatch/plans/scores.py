@@ -20,6 +20,38 @@ from linebatch.sources.writers import read_tsv, write_tsv
 
 SCORES = "score_lines"
 
+# DuckDB statements of what the score queries return (tables registered as views by name).
+PARSED_SCORES_SQL = r"""
+SELECT line_id, path, line_no, line, t,
+       CASE WHEN len(t) < 2 THEN 'too_few_tokens'
+            WHEN NOT regexp_full_match(t[2], '[+-]?[0-9]+') THEN 'not_an_integer'
+            WHEN TRY_CAST(t[2] AS INTEGER) IS NULL THEN 'out_of_range' END AS reason
+FROM (SELECT *, regexp_extract_all(line, '[^ \t\n\r\f]+') AS t FROM score_lines WHERE line <> '')
+"""
+
+LOAD_SCORES_SQL = f"""
+SELECT line_id, t[1] AS name, CAST(t[2] AS INTEGER) AS score FROM ({PARSED_SCORES_SQL}) WHERE reason IS NULL
+"""
+
+SCORE_LINE_REJECTS_SQL = f"""
+SELECT line_id, path, line_no, line, reason FROM ({PARSED_SCORES_SQL}) WHERE reason IS NOT NULL
+"""
+
+SCORE_TOTALS_SQL = f"""
+SELECT name, count(*) AS lines, CAST(sum(score) AS BIGINT) AS total,
+       CAST(CASE WHEN sum(score) >= 0 THEN sum(score) // count(*) ELSE -((-sum(score)) // count(*)) END
+            AS BIGINT) AS average,
+       CAST(sum(score) AS DOUBLE) / count(*) AS mean
+FROM ({LOAD_SCORES_SQL}) GROUP BY name
+"""
+
+SCORE_AVERAGE_SQL = f"SELECT name, average FROM ({SCORE_TOTALS_SQL})"
+
+SCORE_AVERAGE_RANKING_SQL = f"""
+SELECT name, average, CAST(row_number() OVER (ORDER BY average DESC, name) AS BIGINT) AS pos
+FROM ({SCORE_TOTALS_SQL})
+"""
+
 
 def _scores(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, SCORES)

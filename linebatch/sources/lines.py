@@ -9,7 +9,7 @@ line number within it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -20,15 +20,26 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def land_text_files(df: DataFrame, out_dir: str, path: str = "path", order: str = "line_no",
                     line: str = "line") -> str:
-    """Write one text file per distinct ``path`` value, lines ordered by ``order``.
+    """Write one text file per distinct ``path`` value: its lines in ``order``, joined by LF.
 
     The folder is laid out as ``<out_dir>/<path>=<escaped value>/part-*.txt``
     so the source path survives any characters it holds.  A NULL line is
-    written as an empty line.
+    written as an empty line.  Each file's bytes are exactly its lines joined
+    by LF with no LF after the last one: the text writer ends every row with
+    LF, so the last row of a file is written without one trailing LF of its
+    own (and left out when that makes it empty).  All rows of one path meet
+    in one task, since one file has one writer.
     """
-    (df.select(F.col(path).alias("path"), F.col(order).alias("_order"),
-               F.coalesce(F.col(line), F.lit("")).alias("value"))
+    last = F.max("_order").over(Window.partitionBy("path"))
+    value = F.coalesce(F.col(line), F.lit(""))
+    trimmed = F.when(F.col("_order") == F.col("_last"),
+                     F.regexp_replace(F.col("value"), r"\n\z", "")).otherwise(F.col("value"))
+    drop_last = (F.col("_order") == F.col("_last")) & (F.col("value") == F.lit(""))
+    (df.select(F.col(path).alias("path"), F.col(order).alias("_order"), value.alias("value"))
        .repartition("path")
+       .withColumn("_last", last)
+       .filter(~drop_last)
+       .withColumn("value", trimmed)
        .sortWithinPartitions("path", "_order")
        .select("value", "path")
        .write.mode("errorifexists")
