@@ -1,0 +1,51 @@
+"""A results table kept current by a streaming aggregate in update mode.
+
+Each micro-batch of an update-mode query holds the new current row of every
+key it touched.  ``upsert_writer`` appends that batch as its own Parquet
+folder ``<table>/batch=<id>/attempt=<uuid>``; nothing is ever overwritten or
+deleted.  ``read_current`` returns, per key, the row of the highest batch.
+
+A batch that is replayed after a failure holds the same rows as its first
+attempt (Structured Streaming replays the same input), and every row of a
+batch is a correct current value for its key, so extra or partial attempts
+of one batch never change what ``read_current`` returns.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
+
+
+def upsert_writer(table: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function appending each micro-batch to the upsert log ``table``."""
+    root = table.rstrip("/")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        path = f"{root}/batch={batch_id}/attempt={uuid.uuid4().hex}"
+        batch.write.mode("errorifexists").parquet(path)
+
+    return write
+
+
+def read_current(spark: SparkSession, table: str, schema: StructType, keys: list[str]) -> DataFrame:
+    """The current table: per key, the row written by the highest batch.
+
+    ``max_by`` is a partial aggregate, so a key updated by many batches is
+    reduced inside each task before the shuffle.
+    """
+    log_schema = StructType(list(schema.fields) + [StructField("batch", LongType()),
+                                                   StructField("attempt", StringType())])
+    try:
+        log = spark.read.schema(log_schema).parquet(table)
+    except Exception as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        return spark.createDataFrame([], schema)
+    values = [f.name for f in schema.fields if f.name not in keys]
+    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch")).alias("_v"))
+    return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values]).select(*schema.fieldNames())
