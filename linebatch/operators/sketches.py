@@ -1,9 +1,10 @@
 """Approximate aggregates with bounded state.
 
 Both are mergeable sketches computed as partial aggregates in every task:
-HyperLogLog++ for distinct counts and Greenwald-Khanna summaries for
-quantiles.  Their state per task is fixed by the accuracy asked for, not by
-the data volume, and only the merged sketch reaches the final task.
+HyperLogLog (the DataSketches implementation, kept as one binary buffer) for
+distinct counts and Greenwald-Khanna summaries for quantiles.  Their state
+per task is fixed by the accuracy asked for, not by the data volume, and
+only the merged sketch reaches the final task.
 """
 
 from __future__ import annotations
@@ -11,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard error of the distinct-count sketch: a 2% bound is four standard errors.
-DISTINCT_RSD = 0.005
+# Log2 of the distinct-count sketch size: 2^18 buckets, a relative standard error near
+# 0.2%, so a 2% bound is about ten standard errors; the sketch holds about 128 KiB.
+DISTINCT_LG_K = 18
 # Quantile sketch accuracy: rank error at most 1/accuracy of the row count.
 QUANTILE_ACCURACY = 10_000
 
@@ -20,9 +22,10 @@ QUANTILE_ACCURACY = 10_000
 PERCENTILES = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)
 
 
-def approx_distinct(df: DataFrame, col: str, out: str, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct(df: DataFrame, col: str, out: str, lg_k: int = DISTINCT_LG_K) -> DataFrame:
     """One row: an estimate of the number of distinct non-NULL values of ``col``, as a double."""
-    return df.agg(F.approx_count_distinct(col, rsd).cast("double").alias(out))
+    sketch = F.hll_sketch_agg(col, lg_k)
+    return df.agg(F.hll_sketch_estimate(sketch).cast("double").alias(out))
 
 
 def approx_quantiles(df: DataFrame, col: str, probabilities=PERCENTILES,

@@ -235,7 +235,7 @@ def word_first_seen(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_distinct_words(spark: SparkSession, root: str) -> DataFrame:
-    """Estimated number of distinct tokens (HyperLogLog++, within 2%): ``[distinct_words]``."""
+    """Estimated number of distinct tokens (HyperLogLog sketch, within 2%): ``[distinct_words]``."""
     return approx_distinct(explode_tokens(_corpus(spark, root).select("line"), "line"),
                            "word", "distinct_words")
 

@@ -12,18 +12,14 @@ and running it again neither loses nor repeats rows:
   updated rows through an upsert log (``linebatch.streaming.upsert_log``).
 
 "First arrival" de-duplication keeps, per key, the row with the smallest
-``(ingested_at, line_id)``: within a micro-batch by comparing the key's rows,
-across micro-batches by state that remembers every key already passed on.
+``(ingested_at, line_id)`` as a running minimum in the state store, so it
+stays on the JVM and does not depend on micro-batch boundaries.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from linebatch.functions.timeparts import hour_start
@@ -69,57 +65,42 @@ def _run(writer, checkpoint: str) -> None:
 
 # ---------------------------------------------------------------- first arrivals
 
-def _first_arrival_function(columns: list[str]):
-    """Per key: pass on the first-arriving row the first time the key is seen, then nothing."""
-
-    def first_arrival(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        best = None
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            top = pdf.sort_values(["ingested_at", "line_id"], kind="stable").head(1)
-            if best is None or (top["ingested_at"].iloc[0], top["line_id"].iloc[0]) < \
-                    (best["ingested_at"].iloc[0], best["line_id"].iloc[0]):
-                best = top
-        if state.exists or best is None:
-            return
-        state.update((True,))
-        yield best[columns]
-
-    return first_arrival
-
-
 def first_arrivals_stream(stream: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
-    """Append-mode stream of each key's first-arriving row (``columns`` must hold the ordering pair)."""
-    schema = StructType([stream.schema[c] for c in columns])
-    return (stream.select(*columns)
-                  .groupBy(*keys)
-                  .applyInPandasWithState(_first_arrival_function(columns), schema,
-                                          "seen boolean", "append", GroupStateTimeout.NoTimeout))
+    """Update-mode stream of each key's first-arriving row so far: ``[columns...]``.
+
+    The state per key is the running minimum of ``(ingested_at, line_id,
+    ...)``, an ordinary streaming aggregate kept in the state store.  It does
+    not depend on how rows are split into micro-batches or ordered within
+    one, and a later copy can never replace the row that arrived first.
+    """
+    carried = ["ingested_at", "line_id"] + [c for c in columns if c not in keys + ["ingested_at", "line_id"]]
+    first = stream.groupBy(*keys).agg(F.min(F.struct(*carried)).alias("_first"))
+    return first.select(*[F.col(c) if c in keys else F.col(f"_first.{c}").alias(c) for c in columns])
 
 
-def run_dedup_redeliveries(spark: SparkSession, landing: str, output: str, checkpoint: str,
+def run_dedup_redeliveries(spark: SparkSession, landing: str, table: str, checkpoint: str,
                            max_files_per_trigger: int | None = None) -> DataFrame:
-    """Pass on the first-arriving row of every file line ``(path, line_no)``; later copies are dropped.
+    """Keep, for every file line ``(path, line_no)``, its first-arriving row; later copies never replace it.
 
-    The output is a Parquet folder written by the exactly-once file sink.
+    Each micro-batch appends the rows of the file lines it touched to the
+    upsert log ``table``; the current table has one row per file line.
     """
     stream = read_landed(spark, landing, CORPUS_SCHEMA, max_files_per_trigger)
     passed = first_arrivals_stream(stream, ["path", "line_no"], CORPUS_SCHEMA.fieldNames())
-    _run(passed.writeStream.format("parquet").option("path", output).outputMode("append"), checkpoint)
-    return spark.read.schema(CORPUS_SCHEMA).parquet(output)
+    _run(passed.writeStream.outputMode("update").foreachBatch(upsert_writer(table)), checkpoint)
+    return read_current(spark, table, CORPUS_SCHEMA, ["path", "line_no"])
 
 
-def run_distinct_lines(spark: SparkSession, landing: str, output: str, checkpoint: str,
+def run_distinct_lines(spark: SparkSession, landing: str, table: str, checkpoint: str,
                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """Pass on each non-NULL line value the first time it arrives: ``[line, first_line_id, first_ingested_at]``."""
+    """Each non-NULL line value with its first-arriving row: ``[line, first_line_id, first_ingested_at]``."""
     stream = read_landed(spark, landing, CORPUS_SCHEMA, max_files_per_trigger)
     rows = stream.filter(F.col("line").isNotNull())
     passed = first_arrivals_stream(rows, ["line"], ["line", "line_id", "ingested_at"])
     out = passed.select("line", F.col("line_id").alias("first_line_id"),
                         F.col("ingested_at").alias("first_ingested_at"))
-    _run(out.writeStream.format("parquet").option("path", output).outputMode("append"), checkpoint)
-    return spark.read.schema(DISTINCT_LINE_SCHEMA).parquet(output)
+    _run(out.writeStream.outputMode("update").foreachBatch(upsert_writer(table)), checkpoint)
+    return read_current(spark, table, DISTINCT_LINE_SCHEMA, ["line"])
 
 
 # ---------------------------------------------------------------- running aggregates
@@ -196,13 +177,21 @@ def run_word_count_incremental(spark: SparkSession, landing: str, workdir: str,
                                max_files_per_trigger: int | None = None) -> DataFrame:
     """Word counts over landed corpus files, counting each file line ``(path, line_no)`` once.
 
-    Two chained streams: the first passes on the first-arriving copy of each
-    file line into a Parquet folder (the record of counted lines), the
-    second keeps the word counts of that folder current.  Each commits its
-    own progress, so a run stopped anywhere resumes without double counting.
+    Two chained streams, each committing its own progress.  The first keeps
+    the first-arriving row of every file line (the record of counted lines,
+    an upsert log).  The second reads that log as it grows, passes each file
+    line on once (``dropDuplicates`` state), and keeps the word counts
+    current.  Since files land in arrival order, the first row published for
+    a file line is its final one, so a stopped run resumes without double
+    counting.
     """
     root = workdir.rstrip("/")
-    run_dedup_redeliveries(spark, landing, f"{root}/counted_lines", f"{root}/checkpoints/counted_lines",
+    lines_table = f"{root}/counted_lines"
+    run_dedup_redeliveries(spark, landing, lines_table, f"{root}/checkpoints/counted_lines",
                            max_files_per_trigger)
-    return run_word_count(spark, f"{root}/counted_lines", f"{root}/word_counts",
-                          f"{root}/checkpoints/word_counts")
+    log = spark.readStream.schema(CORPUS_SCHEMA).parquet(f"{lines_table}/*/*")
+    once = log.select(*CORPUS_SCHEMA.fieldNames()).dropDuplicates(["path", "line_no"])
+    counts = word_count_stream(once)
+    _run(counts.writeStream.outputMode("update").foreachBatch(upsert_writer(f"{root}/word_counts")),
+         f"{root}/checkpoints/word_counts")
+    return read_current(spark, f"{root}/word_counts", WORD_COUNT_SCHEMA, ["word"])
