@@ -58,7 +58,7 @@ def ancestor_closure(edges: DataFrame, src: str = "child", dst: str = "parent",
     levels = [level]
     for hops in range(2, MAX_ROUNDS):
         step = (split_hot_join(level.select("person", "ancestor"), e, "ancestor", "_c",
-                               rows_per_split=rows_per_split)
+                               rows_per_split=rows_per_split, eager=True)
                 .select("person", F.col("_p").alias("ancestor"))
                 .distinct())
         seen = _union(levels).select("person", "ancestor")
@@ -84,9 +84,8 @@ def cycle_core(edges: DataFrame, src: str = "child", dst: str = "parent",
     for _ in range(MAX_ROUNDS):
         has_in = cur.select(F.col("_p").alias("_in")).distinct()
         has_out = cur.select(F.col("_c").alias("_out")).distinct()
-        kept = split_hot_join(cur, has_out, "_p", "_out", "left_semi", rows_per_split)
-        kept = split_hot_join(kept, has_in, "_c", "_in", "left_semi", rows_per_split)
-        nxt = _saved(kept)
+        kept = _saved(split_hot_join(cur, has_out, "_p", "_out", "left_semi", rows_per_split, eager=True))
+        nxt = _saved(split_hot_join(kept, has_in, "_c", "_in", "left_semi", rows_per_split, eager=True))
         n = nxt.count()
         if n == size:
             return nxt
@@ -117,7 +116,7 @@ def depth_to_roots(edges: DataFrame, src: str = "child", dst: str = "parent",
     levels = [level]
     for depth in range(1, MAX_ROUNDS):
         step = (split_hot_join(e, level.select(F.col("person").alias("_fp")), "_p", "_fp",
-                               "left_semi", rows_per_split)
+                               "left_semi", rows_per_split, eager=True)
                 .select(F.col("_c").alias("person")).distinct())
         seen = _union(levels).select("person")
         new = _saved(step.join(seen, "person", "left_anti")
@@ -149,7 +148,7 @@ def connected_components(edges: DataFrame, src: str = "child", dst: str = "paren
     for _ in range(MAX_ROUNDS):
         nb = (split_hot_join(und, labels.select(F.col("person").alias("_n"),
                                                 F.col("label").alias("_nl")),
-                             "_b", "_n", "inner", rows_per_split)
+                             "_b", "_n", "inner", rows_per_split, eager=True)
               .groupBy(F.col("_a").alias("person")).agg(F.min("_nl").alias("_nb")))
         prop = (labels.join(nb, "person", "left")
                       .select("person", F.least(F.col("label"), F.coalesce(F.col("_nb"), F.col("label")))
@@ -157,7 +156,7 @@ def connected_components(edges: DataFrame, src: str = "child", dst: str = "paren
         prop = _saved(prop)
         jump = (split_hot_join(prop, prop.select(F.col("person").alias("_lp"),
                                                  F.col("label").alias("_ll")),
-                               "label", "_lp", "left", rows_per_split)
+                               "label", "_lp", "left", rows_per_split, eager=True)
                 .select("person", F.least(F.col("label"), F.coalesce(F.col("_ll"), F.col("label")))
                         .alias("label")))
         nxt = _saved(jump)
@@ -203,7 +202,7 @@ def sibling_counts(edges: DataFrame, src: str = "child", dst: str = "parent",
     needed = x_sub.filter(F.size("_s") >= 2).select("_s").distinct()
     elems = needed.select("_s", F.size("_s").alias("_n"), F.explode("_s").alias("_e"))
     multi_big = (split_hot_join(elems, big.select(F.col("_c").alias("_y"), F.col("_p").alias("_yp")),
-                                "_e", "_yp", "inner", rows_per_split)
+                                "_e", "_yp", "inner", rows_per_split, eager=True)
                  .groupBy("_s", "_y", "_n").agg(F.count(F.lit(1)).alias("_m"))
                  .filter(F.col("_m") == F.col("_n"))
                  .groupBy("_s").agg(F.count(F.lit(1)).alias("_cnt")))
@@ -212,13 +211,13 @@ def sibling_counts(edges: DataFrame, src: str = "child", dst: str = "parent",
 
     signed = F.when(F.size("_s") % 2 == 1, F.col("_cnt")).otherwise(-F.col("_cnt"))
     small_counts = (split_hot_join(x_sub, cnt.select(F.col("_s").alias("_s2"), "_cnt"),
-                                   "_s", "_s2", "inner", rows_per_split)
+                                   "_s", "_s2", "inner", rows_per_split, eager=True)
                     .groupBy(F.col("_c").alias("person"))
                     .agg((F.sum(signed) - F.lit(1)).alias("siblings")))
 
     # Children with many parents: distinct co-children through a join.
     big_x = big.select(F.col("_c").alias("_x"), F.col("_p").alias("_xp"))
-    big_counts = (split_hot_join(e, big_x, "_p", "_xp", "inner", rows_per_split)
+    big_counts = (split_hot_join(e, big_x, "_p", "_xp", "inner", rows_per_split, eager=True)
                   .filter(F.col("_c") != F.col("_x"))
                   .select(F.col("_x").alias("person"), F.col("_c").alias("_y")).distinct()
                   .groupBy("person").agg(F.count(F.lit(1)).alias("siblings")))

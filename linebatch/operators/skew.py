@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 DEFAULT_ROWS_PER_SPLIT = 2_000_000
 DEFAULT_MAX_HOT_KEYS = 1024
@@ -39,19 +40,45 @@ def hot_keys(df: DataFrame, key: str, rows_per_split: int = DEFAULT_ROWS_PER_SPL
                                          F.lit(max_splits)).cast("int").alias("_splits")))
 
 
+def collect_hot_keys(df: DataFrame, key: str, rows_per_split: int = DEFAULT_ROWS_PER_SPLIT,
+                     max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
+                     max_splits: int = DEFAULT_MAX_SPLITS) -> DataFrame | None:
+    """Like ``hot_keys`` but computed now: None when no key is hot, else a small local table.
+
+    Meant for inputs that are already materialized (a checkpointed round of
+    an iterative job), where one small job now saves the hot-key stages in
+    every join plan and lets a round without hot keys use a plain join.  At
+    most ``max_hot_keys`` rows reach the driver.
+    """
+    rows = hot_keys(df, key, rows_per_split, max_hot_keys, max_splits).collect()
+    if not rows:
+        return None
+    schema = StructType([StructField("_hk", df.schema[key].dataType),
+                         StructField("_splits", IntegerType())])
+    return df.sparkSession.createDataFrame(rows, schema)
+
+
 def split_hot_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
                    how: str = "inner", rows_per_split: int = DEFAULT_ROWS_PER_SPLIT,
                    max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
-                   salt_cols: list[str] | None = None) -> DataFrame:
+                   salt_cols: list[str] | None = None, eager: bool = False) -> DataFrame:
     """Join ``left`` to ``right`` on ``left_key == right_key``, splitting hot left keys.
 
     Column names of the two sides must not collide.  ``salt_cols`` are the
     left columns hashed to pick a salt (default: all left columns).  Only join
-    types that keep right rows at most once per left row are supported.
+    types that keep right rows at most once per left row are supported.  With
+    ``eager`` the hot keys are found now (see ``collect_hot_keys``) and a
+    plain join is planned when there are none.
     """
     if how not in _SUPPORTED:
         raise ValueError(f"split_hot_join supports {_SUPPORTED}, got {how!r}")
-    hot = F.broadcast(hot_keys(left, left_key, rows_per_split, max_hot_keys))
+    if eager:
+        found = collect_hot_keys(left, left_key, rows_per_split, max_hot_keys)
+        if found is None:
+            return left.join(right, F.col(left_key) == F.col(right_key), how)
+        hot = F.broadcast(found)
+    else:
+        hot = F.broadcast(hot_keys(left, left_key, rows_per_split, max_hot_keys))
     salt_cols = salt_cols or list(left.columns)
 
     left_s = (left.join(hot, F.col(left_key) == F.col("_hk"), "left")
