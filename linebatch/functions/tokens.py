@@ -18,8 +18,6 @@ DELIMITERS = " \t\n\r\f"
 # Java regular expression for one token (the escapes are read by the regex engine).
 TOKEN_PATTERN = r"[^ \t\n\r\f]+"
 
-_DELIMITER_RUN = r"[ \t\n\r\f]+"
-
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -29,11 +27,10 @@ def token_array(c: str | Column) -> Column:
     """Tokens of a string column, in order, as ``array<string>``.
 
     NULL gives NULL (so ``explode`` yields no row); an empty or blank string
-    gives an empty array.  Splitting on delimiter runs and dropping the empty
-    ends is cheaper than extracting every regex match.
+    gives an empty array.  Extracting the matches of one token pattern gives
+    the clean array in one pass, with no empty ends to filter away.
     """
-    parts = F.split(_col(c), _DELIMITER_RUN)
-    return F.filter(parts, lambda t: t != F.lit(""))
+    return F.regexp_extract_all(_col(c), F.lit(TOKEN_PATTERN), 0)
 
 
 def is_blank(c: str | Column) -> Column:
