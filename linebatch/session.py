@@ -18,12 +18,19 @@ _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
 def build_session(app_name: str = "linebatch", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None,
+                  partition_bytes: str = "256m") -> SparkSession:
     """Create or reuse a session with the settings the jobs assume.
 
-    Adaptive execution re-plans joins and aggregates at runtime (partition
-    coalescing, skew splitting); the session time zone is UTC so that hour
-    buckets and printed times do not depend on the machine.
+    Adaptive execution re-plans joins and aggregates at runtime: it merges
+    small shuffle partitions up to ``partition_bytes`` and splits skewed
+    ones.  Scans cut files into splits of the same size.  Set
+    ``shuffle_partitions`` to about the shuffled volume divided by
+    ``partition_bytes`` (for 100 TB of input, tens of thousands); adaptive
+    coalescing shrinks it where less data flows.  Streaming state lives in
+    RocksDB, so a state of billions of keys spills to local disk instead of
+    the heap.  The session time zone is UTC so hour buckets and printed times
+    do not depend on the machine.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -32,7 +39,12 @@ def build_session(app_name: str = "linebatch", master: str | None = None,
                .config("spark.ui.enabled", "false")
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
+               .config("spark.sql.adaptive.coalescePartitions.parallelismFirst", "false")
+               .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", partition_bytes)
+               .config("spark.sql.files.maxPartitionBytes", partition_bytes)
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
+               .config("spark.sql.streaming.stateStore.providerClass",
+                       "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
                .config("spark.sql.session.timeZone", "UTC"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
