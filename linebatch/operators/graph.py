@@ -25,6 +25,12 @@ def _saved(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def _saved_counted(df: DataFrame) -> tuple[DataFrame, int]:
+    """``_saved`` plus the row count of what was saved (a cheap job over the checkpoint)."""
+    saved = _saved(df)
+    return saved, saved.count()
+
+
 def _union(parts: list[DataFrame]) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
@@ -53,18 +59,18 @@ def ancestor_closure(edges: DataFrame, src: str = "child", dst: str = "parent",
     pair gives its shortest distance.  A person on a cycle is its own ancestor.
     """
     e = _saved(distinct_edges(edges, src, dst))
-    level = _saved(e.select(F.col("_c").alias("person"), F.col("_p").alias("ancestor"),
-                            F.lit(1).cast("bigint").alias("hops")))
+    level, level_rows = _saved_counted(e.select(F.col("_c").alias("person"), F.col("_p").alias("ancestor"),
+                                                F.lit(1).cast("bigint").alias("hops")))
     levels = [level]
     for hops in range(2, MAX_ROUNDS):
         step = (split_hot_join(level.select("person", "ancestor"), e, "ancestor", "_c",
-                               rows_per_split=rows_per_split, eager=True)
+                               rows_per_split=rows_per_split, eager=True, left_rows=level_rows)
                 .select("person", F.col("_p").alias("ancestor"))
                 .distinct())
         seen = _union(levels).select("person", "ancestor")
-        new = _saved(step.join(seen, ["person", "ancestor"], "left_anti")
-                         .withColumn("hops", F.lit(hops).cast("bigint")))
-        if new.isEmpty():
+        new, level_rows = _saved_counted(step.join(seen, ["person", "ancestor"], "left_anti")
+                                             .withColumn("hops", F.lit(hops).cast("bigint")))
+        if level_rows == 0:
             break
         levels.append(new)
         level = new
@@ -79,14 +85,14 @@ def cycle_core(edges: DataFrame, src: str = "child", dst: str = "parent",
     has no outgoing edge among the remaining ones.  What survives contains
     every cycle and is usually a tiny part of a family graph.
     """
-    cur = _saved(distinct_edges(edges, src, dst))
-    size = cur.count()
+    cur, size = _saved_counted(distinct_edges(edges, src, dst))
     for _ in range(MAX_ROUNDS):
         has_in = cur.select(F.col("_p").alias("_in")).distinct()
         has_out = cur.select(F.col("_c").alias("_out")).distinct()
-        kept = _saved(split_hot_join(cur, has_out, "_p", "_out", "left_semi", rows_per_split, eager=True))
-        nxt = _saved(split_hot_join(kept, has_in, "_c", "_in", "left_semi", rows_per_split, eager=True))
-        n = nxt.count()
+        kept, kept_rows = _saved_counted(split_hot_join(cur, has_out, "_p", "_out", "left_semi", rows_per_split,
+                                                        eager=True, left_rows=size))
+        nxt, n = _saved_counted(split_hot_join(kept, has_in, "_c", "_in", "left_semi", rows_per_split,
+                                               eager=True, left_rows=kept_rows))
         if n == size:
             return nxt
         cur, size = nxt, n
@@ -109,19 +115,19 @@ def depth_to_roots(edges: DataFrame, src: str = "child", dst: str = "parent",
     Multi-source breadth-first search downward from all roots at once; people
     with only cycles above them get NULL.
     """
-    e = _saved(distinct_edges(edges, src, dst))
+    e, e_rows = _saved_counted(distinct_edges(edges, src, dst))
     everyone = _saved(people(e, "_c", "_p"))
     roots = everyone.join(e.select(F.col("_c").alias("person")).distinct(), "person", "left_anti")
     level = _saved(roots.withColumn("depth", F.lit(0).cast("bigint")))
     levels = [level]
     for depth in range(1, MAX_ROUNDS):
         step = (split_hot_join(e, level.select(F.col("person").alias("_fp")), "_p", "_fp",
-                               "left_semi", rows_per_split, eager=True)
+                               "left_semi", rows_per_split, eager=True, left_rows=e_rows)
                 .select(F.col("_c").alias("person")).distinct())
         seen = _union(levels).select("person")
-        new = _saved(step.join(seen, "person", "left_anti")
-                         .withColumn("depth", F.lit(depth).cast("bigint")))
-        if new.isEmpty():
+        new, new_rows = _saved_counted(step.join(seen, "person", "left_anti")
+                                           .withColumn("depth", F.lit(depth).cast("bigint")))
+        if new_rows == 0:
             break
         levels.append(new)
         level = new
@@ -140,15 +146,15 @@ def connected_components(edges: DataFrame, src: str = "child", dst: str = "paren
     settle in few rounds.
     """
     e = distinct_edges(edges, src, dst)
-    und = _saved(e.select(F.col("_c").alias("_a"), F.col("_p").alias("_b"))
-                  .union(e.select(F.col("_p").alias("_a"), F.col("_c").alias("_b")))
-                  .filter(F.col("_a") != F.col("_b"))
-                  .distinct())
-    labels = _saved(people(e, "_c", "_p").withColumn("label", F.col("person")))
+    und, und_rows = _saved_counted(e.select(F.col("_c").alias("_a"), F.col("_p").alias("_b"))
+                                    .union(e.select(F.col("_p").alias("_a"), F.col("_c").alias("_b")))
+                                    .filter(F.col("_a") != F.col("_b"))
+                                    .distinct())
+    labels, n_people = _saved_counted(people(e, "_c", "_p").withColumn("label", F.col("person")))
     for _ in range(MAX_ROUNDS):
         nb = (split_hot_join(und, labels.select(F.col("person").alias("_n"),
                                                 F.col("label").alias("_nl")),
-                             "_b", "_n", "inner", rows_per_split, eager=True)
+                             "_b", "_n", "inner", rows_per_split, eager=True, left_rows=und_rows)
               .groupBy(F.col("_a").alias("person")).agg(F.min("_nl").alias("_nb")))
         prop = (labels.join(nb, "person", "left")
                       .select("person", F.least(F.col("label"), F.coalesce(F.col("_nb"), F.col("label")))
@@ -156,7 +162,7 @@ def connected_components(edges: DataFrame, src: str = "child", dst: str = "paren
         prop = _saved(prop)
         jump = (split_hot_join(prop, prop.select(F.col("person").alias("_lp"),
                                                  F.col("label").alias("_ll")),
-                               "label", "_lp", "left", rows_per_split, eager=True)
+                               "label", "_lp", "left", rows_per_split, eager=True, left_rows=n_people)
                 .select("person", F.least(F.col("label"), F.coalesce(F.col("_ll"), F.col("label")))
                         .alias("label")))
         nxt = _saved(jump)

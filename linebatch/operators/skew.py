@@ -61,17 +61,22 @@ def collect_hot_keys(df: DataFrame, key: str, rows_per_split: int = DEFAULT_ROWS
 def split_hot_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
                    how: str = "inner", rows_per_split: int = DEFAULT_ROWS_PER_SPLIT,
                    max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
-                   salt_cols: list[str] | None = None, eager: bool = False) -> DataFrame:
+                   salt_cols: list[str] | None = None, eager: bool = False,
+                   left_rows: int | None = None) -> DataFrame:
     """Join ``left`` to ``right`` on ``left_key == right_key``, splitting hot left keys.
 
     Column names of the two sides must not collide.  ``salt_cols`` are the
     left columns hashed to pick a salt (default: all left columns).  Only join
     types that keep right rows at most once per left row are supported.  With
     ``eager`` the hot keys are found now (see ``collect_hot_keys``) and a
-    plain join is planned when there are none.
+    plain join is planned when there are none.  ``left_rows``, when the
+    caller knows the row count of ``left``, skips the search when no key can
+    exceed ``rows_per_split``.
     """
     if how not in _SUPPORTED:
         raise ValueError(f"split_hot_join supports {_SUPPORTED}, got {how!r}")
+    if left_rows is not None and left_rows <= rows_per_split:
+        return left.join(right, F.col(left_key) == F.col(right_key), how)
     if eager:
         found = collect_hot_keys(left, left_key, rows_per_split, max_hot_keys)
         if found is None:
