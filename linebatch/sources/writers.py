@@ -76,12 +76,16 @@ def read_tsv(spark: SparkSession, path: str, schema: StructType | str,
 def read_tsv_header(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read a folder written by ``write_tsv_header``.
 
+    Records end only at a line feed outside quotes (``multiLine`` with
+    ``lineSep='\\n'``), so a quoted field holding a carriage return or a
+    line break comes back whole; each part file is then read by one task.
     The CSV reader turns an empty field into NULL; string fields written by
     the jobs are never NULL, so they are read back as the empty string.
     """
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
-    df = spark.read.schema(schema).options(**_CSV_OPTIONS).csv(path)
+    df = (spark.read.schema(schema).options(**_CSV_OPTIONS)
+               .option("multiLine", "true").option("lineSep", "\n").csv(path))
     return df.select(*[F.coalesce(F.col(f.name), F.lit("")).alias(f.name)
                        if f.dataType.simpleString() == "string" else F.col(f.name)
                        for f in schema.fields])

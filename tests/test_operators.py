@@ -189,3 +189,14 @@ def test_top_k_with_ties(spark):
     df = spark.createDataFrame([(v,) for v in [5, 9, 9, 1, 7]], "value int")
     got = [(r.rank, r.value) for r in top_k(df, [F.col("value").desc()], 3).orderBy("rank").collect()]
     assert got == [(1, 9), (2, 9), (3, 7)]
+
+
+def test_header_tsv_round_trip_of_awkward_values(spark, tmp_path):
+    from linebatch.sources.writers import read_tsv_header, write_tsv_header
+
+    values = ['"q', 'a"b', 'a\\b', 'a\\"b', "x\ty", " t ", "", "#c", 'end"', "a\rb", "a\r", "\r", "a\nb"]
+    rows = [(v, v[::-1]) for v in values] + [("", "")]
+    out = str(tmp_path / "tsv")
+    write_tsv_header(spark.createDataFrame(rows, "a string, b string"), out)
+    back = read_tsv_header(spark, out, "a string, b string").collect()
+    assert sorted(tuple(r) for r in back) == sorted(rows)
