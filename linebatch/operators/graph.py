@@ -156,19 +156,18 @@ def connected_components(edges: DataFrame, src: str = "child", dst: str = "paren
                                                 F.col("label").alias("_nl")),
                              "_b", "_n", "inner", rows_per_split, eager=True, left_rows=und_rows)
               .groupBy(F.col("_a").alias("person")).agg(F.min("_nl").alias("_nb")))
-        prop = (labels.join(nb, "person", "left")
-                      .select("person", F.least(F.col("label"), F.coalesce(F.col("_nb"), F.col("label")))
-                              .alias("label")))
-        prop = _saved(prop)
+        prop = _saved(labels.join(nb, "person", "left")
+                            .select("person", F.col("label").alias("_old"),
+                                    F.least(F.col("label"), F.coalesce(F.col("_nb"), F.col("label")))
+                                     .alias("label")))
         jump = (split_hot_join(prop, prop.select(F.col("person").alias("_lp"),
                                                  F.col("label").alias("_ll")),
                                "label", "_lp", "left", rows_per_split, eager=True, left_rows=n_people)
-                .select("person", F.least(F.col("label"), F.coalesce(F.col("_ll"), F.col("label")))
+                .select("person", "_old", F.least(F.col("label"), F.coalesce(F.col("_ll"), F.col("label")))
                         .alias("label")))
         nxt = _saved(jump)
-        changed = (nxt.alias("n").join(labels.alias("o"), "person")
-                      .filter(F.col("n.label") != F.col("o.label")).limit(1).count())
-        labels = nxt
+        changed = nxt.filter(F.col("label") != F.col("_old")).limit(1).count()
+        labels = nxt.select("person", "label")
         if changed == 0:
             break
     return labels.select("person", F.col("label").alias("family"))
