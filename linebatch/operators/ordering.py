@@ -21,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from linebatch.operators.skew import split_hot_join
 from linebatch.session import checkpoint_root
 
 DEFAULT_CHUNK_ROWS = 1_000_000
@@ -121,6 +122,37 @@ def numbered_in_order(df: DataFrame, col: str, chunk_rows: int = DEFAULT_CHUNK_R
     return expand_positions(starts, col, "pos", "cnt", chunk_rows).orderBy("pos")
 
 
+def global_row_number(df: DataFrame, col: str, out: str = "pos",
+                      rows_per_group: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+    """Number all rows 1..N by ascending ``col`` (NULLs last), keeping every column: ``[out] + df``.
+
+    Equal values take consecutive numbers in an arbitrary order (row numbers,
+    not ranks).  Rows are grouped by ``(value, salt)``, where a value held by
+    more than ``rows_per_group`` rows gets ``ceil(rows / rows_per_group)``
+    salts from a hash of the whole row; the groups' starting positions are
+    prefix sums over one row per group, and ``row_number`` runs only within a
+    group, so no task numbers more than about ``rows_per_group`` rows of one
+    value however skewed the input is.  The lookup of each value's salt
+    count is itself a join that splits hot values.
+    """
+    row_hash = F.xxhash64(*[F.col(c) for c in df.columns])
+    counts = df.groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
+    salts = counts.select(col, F.greatest(F.ceil(F.col("_n") / F.lit(rows_per_group)), F.lit(1))
+                          .cast("int").alias("_salts"))
+    lookup = salts.select(F.col(col).alias("_sv"), "_salts")
+    salted = (split_hot_join(df.withColumn("_h", row_hash), lookup, col, "_sv", "left",
+                             rows_per_split=rows_per_group, salt_cols=["_h"])
+                .withColumn("_salt", F.pmod(F.col("_h"), F.coalesce(F.col("_salts"), F.lit(1))).cast("int"))
+                .drop("_sv", "_salts", "_h"))
+    groups = salted.groupBy(col, "_salt").agg(F.count(F.lit(1)).alias("_gn"))
+    starts = prefix_positions(groups, [F.asc_nulls_last(col), F.asc("_salt")], weight="_gn", out="_start")
+    numbered = salted.join(starts.select(F.col(col).alias("_v"), F.col("_salt").alias("_s"), "_start"),
+                           F.col(col).eqNullSafe(F.col("_v")) & (F.col("_salt") == F.col("_s")))
+    within = F.row_number().over(Window.partitionBy("_v", "_s").orderBy(F.lit(1)))
+    result = numbered.withColumn(out, (F.col("_start") + within - F.lit(1)).cast("bigint"))
+    return result.select(out, *df.columns)
+
+
 def distinct_positions(df: DataFrame, col: str, out: str = "pos", descending: bool = False) -> DataFrame:
     """Each distinct non-NULL value of ``col`` numbered 1..D in order: ``[col, out]``."""
     values = df.filter(F.col(col).isNotNull()).select(col).distinct()

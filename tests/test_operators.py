@@ -200,3 +200,16 @@ def test_header_tsv_round_trip_of_awkward_values(spark, tmp_path):
     write_tsv_header(spark.createDataFrame(rows, "a string, b string"), out)
     back = read_tsv_header(spark, out, "a string, b string").collect()
     assert sorted(tuple(r) for r in back) == sorted(rows)
+
+
+@pytest.mark.parametrize("rows_per_group", [2, 1_000_000])
+def test_global_row_number_keeps_columns_and_numbers_globally(spark, rows_per_group):
+    from linebatch.operators.ordering import global_row_number
+
+    values = [5, -1, 5, 70000, None] + [4096] * 9
+    df = spark.createDataFrame([(v, f"r{i}") for i, v in enumerate(values)], "value int, tag string").repartition(3)
+    got = sorted((r.pos, r.value, r.tag) for r in global_row_number(df, "value", rows_per_group=rows_per_group).collect())
+    assert [p for p, _, _ in got] == list(range(1, len(values) + 1))
+    order = sorted(values, key=lambda v: (v is None, v if v is not None else 0))
+    assert [v for _, v, _ in got] == order
+    assert sorted(t for _, _, t in got) == sorted(f"r{i}" for i in range(len(values)))
