@@ -126,6 +126,15 @@ FROM (SELECT *, row_number() OVER (PARTITION BY path, line_no ORDER BY ingested_
 WHERE rn = 1
 """
 
+LATE_FILE_REPORT_SQL = r"""
+SELECT path, count(*) AS rows,
+       count(*) FILTER (WHERE ingested_at - written_at > INTERVAL 1 DAY) AS late_rows,
+       CAST(max(epoch_us(ingested_at) - epoch_us(written_at)) AS DOUBLE) / 3600000000 AS max_delay_hours,
+       min(written_at) AS first_written_at, max(ingested_at) AS last_ingested_at
+FROM text_lines GROUP BY path
+HAVING count(*) FILTER (WHERE ingested_at - written_at > INTERVAL 1 DAY) > 0
+"""
+
 READ_CORPUS_FILES_SQL = r"""
 WITH kept AS (
   SELECT path, line_no, line
@@ -344,3 +353,23 @@ def read_corpus_files(spark: SparkSession, root: str, out_dir: str | None = None
     path = output_dir(spark, "corpus_files", out_dir)
     land_text_files(kept, path)
     return read_landed_files(spark, path)
+
+
+def late_file_report(spark: SparkSession, root: str, late_after_hours: int = 24) -> DataFrame:
+    """Corpus files holding rows that arrived more than ``late_after_hours`` after they were written.
+
+    One row per such path: ``[path, rows, late_rows, max_delay_hours,
+    first_written_at, last_ingested_at]``.  The largest delays tell how far
+    a streaming watermark must trail the writing time to keep late files.
+    All measures are partial aggregates per path.
+    """
+    rows = _corpus(spark, root)
+    delay = F.unix_micros("ingested_at") - F.unix_micros("written_at")
+    late = delay > F.lit(late_after_hours * 3_600_000_000)
+    per_path = rows.groupBy("path").agg(
+        F.count(F.lit(1)).alias("rows"),
+        _count_if(late).alias("late_rows"),
+        (F.max(delay) / F.lit(3_600_000_000.0)).alias("max_delay_hours"),
+        F.min("written_at").alias("first_written_at"),
+        F.max("ingested_at").alias("last_ingested_at"))
+    return per_path.filter(F.col("late_rows") > 0)

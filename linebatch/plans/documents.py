@@ -14,6 +14,12 @@ FROM (SELECT unnest(regexp_extract_all(text, '[^ \\t\\n\\r\\f]+')) AS word FROM
 GROUP BY word
 """
 
+WORD_COUNT_BY_LANGUAGE_SQL = """
+SELECT lang, word, count(*) AS cnt
+FROM (SELECT lang, unnest(regexp_extract_all(text, '[^ \\t\\n\\r\\f]+')) AS word FROM documents)
+GROUP BY lang, word
+"""
+
 
 def word_count_documents(spark: SparkSession, root: str) -> DataFrame:
     """Occurrences of every token over the document texts: ``[word, cnt]``.
@@ -22,3 +28,9 @@ def word_count_documents(spark: SparkSession, root: str) -> DataFrame:
     is read from the Parquet files.
     """
     return word_count(read_table(spark, root, "documents").select("text"), "text")
+
+
+def word_count_by_language(spark: SparkSession, root: str) -> DataFrame:
+    """Token occurrences per document language: ``[lang, word, cnt]``, to compare vocabularies."""
+    docs = read_table(spark, root, "documents").select("lang", "text")
+    return word_count(docs, "text", by=("lang",)).select("lang", "word", "cnt")

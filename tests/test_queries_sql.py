@@ -24,6 +24,7 @@ CASES = [
     (corpus.redelivery_report, corpus.REDELIVERY_REPORT_SQL),
     (corpus.dedup_redeliveries, corpus.DEDUP_REDELIVERIES_SQL),
     (corpus.read_corpus_files, corpus.READ_CORPUS_FILES_SQL),
+    (corpus.late_file_report, corpus.LATE_FILE_REPORT_SQL),
     (records.dedup_lines_job, records.DEDUP_LINES_SQL),
     (records.duplicate_line_report, records.DUPLICATE_LINE_REPORT_SQL),
     (records.distinct_lines_per_file, records.DISTINCT_LINES_PER_FILE_SQL),
@@ -58,6 +59,7 @@ CASES = [
     (directory.factories_per_address, directory.FACTORIES_PER_ADDRESS_SQL),
     (directory.address_id_conflicts, directory.ADDRESS_ID_CONFLICTS_SQL),
     (documents.word_count_documents, documents.WORD_COUNT_DOCUMENTS_SQL),
+    (documents.word_count_by_language, documents.WORD_COUNT_BY_LANGUAGE_SQL),
 ]
 
 
