@@ -178,7 +178,7 @@ def exact_quantiles(spark: SparkSession, root: str, probabilities=PERCENTILES) -
     values = _values(spark, root)
     freq = frequencies(values, "value")
     ranges = prefix_positions(freq, ["value"], weight="cnt", out="_start")
-    total = freq.agg(F.sum("cnt").alias("_n"))
+    total = ranges.agg(F.sum("cnt").alias("_n"))
     # Exact decimal percentages: 0.01 * 700 must be 7, not 7.000000000000001.
     probs = F.array(*[F.lit(str(p)).cast("decimal(12,6)") for p in probabilities])
     wanted = total.select(F.explode(probs).alias("_p"), "_n").select(
