@@ -54,9 +54,25 @@ def read_landed(spark: SparkSession, landing: str, schema: StructType,
     return reader.parquet(landing)
 
 
-def _run(writer, checkpoint: str) -> None:
-    """Process everything landed so far, then stop; progress is kept in ``checkpoint``."""
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+def _run(spark: SparkSession, writer, checkpoint: str, state_partitions: int | None = None) -> None:
+    """Process everything landed so far, then stop; progress is kept in ``checkpoint``.
+
+    ``state_partitions`` sets how many partitions the query's shuffles and
+    state store use.  It is taken from the session when the query first
+    starts and then kept in the checkpoint, and adaptive execution does not
+    coalesce stateful shuffles, so it should match the data: a few per core
+    for small streams, thousands for a stream of terabytes.  The session
+    setting is changed only while the query starts.
+    """
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key) if state_partitions else None
+    if previous is not None:
+        spark.conf.set(key, str(state_partitions))
+    try:
+        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    finally:
+        if previous is not None:
+            spark.conf.set(key, previous)
     query.awaitTermination()
     error = query.exception()
     if error is not None:
@@ -79,7 +95,8 @@ def first_arrivals_stream(stream: DataFrame, keys: list[str], columns: list[str]
 
 
 def run_dedup_redeliveries(spark: SparkSession, landing: str, table: str, checkpoint: str,
-                           max_files_per_trigger: int | None = None) -> DataFrame:
+                           max_files_per_trigger: int | None = None,
+                           state_partitions: int | None = None) -> DataFrame:
     """Keep, for every file line ``(path, line_no)``, its first-arriving row; later copies never replace it.
 
     Each micro-batch appends the rows of the file lines it touched to the
@@ -87,19 +104,22 @@ def run_dedup_redeliveries(spark: SparkSession, landing: str, table: str, checkp
     """
     stream = read_landed(spark, landing, CORPUS_SCHEMA, max_files_per_trigger)
     passed = first_arrivals_stream(stream, ["path", "line_no"], CORPUS_SCHEMA.fieldNames())
-    _run(passed.writeStream.outputMode("update").foreachBatch(upsert_writer(table)), checkpoint)
+    _run(spark, passed.writeStream.outputMode("update").foreachBatch(upsert_writer(table)),
+         checkpoint, state_partitions)
     return read_current(spark, table, CORPUS_SCHEMA, ["path", "line_no"])
 
 
 def run_distinct_lines(spark: SparkSession, landing: str, table: str, checkpoint: str,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
+                       max_files_per_trigger: int | None = None,
+                       state_partitions: int | None = None) -> DataFrame:
     """Each non-NULL line value with its first-arriving row: ``[line, first_line_id, first_ingested_at]``."""
     stream = read_landed(spark, landing, CORPUS_SCHEMA, max_files_per_trigger)
     rows = stream.filter(F.col("line").isNotNull())
     passed = first_arrivals_stream(rows, ["line"], ["line", "line_id", "ingested_at"])
     out = passed.select("line", F.col("line_id").alias("first_line_id"),
                         F.col("ingested_at").alias("first_ingested_at"))
-    _run(out.writeStream.outputMode("update").foreachBatch(upsert_writer(table)), checkpoint)
+    _run(spark, out.writeStream.outputMode("update").foreachBatch(upsert_writer(table)),
+         checkpoint, state_partitions)
     return read_current(spark, table, DISTINCT_LINE_SCHEMA, ["line"])
 
 
@@ -112,17 +132,20 @@ def word_count_stream(stream: DataFrame) -> DataFrame:
 
 
 def run_word_count(spark: SparkSession, source: str, table: str, checkpoint: str,
-                   max_files_per_trigger: int | None = None) -> DataFrame:
+                   max_files_per_trigger: int | None = None,
+                   state_partitions: int | None = None) -> DataFrame:
     """Keep a word-count table current over every row landed in ``source`` (re-deliveries count)."""
     stream = read_landed(spark, source, CORPUS_SCHEMA, max_files_per_trigger)
     counts = word_count_stream(stream)
-    _run(counts.writeStream.outputMode("update").foreachBatch(upsert_writer(table)), checkpoint)
+    _run(spark, counts.writeStream.outputMode("update").foreachBatch(upsert_writer(table)),
+         checkpoint, state_partitions)
     return read_current(spark, table, WORD_COUNT_SCHEMA, ["word"])
 
 
 def run_windowed_word_count(spark: SparkSession, landing: str, table: str, checkpoint: str,
                             watermark: str = "1 day",
-                            max_files_per_trigger: int | None = None) -> DataFrame:
+                            max_files_per_trigger: int | None = None,
+                            state_partitions: int | None = None) -> DataFrame:
     """Token counts per hour of writing time; rows older than the watermark when they arrive are dropped.
 
     The watermark trails the latest writing time seen by ``watermark``, so
@@ -134,12 +157,14 @@ def run_windowed_word_count(spark: SparkSession, landing: str, table: str, check
     counts = (tokens.groupBy(F.window("written_at", "1 hour").alias("w"), "word")
                     .agg(F.count(F.lit(1)).alias("cnt"))
                     .select(hour_start(F.col("w.start")).alias("hour"), "word", "cnt"))
-    _run(counts.writeStream.outputMode("update").foreachBatch(upsert_writer(table)), checkpoint)
+    _run(spark, counts.writeStream.outputMode("update").foreachBatch(upsert_writer(table)),
+         checkpoint, state_partitions)
     return read_current(spark, table, HOURLY_COUNT_SCHEMA, ["hour", "word"])
 
 
 def run_score_average(spark: SparkSession, landing: str, table: str, quarantine: str,
-                      checkpoint: str, max_files_per_trigger: int | None = None) -> DataFrame:
+                      checkpoint: str, max_files_per_trigger: int | None = None,
+                      state_partitions: int | None = None) -> DataFrame:
     """Keep each name's valid line count and truncated average current; quarantine malformed lines.
 
     Two queries share the source: the running aggregate (state: a 64-bit sum
@@ -150,16 +175,17 @@ def run_score_average(spark: SparkSession, landing: str, table: str, quarantine:
     agg = (scores.groupBy("name")
                  .agg(F.count(F.lit(1)).alias("lines"), F.sum(F.col("score").cast("bigint")).alias("_total"))
                  .select("name", "lines", F.expr("_total div lines").cast("bigint").alias("average")))
-    _run(agg.writeStream.outputMode("update").foreachBatch(upsert_writer(table)),
-         f"{checkpoint.rstrip('/')}/averages")
+    _run(spark, agg.writeStream.outputMode("update").foreachBatch(upsert_writer(table)),
+         f"{checkpoint.rstrip('/')}/averages", state_partitions)
     rejects = score_rejects(read_landed(spark, landing, LINE_SCHEMA, max_files_per_trigger))
-    _run(rejects.writeStream.format("parquet").option("path", quarantine).outputMode("append"),
-         f"{checkpoint.rstrip('/')}/quarantine")
+    _run(spark, rejects.writeStream.format("parquet").option("path", quarantine).outputMode("append"),
+         f"{checkpoint.rstrip('/')}/quarantine", state_partitions)
     return read_current(spark, table, SCORE_AVERAGE_SCHEMA, ["name"])
 
 
 def run_dedup_lines_merge(spark: SparkSession, landing: str, table: str, checkpoint: str,
-                          max_files_per_trigger: int | None = None) -> DataFrame:
+                          max_files_per_trigger: int | None = None,
+                          state_partitions: int | None = None) -> DataFrame:
     """Upsert landed record batches into a distinct-line table ``[line, first_line_id, copies]``.
 
     A row id already merged is remembered in state and never counted again,
@@ -169,12 +195,14 @@ def run_dedup_lines_merge(spark: SparkSession, landing: str, table: str, checkpo
     merged = (stream.dropDuplicates(["line_id"])
                     .groupBy("line")
                     .agg(F.min("line_id").alias("first_line_id"), F.count(F.lit(1)).alias("copies")))
-    _run(merged.writeStream.outputMode("update").foreachBatch(upsert_writer(table)), checkpoint)
+    _run(spark, merged.writeStream.outputMode("update").foreachBatch(upsert_writer(table)),
+         checkpoint, state_partitions)
     return read_current(spark, table, MERGED_LINE_SCHEMA, ["line"])
 
 
 def run_word_count_incremental(spark: SparkSession, landing: str, workdir: str,
-                               max_files_per_trigger: int | None = None) -> DataFrame:
+                               max_files_per_trigger: int | None = None,
+                               state_partitions: int | None = None) -> DataFrame:
     """Word counts over landed corpus files, counting each file line ``(path, line_no)`` once.
 
     Two chained streams, each committing its own progress.  The first keeps
@@ -188,10 +216,10 @@ def run_word_count_incremental(spark: SparkSession, landing: str, workdir: str,
     root = workdir.rstrip("/")
     lines_table = f"{root}/counted_lines"
     run_dedup_redeliveries(spark, landing, lines_table, f"{root}/checkpoints/counted_lines",
-                           max_files_per_trigger)
+                           max_files_per_trigger, state_partitions)
     log = spark.readStream.schema(CORPUS_SCHEMA).parquet(f"{lines_table}/*/*")
     once = log.select(*CORPUS_SCHEMA.fieldNames()).dropDuplicates(["path", "line_no"])
     counts = word_count_stream(once)
-    _run(counts.writeStream.outputMode("update").foreachBatch(upsert_writer(f"{root}/word_counts")),
-         f"{root}/checkpoints/word_counts")
+    _run(spark, counts.writeStream.outputMode("update").foreachBatch(upsert_writer(f"{root}/word_counts")),
+         f"{root}/checkpoints/word_counts", state_partitions)
     return read_current(spark, f"{root}/word_counts", WORD_COUNT_SCHEMA, ["word"])
