@@ -134,3 +134,16 @@ def test_read_corpus_files_exact_file_bytes(spark, root, tmp_path):
     got = sorted(tuple(r) for r in corpus.read_corpus_files(spark, root, out_dir=out).collect())
     assert got == sorted([("p/a.txt", "x"), ("p/a.txt", "y"), ("p/a.txt", "z"), ("p/a.txt", ""),
                           ("c", "last")])
+
+
+def test_landed_paths_with_awkward_characters(spark, tmp_path):
+    from linebatch.sources.lines import land_text_files, read_landed_files
+
+    rows = [("x=y/%2 c+1.txt", 1, "one"), ("0012", 1, "two"), ("a/b c.txt", 2, "four"), ("a/b c.txt", 1, "three")]
+    df = spark.createDataFrame(rows, "path string, line_no bigint, line string")
+    out = str(tmp_path / "landed")
+    land_text_files(df, out)
+    got = sorted(tuple(r) for r in read_landed_files(spark, out).collect())
+    assert got == sorted([("x=y/%2 c+1.txt", "one"), ("0012", "two"), ("a/b c.txt", "three"), ("a/b c.txt", "four")])
+    parts = folder_bytes(out)
+    assert sorted(parts) == sorted([b"one\n", b"two\n", b"three\nfour\n"])
