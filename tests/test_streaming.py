@@ -81,3 +81,21 @@ def test_windowed_counts_drop_rows_behind_the_watermark(spark, tmp_path):
          CORPUS_SCHEMA, "arrivals-0002")
     got = {(r.hour, r.cnt) for r in jobs.run_windowed_word_count(spark, f"{landing}/*", f"{work}/t", f"{work}/ck").collect()}
     assert got == {(T0, 1), (T0 + dt.timedelta(hours=48), 1), (T0 + dt.timedelta(hours=47), 1)}
+
+
+def test_upsert_log_ignores_replayed_and_partial_attempts(spark, tmp_path):
+    from linebatch.streaming.upsert_log import read_current, upsert_writer
+
+    table = str(tmp_path / "log")
+    write = upsert_writer(table)
+    schema = "word string, cnt bigint"
+    write(spark.createDataFrame([("a", 1), ("b", 2)], schema), 0)
+    write(spark.createDataFrame([("a", 3)], schema), 1)
+    # A replay of batch 1 and a partial attempt of it hold the same rows or a subset.
+    write(spark.createDataFrame([("a", 3)], schema), 1)
+    write(spark.createDataFrame([], schema), 1)
+    got = {r.word: r.cnt for r in read_current(spark, table, spark.createDataFrame([], schema).schema,
+                                               ["word"]).collect()}
+    assert got == {"a": 3, "b": 2}
+    empty = read_current(spark, str(tmp_path / "missing"), spark.createDataFrame([], schema).schema, ["word"])
+    assert empty.count() == 0
