@@ -3,7 +3,9 @@
 Each micro-batch of an update-mode query holds the new current row of every
 key it touched.  ``upsert_writer`` appends that batch as its own Parquet
 folder ``<table>/batch=<id>/attempt=<uuid>``; nothing is ever overwritten or
-deleted.  ``read_current`` returns, per key, the row of the highest batch.
+deleted.  ``read_current`` returns, per key, the row of the highest batch;
+``snapshot`` writes that view once so that later reads skip the batch folders
+it covers.
 
 A batch that is replayed after a failure holds the same rows as its first
 attempt (Structured Streaming replays the same input), and every row of a
@@ -32,20 +34,97 @@ def upsert_writer(table: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def read_current(spark: SparkSession, table: str, schema: StructType, keys: list[str]) -> DataFrame:
-    """The current table: per key, the row written by the highest batch.
+def _log_schema(schema: StructType) -> StructType:
+    return StructType(list(schema.fields) + [StructField("batch", LongType()),
+                                             StructField("attempt", StringType())])
 
-    ``max_by`` is a partial aggregate, so a key updated by many batches is
-    reduced inside each task before the shuffle.
-    """
-    log_schema = StructType(list(schema.fields) + [StructField("batch", LongType()),
-                                                   StructField("attempt", StringType())])
+
+def _snapshots(table: str) -> str:
+    return table.rstrip("/") + ".snapshots"
+
+
+def _latest_snapshot(spark: SparkSession, table: str) -> int | None:
+    """The highest batch covered by a complete snapshot of ``table``, if any (a folder listing)."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(_snapshots(table))
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return None
+    best = None
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if not name.startswith("upto=") or not status.isDirectory():
+            continue
+        done = [a for a in fs.listStatus(status.getPath())
+                if fs.exists(jvm.org.apache.hadoop.fs.Path(a.getPath(), "_SUCCESS"))]
+        if done:
+            upto = int(name[len("upto="):])
+            best = upto if best is None else max(best, upto)
+    return best
+
+
+def _read_log(spark: SparkSession, table: str, schema: StructType, after: int | None,
+              until: int | None = None) -> DataFrame | None:
+    """Rows of the batch folders in ``(after, until]``, with their batch; None when the log is empty."""
     try:
-        log = spark.read.schema(log_schema).parquet(table)
+        log = spark.read.schema(_log_schema(schema)).parquet(table)
     except Exception as err:
         if "PATH_NOT_FOUND" not in str(err):
             raise
+        return None
+    if after is not None:
+        log = log.filter(F.col("batch") > F.lit(after))
+    if until is not None:
+        log = log.filter(F.col("batch") <= F.lit(until))
+    return log.select(*schema.fieldNames(), "batch")
+
+
+def _current(spark: SparkSession, table: str, schema: StructType, keys: list[str],
+             until: int | None = None) -> DataFrame:
+    upto = _latest_snapshot(spark, table)
+    if upto is not None and until is not None and upto > until:
+        upto = None
+    parts = []
+    if upto is not None:
+        snap = spark.read.schema(_log_schema(schema)).parquet(f"{_snapshots(table)}/upto={upto}")
+        parts.append(snap.select(*schema.fieldNames(), F.lit(upto).cast("bigint").alias("batch")))
+    log = _read_log(spark, table, schema, upto, until)
+    if log is not None:
+        parts.append(log)
+    if not parts:
         return spark.createDataFrame([], schema)
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     values = [f.name for f in schema.fields if f.name not in keys]
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch")).alias("_v"))
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch")).alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values]).select(*schema.fieldNames())
+
+
+def read_current(spark: SparkSession, table: str, schema: StructType, keys: list[str]) -> DataFrame:
+    """The current table: per key, the row written by the highest batch.
+
+    Starts from the newest complete snapshot (see ``snapshot``) and reads
+    only the batch folders written after it; the filter on the ``batch``
+    partition column prunes the older folders.  ``max_by`` is a partial
+    aggregate, so a key updated by many batches is reduced inside each task
+    before the shuffle.
+    """
+    return _current(spark, table, schema, keys)
+
+
+def snapshot(spark: SparkSession, table: str, schema: StructType, keys: list[str]) -> int | None:
+    """Write the table as of the newest batch once, so later reads start there; returns that batch.
+
+    The snapshot goes to a new folder ``<table>.snapshots/upto=<batch>/attempt=<uuid>``
+    and counts only once complete, so a stopped snapshot is simply ignored.
+    A stream may keep writing meanwhile: the snapshot covers batches up to
+    ``<batch>`` only.  Nothing is deleted.
+    """
+    log = _read_log(spark, table, schema, None)
+    if log is None:
+        return None
+    upto = log.agg(F.max("batch")).collect()[0][0]
+    if upto is None:
+        return None
+    path = f"{_snapshots(table)}/upto={upto}/attempt={uuid.uuid4().hex}"
+    _current(spark, table, schema, keys, until=upto).write.mode("errorifexists").parquet(path)
+    return upto

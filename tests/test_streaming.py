@@ -99,3 +99,21 @@ def test_upsert_log_ignores_replayed_and_partial_attempts(spark, tmp_path):
     assert got == {"a": 3, "b": 2}
     empty = read_current(spark, str(tmp_path / "missing"), spark.createDataFrame([], schema).schema, ["word"])
     assert empty.count() == 0
+
+
+def test_upsert_log_snapshots(spark, tmp_path):
+    from linebatch.streaming.upsert_log import read_current, snapshot, upsert_writer
+
+    table = str(tmp_path / "log")
+    write = upsert_writer(table)
+    schema = spark.createDataFrame([], "word string, cnt bigint").schema
+    write(spark.createDataFrame([("a", 1), ("b", 2)], schema), 0)
+    write(spark.createDataFrame([("a", 3)], schema), 1)
+    assert snapshot(spark, table, schema, ["word"]) == 1
+    write(spark.createDataFrame([("b", 5), ("c", 1)], schema), 2)
+    got = {r.word: r.cnt for r in read_current(spark, table, schema, ["word"]).collect()}
+    assert got == {"a": 3, "b": 5, "c": 1}
+    assert snapshot(spark, table, schema, ["word"]) == 2
+    write(spark.createDataFrame([("a", 4)], schema), 3)
+    got = {r.word: r.cnt for r in read_current(spark, table, schema, ["word"]).collect()}
+    assert got == {"a": 4, "b": 5, "c": 1}
