@@ -1,8 +1,8 @@
 """Readers for the landed tables.
 
-Each table is a Parquet dataset ``<root>/<name>.parquet``.  Reads are lazy and
-only name the table, so Catalyst prunes the columns a query does not use and
-pushes its filters into the Parquet scan.
+Each table is a Parquet dataset ``<root>/<name>.parquet``.  Reads are lazy, so
+Catalyst prunes the columns a query does not use and pushes its filters into
+the Parquet scan.
 """
 
 from __future__ import annotations
@@ -18,6 +18,20 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one table of the folder ``root``."""
-    return spark.read.parquet(table_path(root, name))
+def read_table(spark: SparkSession, root: str, name: str, spread: bool = True) -> DataFrame:
+    """Read one table of the folder ``root``.
+
+    A Parquet row group is the smallest unit a scan can split, so a small
+    table written as one row group is read by one task, and all per-row work
+    after the scan (tokenizing, parsing) would run there too.  With
+    ``spread``, a scan yielding fewer splits than the session has cores is
+    spread round-robin over that many partitions.  A large table has far
+    more splits than cores and is left as it is.  Column pruning and filter
+    pushdown still reach the scan through the repartition.
+    """
+    df = spark.read.parquet(table_path(root, name))
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
