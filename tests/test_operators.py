@@ -213,3 +213,22 @@ def test_global_row_number_keeps_columns_and_numbers_globally(spark, rows_per_gr
     order = sorted(values, key=lambda v: (v is None, v if v is not None else 0))
     assert [v for _, v, _ in got] == order
     assert sorted(t for _, _, t in got) == sorted(f"r{i}" for i in range(len(values)))
+
+
+def test_read_lines_splits_at_lf_cr_and_crlf(spark, tmp_path):
+    from linebatch.sources.lines import read_lines
+
+    folder = tmp_path / "texts"
+    folder.mkdir()
+    (folder / "a.txt").write_bytes(b"one\r\ntwo\rthree\n\nfour")
+    (folder / "b.txt").write_bytes(b"five\n")
+    (folder / "_hidden").write_bytes(b"skipped\n")
+    got = sorted(r.line for r in read_lines(spark, str(folder)).collect())
+    assert got == sorted(["one", "two", "three", "", "four", "five"])
+
+
+def test_count_distinct_by(spark):
+    from linebatch.operators.relational import count_distinct_by
+
+    df = spark.createDataFrame([("w", "p1"), ("w", "p1"), ("w", "p2"), ("v", None), ("v", "p1")], "k string, v string")
+    assert {r.k: r.n for r in count_distinct_by(df, ["k"], "v", "n").collect()} == {"w": 2, "v": 1}
