@@ -25,7 +25,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 from linebatch.functions.timeparts import hour_start
 from linebatch.operators.text import explode_tokens
 from linebatch.sources.loaders import load_scores, score_rejects
-from linebatch.streaming.upsert_log import read_current, upsert_writer
+from linebatch.streaming.upsert_log import read_current, snapshot_if_due, upsert_writer
 
 _TYPES = {"bigint": LongType(), "string": StringType(), "timestamp": TimestampType()}
 
@@ -54,6 +54,16 @@ def read_landed(spark: SparkSession, landing: str, schema: StructType,
     return reader.parquet(landing)
 
 
+# Batch folders an upsert log may gather before a run snapshots it, so reads stay short.
+SNAPSHOT_EVERY = 200
+
+
+def _current(spark: SparkSession, table: str, schema: StructType, keys: list[str]) -> DataFrame:
+    """Snapshot the upsert log if it is due, then read its current table."""
+    snapshot_if_due(spark, table, schema, keys, SNAPSHOT_EVERY)
+    return read_current(spark, table, schema, keys)
+
+
 def _run(spark: SparkSession, writer, checkpoint: str, state_partitions: int | None = None) -> None:
     """Process everything landed so far, then stop; progress is kept in ``checkpoint``.
 
@@ -106,7 +116,7 @@ def run_dedup_redeliveries(spark: SparkSession, landing: str, table: str, checkp
     passed = first_arrivals_stream(stream, ["path", "line_no"], CORPUS_SCHEMA.fieldNames())
     _run(spark, passed.writeStream.outputMode("update").foreachBatch(upsert_writer(table)),
          checkpoint, state_partitions)
-    return read_current(spark, table, CORPUS_SCHEMA, ["path", "line_no"])
+    return _current(spark, table, CORPUS_SCHEMA, ["path", "line_no"])
 
 
 def run_distinct_lines(spark: SparkSession, landing: str, table: str, checkpoint: str,
@@ -120,7 +130,7 @@ def run_distinct_lines(spark: SparkSession, landing: str, table: str, checkpoint
                         F.col("ingested_at").alias("first_ingested_at"))
     _run(spark, out.writeStream.outputMode("update").foreachBatch(upsert_writer(table)),
          checkpoint, state_partitions)
-    return read_current(spark, table, DISTINCT_LINE_SCHEMA, ["line"])
+    return _current(spark, table, DISTINCT_LINE_SCHEMA, ["line"])
 
 
 # ---------------------------------------------------------------- running aggregates
@@ -139,7 +149,7 @@ def run_word_count(spark: SparkSession, source: str, table: str, checkpoint: str
     counts = word_count_stream(stream)
     _run(spark, counts.writeStream.outputMode("update").foreachBatch(upsert_writer(table)),
          checkpoint, state_partitions)
-    return read_current(spark, table, WORD_COUNT_SCHEMA, ["word"])
+    return _current(spark, table, WORD_COUNT_SCHEMA, ["word"])
 
 
 def run_windowed_word_count(spark: SparkSession, landing: str, table: str, checkpoint: str,
@@ -159,7 +169,7 @@ def run_windowed_word_count(spark: SparkSession, landing: str, table: str, check
                     .select(hour_start(F.col("w.start")).alias("hour"), "word", "cnt"))
     _run(spark, counts.writeStream.outputMode("update").foreachBatch(upsert_writer(table)),
          checkpoint, state_partitions)
-    return read_current(spark, table, HOURLY_COUNT_SCHEMA, ["hour", "word"])
+    return _current(spark, table, HOURLY_COUNT_SCHEMA, ["hour", "word"])
 
 
 def run_score_average(spark: SparkSession, landing: str, table: str, quarantine: str,
@@ -180,7 +190,7 @@ def run_score_average(spark: SparkSession, landing: str, table: str, quarantine:
     rejects = score_rejects(read_landed(spark, landing, LINE_SCHEMA, max_files_per_trigger))
     _run(spark, rejects.writeStream.format("parquet").option("path", quarantine).outputMode("append"),
          f"{checkpoint.rstrip('/')}/quarantine", state_partitions)
-    return read_current(spark, table, SCORE_AVERAGE_SCHEMA, ["name"])
+    return _current(spark, table, SCORE_AVERAGE_SCHEMA, ["name"])
 
 
 def run_dedup_lines_merge(spark: SparkSession, landing: str, table: str, checkpoint: str,
@@ -197,7 +207,7 @@ def run_dedup_lines_merge(spark: SparkSession, landing: str, table: str, checkpo
                     .agg(F.min("line_id").alias("first_line_id"), F.count(F.lit(1)).alias("copies")))
     _run(spark, merged.writeStream.outputMode("update").foreachBatch(upsert_writer(table)),
          checkpoint, state_partitions)
-    return read_current(spark, table, MERGED_LINE_SCHEMA, ["line"])
+    return _current(spark, table, MERGED_LINE_SCHEMA, ["line"])
 
 
 def run_word_count_incremental(spark: SparkSession, landing: str, workdir: str,
@@ -222,4 +232,4 @@ def run_word_count_incremental(spark: SparkSession, landing: str, workdir: str,
     counts = word_count_stream(once)
     _run(spark, counts.writeStream.outputMode("update").foreachBatch(upsert_writer(f"{root}/word_counts")),
          f"{root}/checkpoints/word_counts", state_partitions)
-    return read_current(spark, f"{root}/word_counts", WORD_COUNT_SCHEMA, ["word"])
+    return _current(spark, f"{root}/word_counts", WORD_COUNT_SCHEMA, ["word"])

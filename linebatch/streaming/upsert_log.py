@@ -128,3 +128,24 @@ def snapshot(spark: SparkSession, table: str, schema: StructType, keys: list[str
     path = f"{_snapshots(table)}/upto={upto}/attempt={uuid.uuid4().hex}"
     _current(spark, table, schema, keys, until=upto).write.mode("errorifexists").parquet(path)
     return upto
+
+
+def batches_since_snapshot(spark: SparkSession, table: str) -> int:
+    """How many batch folders of ``table`` the newest snapshot does not cover (a folder listing)."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(table)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return 0
+    upto = _latest_snapshot(spark, table)
+    batches = [int(st.getPath().getName()[len("batch="):]) for st in fs.listStatus(root)
+               if st.isDirectory() and st.getPath().getName().startswith("batch=")]
+    return sum(1 for b in batches if upto is None or b > upto)
+
+
+def snapshot_if_due(spark: SparkSession, table: str, schema: StructType, keys: list[str],
+                    every: int) -> int | None:
+    """Take a snapshot when at least ``every`` batch folders are not covered by one yet."""
+    if every and batches_since_snapshot(spark, table) >= every:
+        return snapshot(spark, table, schema, keys)
+    return None

@@ -117,3 +117,19 @@ def test_upsert_log_snapshots(spark, tmp_path):
     write(spark.createDataFrame([("a", 4)], schema), 3)
     got = {r.word: r.cnt for r in read_current(spark, table, schema, ["word"]).collect()}
     assert got == {"a": 4, "b": 5, "c": 1}
+
+
+def test_snapshot_when_due(spark, tmp_path):
+    from linebatch.streaming.upsert_log import batches_since_snapshot, read_current, snapshot_if_due, upsert_writer
+
+    table = str(tmp_path / "log")
+    write = upsert_writer(table)
+    schema = spark.createDataFrame([], "word string, cnt bigint").schema
+    for batch, cnt in enumerate([1, 2, 3]):
+        write(spark.createDataFrame([("a", cnt)], schema), batch)
+    assert snapshot_if_due(spark, table, schema, ["word"], every=5) is None
+    assert snapshot_if_due(spark, table, schema, ["word"], every=3) == 2
+    assert batches_since_snapshot(spark, table) == 0
+    write(spark.createDataFrame([("b", 7)], schema), 3)
+    assert batches_since_snapshot(spark, table) == 1
+    assert {r.word: r.cnt for r in read_current(spark, table, schema, ["word"]).collect()} == {"a": 3, "b": 7}
