@@ -156,10 +156,13 @@ def connected_components(edges: DataFrame, src: str = "child", dst: str = "paren
                                                 F.col("label").alias("_nl")),
                              "_b", "_n", "inner", rows_per_split, eager=True, left_rows=und_rows)
               .groupBy(F.col("_a").alias("person")).agg(F.min("_nl").alias("_nb")))
-        prop = _saved(labels.join(nb, "person", "left")
-                            .select("person", F.col("label").alias("_old"),
-                                    F.least(F.col("label"), F.coalesce(F.col("_nb"), F.col("label")))
-                                     .alias("label")))
+        prop = (labels.join(nb, "person", "left")
+                      .select("person", F.col("label").alias("_old"),
+                              F.least(F.col("label"), F.coalesce(F.col("_nb"), F.col("label")))
+                               .alias("label")))
+        if n_people > rows_per_split:
+            # The jump reads this step twice; above one split it is cheaper to save it once.
+            prop = _saved(prop)
         jump = (split_hot_join(prop, prop.select(F.col("person").alias("_lp"),
                                                  F.col("label").alias("_ll")),
                                "label", "_lp", "left", rows_per_split, eager=True, left_rows=n_people)
