@@ -89,8 +89,12 @@ def cycle_core(edges: DataFrame, src: str = "child", dst: str = "parent",
     for _ in range(MAX_ROUNDS):
         has_in = cur.select(F.col("_p").alias("_in")).distinct()
         has_out = cur.select(F.col("_c").alias("_out")).distinct()
-        kept, kept_rows = _saved_counted(split_hot_join(cur, has_out, "_p", "_out", "left_semi", rows_per_split,
-                                                        eager=True, left_rows=size))
+        kept = split_hot_join(cur, has_out, "_p", "_out", "left_semi", rows_per_split,
+                              eager=True, left_rows=size)
+        kept_rows = size
+        if size > rows_per_split:
+            # Large graphs: save the step once; its row count decides the next hot-key search.
+            kept, kept_rows = _saved_counted(kept)
         nxt, n = _saved_counted(split_hot_join(kept, has_in, "_c", "_in", "left_semi", rows_per_split,
                                                eager=True, left_rows=kept_rows))
         if n == size:
