@@ -139,45 +139,31 @@ def depth_to_roots(edges: DataFrame, src: str = "child", dst: str = "parent",
     return everyone.join(reached, "person", "left")
 
 
-def connected_components(edges: DataFrame, src: str = "child", dst: str = "parent",
-                         rows_per_split: int = DEFAULT_ROWS_PER_SPLIT) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "child", dst: str = "parent") -> DataFrame:
     """Label every name with the smallest name of its undirected component: ``[person, family]``.
 
-    Minimum-label propagation with pointer jumping: each round every name
-    takes the smallest label among itself and its neighbours, then the label
-    of its label.  Labels only decrease and stay inside the component, and
-    the jump roughly halves the remaining distance each round, so long chains
-    settle in few rounds.
+    Alternates two steps that replace edges by edges to smaller names of the
+    same component (large star and small star, Kiveris et al., "Connected
+    components in MapReduce and beyond", 2014), until every name has one edge,
+    to the smallest.  The number of edges never grows, and a hub's edges are
+    spread by adaptive skew splitting.
     """
-    e = distinct_edges(edges, src, dst)
-    und, und_rows = _saved_counted(e.select(F.col("_c").alias("_a"), F.col("_p").alias("_b"))
-                                    .union(e.select(F.col("_p").alias("_a"), F.col("_c").alias("_b")))
-                                    .filter(F.col("_a") != F.col("_b"))
-                                    .distinct())
-    labels, n_people = _saved_counted(people(e, "_c", "_p").withColumn("label", F.col("person")))
-    for _ in range(MAX_ROUNDS):
-        nb = (split_hot_join(und, labels.select(F.col("person").alias("_n"),
-                                                F.col("label").alias("_nl")),
-                             "_b", "_n", "inner", rows_per_split, eager=True, left_rows=und_rows)
-              .groupBy(F.col("_a").alias("person")).agg(F.min("_nl").alias("_nb")))
-        prop = (labels.join(nb, "person", "left")
-                      .select("person", F.col("label").alias("_old"),
-                              F.least(F.col("label"), F.coalesce(F.col("_nb"), F.col("label")))
-                               .alias("label")))
-        if n_people > rows_per_split:
-            # The jump reads this step twice; above one split it is cheaper to save it once.
-            prop = _saved(prop)
-        jump = (split_hot_join(prop, prop.select(F.col("person").alias("_lp"),
-                                                 F.col("label").alias("_ll")),
-                               "label", "_lp", "left", rows_per_split, eager=True, left_rows=n_people)
-                .select("person", "_old", F.least(F.col("label"), F.coalesce(F.col("_ll"), F.col("label")))
-                        .alias("label")))
-        nxt = _saved(jump)
-        changed = nxt.filter(F.col("label") != F.col("_old")).limit(1).count()
-        labels = nxt.select("person", "label")
-        if changed == 0:
-            break
-    return labels.select("person", F.col("label").alias("family"))
+    everyone = people(edges, src, dst).where(F.col("person").isNotNull())
+    stars = _saved(edges.where(F.col(src) != F.col(dst))
+                        .select(F.greatest(src, dst).alias("_n"), F.least(src, dst).alias("_m")).distinct())
+    before = None
+    while (state := stars.agg(F.count("*"), F.sum(F.xxhash64("_n", "_m").cast("decimal(38,0)"))).first()) != before:
+        before = state
+        both = stars.union(stars.select("_m", "_n"))
+        lowest = both.groupBy("_n").agg(F.min("_m").alias("_low")).select("_n", F.least("_n", "_low").alias("_low"))
+        large = _saved(both.join(lowest, "_n").where(F.col("_m") > F.col("_n"))
+                           .select(F.col("_m").alias("_n"), F.col("_low").alias("_m"))
+                           .union(stars.join(lowest, "_n").select("_n", F.col("_low").alias("_m"))).distinct())
+        lowest = large.groupBy("_n").agg(F.min("_m").alias("_low"))
+        stars = _saved(large.join(lowest, "_n").select(F.col("_m").alias("_n"), F.col("_low").alias("_m"))
+                            .where(F.col("_n") != F.col("_m")).union(lowest).distinct())
+    return everyone.join(stars.withColumnRenamed("_n", "person"), "person", "left").select(
+        "person", F.coalesce("_m", "person").alias("family"))
 
 
 def sibling_counts(edges: DataFrame, src: str = "child", dst: str = "parent",

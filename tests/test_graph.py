@@ -119,10 +119,8 @@ def test_depth_real(spark, real_edges, sf001):
     assert got == depths(real_edges)
 
 
-@pytest.mark.parametrize("split", [2, 10_000_000])
-def test_components_built(spark, split):
-    got = {r.person: r.family for r in
-           graph.connected_components(edge_df(spark, BUILT_EDGES), rows_per_split=split).collect()}
+def test_components_built(spark):
+    got = {r.person: r.family for r in graph.connected_components(edge_df(spark, BUILT_EDGES)).collect()}
     assert got == components(BUILT_EDGES)
 
 
