@@ -102,8 +102,10 @@ def findings(documents: DataFrame, ledger: str, *, rules: tuple[Rule, ...] = RUL
              .distinct().groupBy(F.col("blob").alias("_blob"))
              .agg(F.sort_array(F.collect_list(F.struct("start", "place", "end", kind.alias("kind")))).alias("_secrets")))
     none = F.array().cast("array<struct<start:bigint,place:int,end:bigint,kind:string>>")
-    return (documents.join(spans, _blob(text) == F.col("_blob"), "left")
-            .select(*(documents[f"`{c}`"] for c in documents.columns if c != "secrets"), F.transform(
+    # The address is a column of its own, so that the text is not shuffled unless it is asked for.
+    addressed = documents.drop("secrets").withColumn("_address", _blob(text))
+    return (addressed.join(spans, F.col("_address") == F.col("_blob"), "left")
+            .select(*(f"`{c}`" for c in documents.columns if c != "secrets"), F.transform(
                 F.coalesce("_secrets", none), lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"))
             ).alias("secrets")))
 
