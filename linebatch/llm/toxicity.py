@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linebatch.llm.texts import ALPHANUMERIC, LOWER, batch_slices, hash_spans, text_bytes, word_bounds
+from linebatch.llm.texts import ALPHANUMERIC, LOWER, batch_slices, hash_spans, row_slices, text_bytes, word_bounds
 
 #: Beginnings of words that count as terms, in bytes: they join the forms of one stem.
 STEMS = (4, 5, 6)
@@ -88,18 +88,23 @@ class FactorizationMachine:
         model = cls(np.zeros(0, np.uint64), prior, np.zeros(0), np.zeros((0, rank)))
         if not 0 < ones < n:
             return model
-        row, hashes = terms(texts)
-        found, term, seen = np.unique(hashes, return_inverse=True, return_counts=True)
-        hit = np.bincount(term, labels[row], len(found))
+        # Terms are counted a slice of texts at a time; only the counts of distinct ones are kept.
+        slices = list(row_slices(texts, 1 << 20))
+        counted = []
+        for first, end in slices:
+            row, hashes = terms(texts.slice(first, end - first))
+            some, place, times = np.unique(hashes, return_inverse=True, return_counts=True)
+            counted.append((some, times, np.bincount(place, labels[first + row], len(some))))
+        found, place = np.unique(np.concatenate([c[0] for c in counted]), return_inverse=True)
+        seen, hit = (np.bincount(place, np.concatenate([c[k] for c in counted]), len(found)) for k in (1, 2))
         # Chi-squared of presence against the label.
         expected = seen * ones / n
         chi = (hit - expected) ** 2 * n / np.maximum(expected * (1 - ones / n) * (n - seen), 1e-9)
         chosen = np.flatnonzero((seen >= 3) & (chi >= 15))
         chosen = np.sort(chosen[np.argsort(-chi[chosen], kind="stable")[:most_terms]])
-        place = np.full(len(found), -1)
-        place[chosen] = np.arange(len(chosen))
-        row, term = row[place[term] >= 0], place[term][place[term] >= 0]
         model.terms, model.weights = found[chosen], np.zeros(len(chosen))
+        present = [(first, *terms(texts.slice(first, end - first), model.terms)) for first, end in slices]
+        row, term = np.concatenate([first + row for first, row, _ in present]), np.concatenate([term for _, _, term in present])
         model.factors = np.random.default_rng(0).normal(0, 0.01, (len(chosen), rank))
         by_term = np.argsort(term, kind="stable")
         row_t, term_t = row[by_term], term[by_term]
