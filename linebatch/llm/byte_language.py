@@ -173,12 +173,16 @@ def fit_language(documents: DataFrame, *, learn_from: Column | None = None, key:
     """Train on at most ``sample_rows`` rows with a language, whose texts have at most ``sample_chars`` characters.
 
     ``learn_from`` is a condition on the rows.  The sample is the same in every run.
+    Rows with a null key are left out.
     """
     rows = documents.where(F.col(lang).isNotNull() & (F.length(text) <= sample_chars))
     if learn_from is not None:
         rows = rows.where(learn_from)
-    sample = (rows.orderBy(F.xxhash64(key), key, text).limit(sample_rows)
-              .select(F.col(text).alias("text"), F.col(lang).cast("string").alias("lang")).toArrow())
+    # The rows are chosen by key, so that no task gathers more texts than the sample has.
+    chosen = rows.select(F.col(key).alias("_key")).where("_key is not null").orderBy(F.xxhash64("_key"), "_key").limit(sample_rows)
+    sample = (rows.join(F.broadcast(chosen.distinct()), F.col(key) == F.col("_key"))
+              .select("_key", F.col(text).alias("text"), F.col(lang).cast("string").alias("lang"))
+              .orderBy("_key", "text", "lang").limit(sample_rows).toArrow())
     return LanguageModel.fit(sample.column("text").combine_chunks(), sample.column("lang").to_pylist())
 
 
