@@ -178,10 +178,10 @@ def fit_language(documents: DataFrame, *, learn_from: Column | None = None, key:
     rows = documents.where(F.col(lang).isNotNull() & (F.length(text) <= sample_chars))
     if learn_from is not None:
         rows = rows.where(learn_from)
+    rows = rows.select(F.col(key).alias("_id"), F.col(text).alias("text"), F.col(lang).cast("string").alias("lang"))
     # The rows are chosen by key, so that no task gathers more texts than the sample has.
-    chosen = rows.select(F.col(key).alias("_key")).where("_key is not null").orderBy(F.xxhash64("_key"), "_key").limit(sample_rows)
-    sample = (rows.join(F.broadcast(chosen.distinct()), F.col(key) == F.col("_key"))
-              .select("_key", F.col(text).alias("text"), F.col(lang).cast("string").alias("lang"))
+    chosen = rows.select(F.col("_id").alias("_key")).where("_key is not null").orderBy(F.xxhash64("_key"), "_key").limit(sample_rows)
+    sample = (rows.join(F.broadcast(chosen.distinct()), F.col("_id") == F.col("_key")).select("_key", "text", "lang")
               .orderBy("_key", "text", "lang").limit(sample_rows).toArrow())
     return LanguageModel.fit(sample.column("text").combine_chunks(), sample.column("lang").to_pylist())
 

@@ -151,6 +151,8 @@ def sample(pieces: Pieces, column: pa.Array, seeds: np.ndarray) -> tuple[np.ndar
     """Piece ids of all texts and the rows' offsets in them; ``seeds`` has a 64-bit number per text."""
     data, offsets = text_bytes(column)
     data, offsets = data[offsets[0]:offsets[-1]], offsets - offsets[0]
+    if not len(data):
+        return np.zeros(0, np.int32), offsets
     starts, ends = part_bounds(data, offsets)
     _, one, part = np.unique(hash_spans(data, starts, ends), return_index=True, return_inverse=True)
     sizes = (ends - starts)[one]

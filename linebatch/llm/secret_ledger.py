@@ -95,24 +95,31 @@ def scan(documents: DataFrame, ledger: str, *, rules: tuple[Rule, ...] = RULES,
 
 
 def findings(documents: DataFrame, ledger: str, *, rules: tuple[Rule, ...] = RULES, text: str = "text") -> DataFrame:
-    """``documents`` with ``secrets``: the spans that ``ledger`` has for each row's text, by start and then order of ``rules``."""
+    """``documents`` with ``secrets``: the spans that ``ledger`` has for each row's text, by start and then order of ``rules``.
+
+    A column that is already named ``secrets`` is replaced.
+    """
     place = reduce(lambda rest, r: F.when(F.col("rule") == r[1].name, r[0]).otherwise(rest), enumerate(rules), F.lit(None).cast("int"))
     kind = F.element_at(F.array(*(F.lit(r.kind) for r in rules)), F.col("place") + 1)
     spans = (_read(documents.sparkSession, ledger).where("end is not null").withColumn("place", place).where("place is not null")
              .distinct().groupBy(F.col("blob").alias("_blob"))
              .agg(F.sort_array(F.collect_list(F.struct("start", "place", "end", kind.alias("kind")))).alias("_secrets")))
     none = F.array().cast("array<struct<start:bigint,place:int,end:bigint,kind:string>>")
-    # The address is a column of its own, so that the text is not shuffled unless it is asked for.
-    addressed = documents.drop("secrets").withColumn("_address", _blob(text))
+    # The documents' columns are numbered meanwhile, so that no name of theirs can clash.  The address is a column of its
+    # own, so that the text is not shuffled unless it is asked for.
+    kept = [c for c in documents.columns if c != "secrets"]
+    addressed = documents.select(_blob(text).alias("_address"), *(F.col(f"`{c}`").alias(f"_own_{i}") for i, c in enumerate(kept)))
     return (addressed.join(spans, F.col("_address") == F.col("_blob"), "left")
-            .select(*(f"`{c}`" for c in documents.columns if c != "secrets"), F.transform(
+            .select(*(F.col(f"_own_{i}").alias(c) for i, c in enumerate(kept)), F.transform(
                 F.coalesce("_secrets", none), lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"))
             ).alias("secrets")))
 
 
 def mask_secrets(documents: DataFrame, ledger: str, *, rules: tuple[Rule, ...] = RULES, text: str = "text") -> DataFrame:
     """``documents`` with every span that ``ledger`` has for a text replaced by a mark; overlapping spans share one."""
-    marked = findings(documents.drop("secrets"), ledger, rules=rules, text=text)
+    names = documents.columns
+    own = [f"_column_{i}" if c == "secrets" else c for i, c in enumerate(names)]
+    marked = findings(documents.toDF(*own), ledger, rules=rules, text=text)
     nothing = F.array().cast("array<struct<start:bigint,end:bigint>>")
 
     def joined(done: Column, span: Column) -> Column:
@@ -127,4 +134,4 @@ def mask_secrets(documents: DataFrame, ledger: str, *, rules: tuple[Rule, ...] =
                          F.concat(spans["start"], F.array(F.length(text).cast("bigint"))).alias("to"))
     kept = F.transform(edges, lambda e: F.substring(F.col(text), (e["from"] + 1).cast("int"), (e["to"] - e["from"]).cast("int")))
     clean = F.when(F.size("secrets") > 0, F.array_join(kept, MASK)).otherwise(F.col(text))
-    return marked.withColumn(text, clean).select(*(f"`{c}`" for c in documents.columns if c != "secrets"))
+    return marked.withColumn(text, clean).drop("secrets").toDF(*names)
