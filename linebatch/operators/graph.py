@@ -10,14 +10,14 @@ may carry a large share of all edges.  No operator emits all pairs of a group.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linebatch.operators.skew import DEFAULT_ROWS_PER_SPLIT, split_hot_join
 from linebatch.session import checkpoint_root
 
-MAX_ROUNDS = 10_000
-
 
 def _saved(df: DataFrame) -> DataFrame:
     """Materialize ``df`` in the shared checkpoint folder and cut its lineage."""
@@ -62,7 +62,7 @@ def ancestor_closure(edges: DataFrame, src: str = "child", dst: str = "parent",
     level, level_rows = _saved_counted(e.select(F.col("_c").alias("person"), F.col("_p").alias("ancestor"),
                                                 F.lit(1).cast("bigint").alias("hops")))
     levels = [level]
-    for hops in range(2, MAX_ROUNDS):
+    for hops in count(2):
         step = (split_hot_join(level.select("person", "ancestor"), e, "ancestor", "_c",
                                rows_per_split=rows_per_split, eager=True, left_rows=level_rows)
                 .select("person", F.col("_p").alias("ancestor"))
@@ -86,7 +86,7 @@ def cycle_core(edges: DataFrame, src: str = "child", dst: str = "parent",
     every cycle and is usually a tiny part of a family graph.
     """
     cur, size = _saved_counted(distinct_edges(edges, src, dst))
-    for _ in range(MAX_ROUNDS):
+    while True:
         has_in = cur.select(F.col("_p").alias("_in")).distinct()
         has_out = cur.select(F.col("_c").alias("_out")).distinct()
         kept = split_hot_join(cur, has_out, "_p", "_out", "left_semi", rows_per_split,
@@ -100,7 +100,6 @@ def cycle_core(edges: DataFrame, src: str = "child", dst: str = "parent",
         if n == size:
             return nxt
         cur, size = nxt, n
-    return cur
 
 
 def cycle_members(edges: DataFrame, src: str = "child", dst: str = "parent",
@@ -124,7 +123,7 @@ def depth_to_roots(edges: DataFrame, src: str = "child", dst: str = "parent",
     roots = everyone.join(e.select(F.col("_c").alias("person")).distinct(), "person", "left_anti")
     level = _saved(roots.withColumn("depth", F.lit(0).cast("bigint")))
     levels = [level]
-    for depth in range(1, MAX_ROUNDS):
+    for depth in count(1):
         step = (split_hot_join(e, level.select(F.col("person").alias("_fp")), "_p", "_fp",
                                "left_semi", rows_per_split, eager=True, left_rows=e_rows)
                 .select(F.col("_c").alias("person")).distinct())

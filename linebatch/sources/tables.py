@@ -18,16 +18,15 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, root: str, name: str, spread: bool = True) -> DataFrame:
+def read_table(spark: SparkSession, root: str, name: str, spread: bool = False) -> DataFrame:
     """Read one table of the folder ``root``.
 
     A Parquet row group is the smallest unit a scan can split, so a small
     table written as one row group is read by one task, and all per-row work
     after the scan (tokenizing, parsing) would run there too.  With
     ``spread``, a scan yielding fewer splits than the session has cores is
-    spread round-robin over that many partitions.  A large table has far
-    more splits than cores and is left as it is.  Column pruning and filter
-    pushdown still reach the scan through the repartition.
+    spread round-robin over that many partitions.  That shuffles every raw
+    row, so ask for it only where a table is small and its rows cost much.
     """
     df = spark.read.parquet(table_path(root, name))
     if spread:

@@ -45,10 +45,14 @@ DISTINCT_LINE_SCHEMA = _schema(("line", "string"), ("first_line_id", "bigint"),
 MERGED_LINE_SCHEMA = _schema(("line", "string"), ("first_line_id", "bigint"), ("copies", "bigint"))
 
 
+# By default the file source skips files whose modification time lies a week behind the newest one; copies keep old times.
+ANY_AGE = {"maxFileAge": "36500d"}
+
+
 def read_landed(spark: SparkSession, landing: str, schema: StructType,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream over the Parquet files landing in ``landing``, oldest files first."""
-    reader = spark.readStream.schema(schema)
+    """A stream over the Parquet files landing in ``landing``, oldest files first, however old they are."""
+    reader = spark.readStream.schema(schema).options(**ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(landing)
@@ -227,7 +231,7 @@ def run_word_count_incremental(spark: SparkSession, landing: str, workdir: str,
     lines_table = f"{root}/counted_lines"
     run_dedup_redeliveries(spark, landing, lines_table, f"{root}/checkpoints/counted_lines",
                            max_files_per_trigger, state_partitions)
-    log = spark.readStream.schema(CORPUS_SCHEMA).parquet(f"{lines_table}/*/*")
+    log = spark.readStream.schema(CORPUS_SCHEMA).options(**ANY_AGE).parquet(f"{lines_table}/*/*")
     once = log.select(*CORPUS_SCHEMA.fieldNames()).dropDuplicates(["path", "line_no"])
     counts = word_count_stream(once)
     _run(spark, counts.writeStream.outputMode("update").foreachBatch(upsert_writer(f"{root}/word_counts")),

@@ -43,24 +43,24 @@ def _snapshots(table: str) -> str:
     return table.rstrip("/") + ".snapshots"
 
 
-def _latest_snapshot(spark: SparkSession, table: str) -> int | None:
-    """The highest batch covered by a complete snapshot of ``table``, if any (a folder listing)."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(_snapshots(table))
+def _newest_complete(spark: SparkSession, folder: str, prefix: str) -> int | None:
+    """The highest number N whose folder ``<folder>/<prefix>N`` holds a completely written attempt (a folder listing)."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    root = path(folder)
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(root):
         return None
-    best = None
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if not name.startswith("upto=") or not status.isDirectory():
-            continue
-        done = [a for a in fs.listStatus(status.getPath())
-                if fs.exists(jvm.org.apache.hadoop.fs.Path(a.getPath(), "_SUCCESS"))]
-        if done:
-            upto = int(name[len("upto="):])
-            best = upto if best is None else max(best, upto)
-    return best
+    numbered = [(int(s.getPath().getName()[len(prefix):]), s.getPath()) for s in fs.listStatus(root)
+                if s.isDirectory() and s.getPath().getName().startswith(prefix)]
+    for number, found in sorted(numbered, key=lambda n: -n[0]):
+        if any(fs.exists(path(attempt.getPath(), "_SUCCESS")) for attempt in fs.listStatus(found)):
+            return number
+    return None
+
+
+def _latest_snapshot(spark: SparkSession, table: str) -> int | None:
+    """The highest batch covered by a complete snapshot of ``table``, if any."""
+    return _newest_complete(spark, _snapshots(table), "upto=")
 
 
 def _read_log(spark: SparkSession, table: str, schema: StructType, after: int | None,
@@ -112,17 +112,15 @@ def read_current(spark: SparkSession, table: str, schema: StructType, keys: list
 
 
 def snapshot(spark: SparkSession, table: str, schema: StructType, keys: list[str]) -> int | None:
-    """Write the table as of the newest batch once, so later reads start there; returns that batch.
+    """Write the table as of the newest complete batch once, so later reads start there; returns that batch.
 
     The snapshot goes to a new folder ``<table>.snapshots/upto=<batch>/attempt=<uuid>``
     and counts only once complete, so a stopped snapshot is simply ignored.
-    A stream may keep writing meanwhile: the snapshot covers batches up to
-    ``<batch>`` only.  Nothing is deleted.
+    A stream may keep writing meanwhile: batches are written one after the
+    other, so all up to ``<batch>`` are complete, and one that is still being
+    written, or was cut short and will be replayed, is not covered.  Nothing is deleted.
     """
-    log = _read_log(spark, table, schema, None)
-    if log is None:
-        return None
-    upto = log.agg(F.max("batch")).collect()[0][0]
+    upto = _newest_complete(spark, table.rstrip("/"), "batch=")
     if upto is None:
         return None
     path = f"{_snapshots(table)}/upto={upto}/attempt={uuid.uuid4().hex}"

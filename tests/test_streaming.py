@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
+import os
 
-from linebatch.streaming import jobs
+from linebatch.streaming import jobs, upsert_log
 from linebatch.streaming.jobs import CORPUS_SCHEMA, LINE_SCHEMA
 
 T0 = dt.datetime(2030, 1, 1)
@@ -133,3 +135,27 @@ def test_snapshot_when_due(spark, tmp_path):
     write(spark.createDataFrame([("b", 7)], schema), 3)
     assert batches_since_snapshot(spark, table) == 1
     assert {r.word: r.cnt for r in read_current(spark, table, schema, ["word"]).collect()} == {"a": 3, "b": 7}
+
+
+def test_files_with_old_modification_times_are_read(spark, tmp_path):
+    landing, work = str(tmp_path / "landing"), str(tmp_path / "work")
+    run = lambda: {r.word: r.cnt for r in jobs.run_word_count(spark, f"{landing}/*", f"{work}/t", f"{work}/ck").collect()}
+    land(spark, landing, corpus_rows([(1, "f", 1, "new", 0, 1)]), CORPUS_SCHEMA, "arrivals-0001")
+    assert run() == {"new": 1}
+    land(spark, landing, corpus_rows([(2, "f", 2, "old", 0, 2)]), CORPUS_SCHEMA, "arrivals-0002")
+    for file in glob.glob(f"{landing}/arrivals-0002/*.parquet"):
+        nine_days_ago = os.path.getmtime(file) - 9 * 86400
+        os.utime(file, (nine_days_ago, nine_days_ago))
+    assert run() == {"new": 1, "old": 1}
+
+
+def test_snapshot_leaves_out_a_batch_cut_short(spark, tmp_path):
+    table, schema = str(tmp_path / "t"), jobs.WORD_COUNT_SCHEMA
+    batch = lambda rows: spark.createDataFrame(rows, schema)
+    write = upsert_log.upsert_writer(table)
+    write(batch([("a", 1), ("b", 1)]), 0)
+    # The first attempt of batch 1 stops after one of its two rows.
+    batch([("a", 2)]).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{table}/batch=1/attempt=cut")
+    assert upsert_log.snapshot(spark, table, schema, ["word"]) == 0
+    write(batch([("a", 2), ("b", 2)]), 1)
+    assert {r.word: r.cnt for r in upsert_log.read_current(spark, table, schema, ["word"]).collect()} == {"a": 2, "b": 2}
