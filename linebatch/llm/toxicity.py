@@ -9,6 +9,7 @@ bounded sample of labelled rows and then scores every whole text.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -130,7 +131,8 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, *, learn_from: Column
                  sample_chars: int = 30_000) -> FactorizationMachine:
     """Fit the model on at most ``sample_rows`` labelled rows, whose texts have at most ``sample_chars`` characters.
 
-    ``learn_from`` is a condition on the labels' rows.  The sample is the same
+    One task holds the sample and fits the model; only the model reaches the
+    driver.  ``learn_from`` is a condition on the labels' rows.  The sample is the same
     in every run.  Rows with a null key or label are left out.
     """
     rows = labels.where(F.col(label).isNotNull() & F.col(key).isNotNull())
@@ -139,8 +141,15 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, *, learn_from: Column
     chosen = rows.select(F.col(key).alias("_key"), F.col(label).cast("double").alias("_label")).orderBy(
         F.xxhash64("_key"), "_key", "_label").limit(sample_rows)
     sample = (documents.where(F.length(text) <= sample_chars).select(F.col(key).alias("_key"), F.col(text).alias("_text"))
-              .join(F.broadcast(chosen), "_key").orderBy("_key", "_text").limit(sample_rows).toArrow())
-    return FactorizationMachine.fit(sample.column("_text").combine_chunks(), sample.column("_label").to_numpy())
+              .join(F.broadcast(chosen), "_key").orderBy("_key", "_text").limit(sample_rows).select("_text", "_label"))
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(batches, pa.schema([("_text", pa.string()), ("_label", pa.float64())]))
+        model = FactorizationMachine.fit(rows.column("_text").combine_chunks(), rows.column("_label").to_numpy())
+        yield pa.record_batch([pa.array([pickle.dumps(model)])], names=["model"])
+
+    fitted = sample.coalesce(1).mapInArrow(fit, "model binary").first()
+    return pickle.loads(fitted.model) if fitted else FactorizationMachine.fit(pa.array([], pa.string()), np.zeros(0))
 
 
 def score_toxicity(documents: DataFrame, model: FactorizationMachine, *, key: str = "doc_id", text: str = "text") -> DataFrame:
