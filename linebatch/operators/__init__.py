@@ -1,7 +1,8 @@
-"""Reusable table operators: text, relational, skew-safe joins, ordering, graph and sketches."""
+"""Reusable table operators: text, relational, joins, ordering, graph and sketches."""
 
 from linebatch.operators.ordering import (
     distinct_positions,
+    global_row_number,
     numbered_in_order,
     prefix_positions,
     range_bucket,
@@ -9,7 +10,6 @@ from linebatch.operators.ordering import (
     total_sort,
 )
 from linebatch.operators.relational import (
-    count_distinct_by,
     distinct_rows,
     drop_header_rows,
     equi_join,
@@ -18,12 +18,11 @@ from linebatch.operators.relational import (
     union_all,
     union_distinct,
 )
-from linebatch.operators.skew import split_hot_join
 from linebatch.operators.text import bigrams, explode_tokens, word_count
 
 __all__ = [
     "explode_tokens", "word_count", "bigrams", "drop_header_rows", "equi_join", "two_hop",
-    "group_int_average", "distinct_rows", "union_all", "union_distinct", "count_distinct_by",
-    "split_hot_join", "total_sort", "range_bucket", "prefix_positions", "numbered_in_order",
-    "distinct_positions", "top_k",
+    "group_int_average", "distinct_rows", "union_all", "union_distinct",
+    "total_sort", "range_bucket", "prefix_positions", "numbered_in_order",
+    "distinct_positions", "global_row_number", "top_k",
 ]

@@ -3,9 +3,9 @@
 All algorithms are iterative joins over DataFrames (semi-naive evaluation):
 each round joins only the rows found in the previous round, checkpoints them
 to the shared checkpoint folder to cut lineage, and stops when a round finds
-nothing new.  Rounds grow with path lengths, not with data volume.  Joins on
-a person key go through ``split_hot_join`` because one person (a hub parent)
-may carry a large share of all edges.  No operator emits all pairs of a group.
+nothing new.  Rounds grow with path lengths, not with data volume.  One person
+(a hub parent) may carry a large share of all edges; adaptive execution splits
+the partition of such a key over several tasks.
 """
 
 from __future__ import annotations
@@ -15,7 +15,6 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linebatch.operators.skew import DEFAULT_ROWS_PER_SPLIT, split_hot_join
 from linebatch.session import checkpoint_root
 
 
@@ -50,8 +49,7 @@ def people(edges: DataFrame, src: str = "child", dst: str = "parent") -> DataFra
                  .distinct())
 
 
-def ancestor_closure(edges: DataFrame, src: str = "child", dst: str = "parent",
-                     rows_per_split: int = DEFAULT_ROWS_PER_SPLIT) -> DataFrame:
+def ancestor_closure(edges: DataFrame, src: str = "child", dst: str = "parent") -> DataFrame:
     """All ``(person, ancestor)`` pairs with the fewest edges between them: ``[person, ancestor, hops]``.
 
     Breadth-first: round k joins the pairs first found in round k-1 to the
@@ -59,26 +57,24 @@ def ancestor_closure(edges: DataFrame, src: str = "child", dst: str = "parent",
     pair gives its shortest distance.  A person on a cycle is its own ancestor.
     """
     e = _saved(distinct_edges(edges, src, dst))
-    level, level_rows = _saved_counted(e.select(F.col("_c").alias("person"), F.col("_p").alias("ancestor"),
-                                                F.lit(1).cast("bigint").alias("hops")))
+    level = _saved(e.select(F.col("_c").alias("person"), F.col("_p").alias("ancestor"),
+                            F.lit(1).cast("bigint").alias("hops")))
     levels = [level]
     for hops in count(2):
-        step = (split_hot_join(level.select("person", "ancestor"), e, "ancestor", "_c",
-                               rows_per_split=rows_per_split, eager=True, left_rows=level_rows)
-                .select("person", F.col("_p").alias("ancestor"))
-                .distinct())
+        step = (level.join(e, F.col("ancestor") == F.col("_c"))
+                     .select("person", F.col("_p").alias("ancestor"))
+                     .distinct())
         seen = _union(levels).select("person", "ancestor")
-        new, level_rows = _saved_counted(step.join(seen, ["person", "ancestor"], "left_anti")
-                                             .withColumn("hops", F.lit(hops).cast("bigint")))
-        if level_rows == 0:
+        new, new_rows = _saved_counted(step.join(seen, ["person", "ancestor"], "left_anti")
+                                           .withColumn("hops", F.lit(hops).cast("bigint")))
+        if new_rows == 0:
             break
         levels.append(new)
         level = new
     return _union(levels)
 
 
-def cycle_core(edges: DataFrame, src: str = "child", dst: str = "parent",
-               rows_per_split: int = DEFAULT_ROWS_PER_SPLIT) -> DataFrame:
+def cycle_core(edges: DataFrame, src: str = "child", dst: str = "parent") -> DataFrame:
     """The distinct edges ``[_c, _p]`` that can lie on a cycle.
 
     Repeatedly drops edges whose child has no incoming edge or whose parent
@@ -89,44 +85,35 @@ def cycle_core(edges: DataFrame, src: str = "child", dst: str = "parent",
     while True:
         has_in = cur.select(F.col("_p").alias("_in")).distinct()
         has_out = cur.select(F.col("_c").alias("_out")).distinct()
-        kept = split_hot_join(cur, has_out, "_p", "_out", "left_semi", rows_per_split,
-                              eager=True, left_rows=size)
-        kept_rows = size
-        if size > rows_per_split:
-            # Large graphs: save the step once; its row count decides the next hot-key search.
-            kept, kept_rows = _saved_counted(kept)
-        nxt, n = _saved_counted(split_hot_join(kept, has_in, "_c", "_in", "left_semi", rows_per_split,
-                                               eager=True, left_rows=kept_rows))
+        nxt, n = _saved_counted(cur.join(has_out, F.col("_p") == F.col("_out"), "left_semi")
+                                   .join(has_in, F.col("_c") == F.col("_in"), "left_semi"))
         if n == size:
             return nxt
         cur, size = nxt, n
 
 
-def cycle_members(edges: DataFrame, src: str = "child", dst: str = "parent",
-                  rows_per_split: int = DEFAULT_ROWS_PER_SPLIT) -> DataFrame:
+def cycle_members(edges: DataFrame, src: str = "child", dst: str = "parent") -> DataFrame:
     """People from whom a path of one or more edges leads back to themselves: ``[person, cycle_length]``."""
-    core = cycle_core(edges, src, dst, rows_per_split)
-    closure = ancestor_closure(core, "_c", "_p", rows_per_split)
+    core = cycle_core(edges, src, dst)
+    closure = ancestor_closure(core, "_c", "_p")
     return (closure.filter(F.col("person") == F.col("ancestor"))
                    .select("person", F.col("hops").alias("cycle_length")))
 
 
-def depth_to_roots(edges: DataFrame, src: str = "child", dst: str = "parent",
-                   rows_per_split: int = DEFAULT_ROWS_PER_SPLIT) -> DataFrame:
+def depth_to_roots(edges: DataFrame, src: str = "child", dst: str = "parent") -> DataFrame:
     """Fewest edges from each person up to a root (a name that is nobody's child): ``[person, depth]``.
 
     Multi-source breadth-first search downward from all roots at once; people
     with only cycles above them get NULL.
     """
-    e, e_rows = _saved_counted(distinct_edges(edges, src, dst))
+    e = _saved(distinct_edges(edges, src, dst))
     everyone = _saved(people(e, "_c", "_p"))
     roots = everyone.join(e.select(F.col("_c").alias("person")).distinct(), "person", "left_anti")
     level = _saved(roots.withColumn("depth", F.lit(0).cast("bigint")))
     levels = [level]
     for depth in count(1):
-        step = (split_hot_join(e, level.select(F.col("person").alias("_fp")), "_p", "_fp",
-                               "left_semi", rows_per_split, eager=True, left_rows=e_rows)
-                .select(F.col("_c").alias("person")).distinct())
+        step = (e.join(level.select(F.col("person").alias("_fp")), F.col("_p") == F.col("_fp"), "left_semi")
+                 .select(F.col("_c").alias("person")).distinct())
         seen = _union(levels).select("person")
         new, new_rows = _saved_counted(step.join(seen, "person", "left_anti")
                                            .withColumn("depth", F.lit(depth).cast("bigint")))
@@ -165,60 +152,44 @@ def connected_components(edges: DataFrame, src: str = "child", dst: str = "paren
         "person", F.coalesce("_m", "person").alias("family"))
 
 
-def sibling_counts(edges: DataFrame, src: str = "child", dst: str = "parent",
-                   max_subset_parents: int = 8,
-                   rows_per_split: int = DEFAULT_ROWS_PER_SPLIT) -> DataFrame:
-    """Per child, the number of other names sharing at least one parent: ``[person, siblings]``.
+def sibling_counts(edges: DataFrame, src: str = "child", dst: str = "parent", max_subset_parents: int = 8) -> DataFrame:
+    """Per child, the other names sharing a parent, and those with the same parents: ``[person, siblings, full_siblings]``.
 
-    The siblings of x are the union of the children of its parents, minus x.
-    Its size comes from inclusion-exclusion over the non-empty subsets S of
-    x's parent set: ``|U C(p)| = sum (-1)^(|S|+1) * cnt(S)``, where cnt(S) is
-    the number of children whose parents include all of S.  That needs no
-    pair of children of one parent, so a parent with millions of children
-    costs one count.  Children with more than ``max_subset_parents`` distinct
-    parents (rare) are counted exactly by a distinct join instead, and their
-    contribution to the cnt(S) of other children by a containment join.
+    Children with the same parent set have the same counts, so all work is on
+    distinct parent sets with their numbers of children.  The children reached
+    from a set come from inclusion-exclusion over its non-empty subsets S:
+    ``|U C(p)| = sum (-1)^(|S|+1) * cnt(S)``, where cnt(S) is the number of
+    children whose parents include all of S.  That forms no pairs within one
+    parent, so a parent with millions of children costs one count per set.
+    Sets of more than ``max_subset_parents`` parents (rare) are joined to the
+    sets that share a parent with them instead.
     """
-    e = _saved(distinct_edges(edges, src, dst))
-    k = e.groupBy("_c").agg(F.count(F.lit(1)).alias("_k"))
-    e_k = _saved(e.join(k, "_c"))
-    small = e_k.filter(F.col("_k") <= F.lit(max_subset_parents))
-    big = e_k.filter(F.col("_k") > F.lit(max_subset_parents)).select("_c", "_p")
+    children = _saved(distinct_edges(edges, src, dst).groupBy("_c").agg(F.sort_array(F.collect_list("_p")).alias("_ps")))
+    sets = _saved(children.groupBy("_ps").agg(F.count(F.lit(1)).alias("_members")))
+    many = sets.where(F.size("_ps") > max_subset_parents)
 
-    # Parent sets of children with few parents (bounded arrays), and their subsets.
-    psets = small.groupBy("_c").agg(F.array_sort(F.collect_list("_p")).alias("_ps"))
     subsets = F.expr(
         "transform(sequence(1, shiftleft(1, size(_ps)) - 1), "
         "m -> filter(_ps, (x, i) -> (shiftright(m, i) & 1) = 1))")
-    x_sub = _saved(psets.select("_c", F.explode(subsets).alias("_s")))
-
-    # cnt(S): children whose parents include S.  Singletons count all children of p.
-    single = e.groupBy(F.array(F.col("_p")).alias("_s")).agg(F.count(F.lit(1)).alias("_cnt"))
-    multi_small = (x_sub.filter(F.size("_s") >= 2)
-                        .groupBy("_s").agg(F.count(F.lit(1)).alias("_cnt")))
-    needed = x_sub.filter(F.size("_s") >= 2).select("_s").distinct()
-    elems = needed.select("_s", F.size("_s").alias("_n"), F.explode("_s").alias("_e"))
-    multi_big = (split_hot_join(elems, big.select(F.col("_c").alias("_y"), F.col("_p").alias("_yp")),
-                                "_e", "_yp", "inner", rows_per_split, eager=True)
-                 .groupBy("_s", "_y", "_n").agg(F.count(F.lit(1)).alias("_m"))
-                 .filter(F.col("_m") == F.col("_n"))
-                 .groupBy("_s").agg(F.count(F.lit(1)).alias("_cnt")))
-    cnt = (single.unionByName(multi_small).unionByName(multi_big)
-                 .groupBy("_s").agg(F.sum("_cnt").alias("_cnt")))
-
+    parts = _saved(sets.where(F.size("_ps") <= max_subset_parents).select("_ps", "_members", F.explode(subsets).alias("_s")))
+    within_few = parts.groupBy("_s").agg(F.sum("_members").alias("_cnt"))
+    asked = within_few.select("_s", F.size("_s").alias("_n"), F.explode("_s").alias("_e"))
+    within_many = (asked.join(many.select(F.col("_ps").alias("_y"), F.col("_members").alias("_ym"), F.explode("_ps").alias("_yp")),
+                              F.col("_e") == F.col("_yp"))
+                        .groupBy("_s", "_n", "_y", "_ym").agg(F.count(F.lit(1)).alias("_shared"))
+                        .where(F.col("_shared") == F.col("_n"))
+                        .groupBy("_s").agg(F.sum("_ym").alias("_cnt")))
+    including = (within_few.unionByName(within_many).groupBy(F.col("_s").alias("_s2")).agg(F.sum("_cnt").alias("_cnt")))
     signed = F.when(F.size("_s") % 2 == 1, F.col("_cnt")).otherwise(-F.col("_cnt"))
-    small_counts = (split_hot_join(x_sub, cnt.select(F.col("_s").alias("_s2"), "_cnt"),
-                                   "_s", "_s2", "inner", rows_per_split, eager=True)
-                    .groupBy(F.col("_c").alias("person"))
-                    .agg((F.sum(signed) - F.lit(1)).alias("siblings")))
-
-    # Children with many parents: distinct co-children through a join.
-    big_x = big.select(F.col("_c").alias("_x"), F.col("_p").alias("_xp"))
-    big_counts = (split_hot_join(e, big_x, "_p", "_xp", "inner", rows_per_split, eager=True)
-                  .filter(F.col("_c") != F.col("_x"))
-                  .select(F.col("_x").alias("person"), F.col("_c").alias("_y")).distinct()
-                  .groupBy("person").agg(F.count(F.lit(1)).alias("siblings")))
-    big_people = big.select(F.col("_c").alias("person")).distinct()
-    big_counts = (big_people.join(big_counts, "person", "left")
-                            .select("person", F.coalesce("siblings", F.lit(0)).alias("siblings")))
-    return small_counts.unionByName(big_counts).select("person", F.col("siblings").cast("bigint"))
+    from_few = (parts.join(including, F.col("_s") == F.col("_s2"))
+                     .groupBy("_ps", "_members").agg(F.sum(signed).alias("_reached")))
+
+    by_parent = sets.select(F.col("_ps").alias("_y"), F.col("_members").alias("_ym"), F.explode("_ps").alias("_yp"))
+    from_many = (many.select("_ps", "_members", F.explode("_ps").alias("_p")).join(by_parent, F.col("_p") == F.col("_yp"))
+                     .select("_ps", "_members", "_y", "_ym").distinct()
+                     .groupBy("_ps", "_members").agg(F.sum("_ym").alias("_reached")))
+
+    counts = from_few.unionByName(from_many).withColumnRenamed("_ps", "_of")
+    return children.join(counts, F.col("_ps") == F.col("_of")).select(
+        F.col("_c").alias("person"), (F.col("_reached") - 1).cast("bigint").alias("siblings"),
+        (F.col("_members") - 1).cast("bigint").alias("full_siblings"))

@@ -11,9 +11,8 @@ task.  Here positions are built in three distributed steps:
    partition boundaries are fixed, then per-partition totals (one small row
    per partition) turned into offsets, plus a running sum within partitions;
 3. where one output row per input row is needed, each key's position range is
-   cut into chunks of at most ``chunk_rows`` positions, the chunks are spread
-   over tasks by a hash of their first position and expanded there, and the final sort is on the
-   unique position, so equal values are split across tasks like any others.
+   cut into chunks of at most ``chunk_rows`` positions, and the chunks are sent
+   to the partition of their first position and expanded there, in order.
 """
 
 from __future__ import annotations
@@ -21,7 +20,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linebatch.operators.skew import split_hot_join
 from linebatch.session import checkpoint_root
 
 DEFAULT_CHUNK_ROWS = 1_000_000
@@ -93,13 +91,14 @@ def frequencies(df: DataFrame, col: str, out: str = "cnt") -> DataFrame:
 
 def expand_positions(freq: DataFrame, value: str, start: str = "pos", cnt: str = "cnt",
                      chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
-    """Turn ``[value, start, cnt]`` into one ``[pos, value]`` row per position.
+    """Turn ``[value, start, cnt]`` into one ``[pos, value]`` row per position, in order.
 
-    A value's positions are cut into chunks of at most ``chunk_rows``; the
-    chunks are spread over tasks by a hash of their first position before
-    they are expanded, so a value held by a third of all rows is expanded by
-    many tasks.
+    A value's positions are cut into chunks of at most ``chunk_rows``.  Each
+    chunk goes to the partition of its first position, and is expanded there:
+    the shuffle carries chunks, not positions, and no partition holds more
+    than twice ``chunk_rows`` positions, however often one value occurs.
     """
+    last = freq.agg(F.max(F.col(start) + F.col(cnt) - F.lit(1))).first()[0] or 0
     chunk = F.explode(F.sequence(F.lit(0), F.expr(f"({cnt} - 1) div {chunk_rows}")))
     chunks = (freq.select(value, start, cnt, chunk.alias("_chunk"))
                   .select(value,
@@ -107,8 +106,9 @@ def expand_positions(freq: DataFrame, value: str, start: str = "pos", cnt: str =
                           F.least(F.col(start) + F.col(cnt),
                                   F.col(start) + (F.col("_chunk") + F.lit(1)) * F.lit(chunk_rows))
                            .alias("_hi")))
-    spread = chunks.repartition("_lo")
-    return spread.select(F.explode(F.sequence(F.col("_lo"), F.col("_hi") - F.lit(1))).alias("pos"), value)
+    placed = (chunks.repartitionById(last // chunk_rows + 1, F.expr(f"cast((_lo - 1) div {chunk_rows} AS int)"))
+                    .sortWithinPartitions("_lo"))
+    return placed.select(F.explode(F.sequence(F.col("_lo"), F.col("_hi") - F.lit(1))).alias("pos"), value)
 
 
 def numbered_in_order(df: DataFrame, col: str, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
@@ -119,38 +119,18 @@ def numbered_in_order(df: DataFrame, col: str, chunk_rows: int = DEFAULT_CHUNK_R
     """
     freq = frequencies(df.filter(F.col(col).isNotNull()).select(col), col)
     starts = prefix_positions(freq, [col], weight="cnt", out="pos")
-    return expand_positions(starts, col, "pos", "cnt", chunk_rows).orderBy("pos")
+    return expand_positions(starts, col, "pos", "cnt", chunk_rows)
 
 
-def global_row_number(df: DataFrame, col: str, out: str = "pos",
-                      rows_per_group: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+def global_row_number(df: DataFrame, col: str, out: str = "pos") -> DataFrame:
     """Number all rows 1..N by ascending ``col`` (NULLs last), keeping every column: ``[out] + df``.
 
     Equal values take consecutive numbers in an arbitrary order (row numbers,
-    not ranks).  Rows are grouped by ``(value, salt)``, where a value held by
-    more than ``rows_per_group`` rows gets ``ceil(rows / rows_per_group)``
-    salts from a hash of the whole row; the groups' starting positions are
-    prefix sums over one row per group, and ``row_number`` runs only within a
-    group, so no task numbers more than about ``rows_per_group`` rows of one
-    value however skewed the input is.  The lookup of each value's salt
-    count is itself a join that splits hot values.
+    not ranks).  Rows are sorted by value and then by where they were read, so
+    a value held by many rows, identical ones included, is cut over many tasks.
     """
-    row_hash = F.xxhash64(*[F.col(c) for c in df.columns])
-    counts = df.groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
-    salts = counts.select(col, F.greatest(F.ceil(F.col("_n") / F.lit(rows_per_group)), F.lit(1))
-                          .cast("int").alias("_salts"))
-    lookup = salts.select(F.col(col).alias("_sv"), "_salts")
-    salted = (split_hot_join(df.withColumn("_h", row_hash), lookup, col, "_sv", "left",
-                             rows_per_split=rows_per_group, salt_cols=["_h"])
-                .withColumn("_salt", F.pmod(F.col("_h"), F.coalesce(F.col("_salts"), F.lit(1))).cast("int"))
-                .drop("_sv", "_salts", "_h"))
-    groups = salted.groupBy(col, "_salt").agg(F.count(F.lit(1)).alias("_gn"))
-    starts = prefix_positions(groups, [F.asc_nulls_last(col), F.asc("_salt")], weight="_gn", out="_start")
-    numbered = salted.join(starts.select(F.col(col).alias("_v"), F.col("_salt").alias("_s"), "_start"),
-                           F.col(col).eqNullSafe(F.col("_v")) & (F.col("_salt") == F.col("_s")))
-    within = F.row_number().over(Window.partitionBy("_v", "_s").orderBy(F.lit(1)))
-    result = numbered.withColumn(out, (F.col("_start") + within - F.lit(1)).cast("bigint"))
-    return result.select(out, *df.columns)
+    placed = df.withColumn("_read", F.monotonically_increasing_id())
+    return prefix_positions(placed, [F.asc_nulls_last(col), F.asc("_read")], out=out).select(out, *df.columns)
 
 
 def distinct_positions(df: DataFrame, col: str, out: str = "pos", descending: bool = False) -> DataFrame:

@@ -7,8 +7,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linebatch.operators.skew import DEFAULT_ROWS_PER_SPLIT, split_hot_join
-
 
 def drop_header_rows(df: DataFrame, col: str, equals: tuple[str, ...] = (),
                      contains: tuple[str, ...] = ()) -> DataFrame:
@@ -25,28 +23,25 @@ def drop_header_rows(df: DataFrame, col: str, equals: tuple[str, ...] = (),
     return out
 
 
-def equi_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
-              rows_per_split: int = DEFAULT_ROWS_PER_SPLIT) -> DataFrame:
+def equi_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
     """Inner many-to-many equi-join: m x n rows per key, duplicates kept, keys dropped.
 
     Keys compare with SQL equality on their own types; pass strings to match
-    ids as text.  Hot keys of ``left`` are split over several tasks.
+    ids as text.  Adaptive execution splits the partition of a hot key over
+    several tasks.
     """
-    joined = split_hot_join(left, right, left_key, right_key, "inner", rows_per_split)
-    return joined.drop(left_key, right_key)
+    return left.join(right, F.col(left_key) == F.col(right_key)).drop(left_key, right_key)
 
 
 def two_hop(edges: DataFrame, src: str = "child", dst: str = "parent",
-            out_src: str = "grandchild", out_dst: str = "grandparent",
-            rows_per_split: int = DEFAULT_ROWS_PER_SPLIT) -> DataFrame:
+            out_src: str = "grandchild", out_dst: str = "grandparent") -> DataFrame:
     """One row per path of two edges ``a -> b -> c``: ``[out_src=a, out_dst=c]``.
 
-    Repeated edges multiply rows; cycles and self loops are kept.  The first
-    edge is the side split on hot keys: a hub with many incoming edges.
+    Repeated edges multiply rows; cycles and self loops are kept.
     """
     first = edges.select(F.col(src).alias("_a"), F.col(dst).alias("_b"))
     second = edges.select(F.col(src).alias("_b2"), F.col(dst).alias("_c"))
-    joined = split_hot_join(first, second, "_b", "_b2", "inner", rows_per_split)
+    joined = first.join(second, F.col("_b") == F.col("_b2"))
     return joined.select(F.col("_a").alias(out_src), F.col("_c").alias(out_dst))
 
 
@@ -74,15 +69,3 @@ def union_all(*dfs: DataFrame) -> DataFrame:
 def union_distinct(*dfs: DataFrame) -> DataFrame:
     """Merge inputs, removing repeats within and across them."""
     return union_all(*dfs).distinct()
-
-
-def count_distinct_by(df: DataFrame, keys: list[str], value: str, out: str) -> DataFrame:
-    """Distinct ``value`` count per key, safe for a key with a huge number of values.
-
-    ``count(DISTINCT v) GROUP BY k`` shuffles on ``k`` alone, so one hot key
-    sends all of its distinct values to one task.  De-duplicating ``(k, v)``
-    first shuffles on the pair, and the count that follows is a partial
-    aggregate.
-    """
-    pairs = df.filter(F.col(value).isNotNull()).select(*keys, value).distinct()
-    return pairs.groupBy(*keys).agg(F.count(F.lit(1)).alias(out))

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linebatch.operators.relational import equi_join
-from linebatch.operators.skew import split_hot_join
 from linebatch.plans.output import output_dir, save_table
 from linebatch.sources.loaders import directory_rejects, load_directory
 from linebatch.sources.tables import read_table
@@ -88,7 +87,7 @@ def addresses(relations: DataFrame) -> DataFrame:
                      .select("line_id", F.col("key").alias("address_id"), F.col("name").alias("addressname")))
 
 
-def load_directory_table(spark: SparkSession, root: str, on_error: str = "drop",
+def load_directory_table(spark: SparkSession, root: str, on_error: str = "fail",
                          out_dir: str | None = None) -> DataFrame:
     """Parse mixed lines into ``[line_id, relation, key, name]``, write the table and return it."""
     return save_table(load_directory(_lines(spark, root), on_error=on_error), "relations", out_dir)
@@ -99,13 +98,14 @@ def directory_line_rejects(spark: SparkSession, root: str, out_dir: str | None =
     return save_table(directory_rejects(_lines(spark, root)), "directory_rejects", out_dir)
 
 
-def factory_address_job(spark: SparkSession, root: str, on_error: str = "drop",
+def factory_address_job(spark: SparkSession, root: str, on_error: str = "fail",
                         out_dir: str | None = None, quarantine_dir: str | None = None) -> DataFrame:
     """Join factories to addresses by id text and write ``factoryname<TAB>addressname`` with a header.
 
     One row per (factory line, address line) with equal ids; repeats
-    multiply.  An id used by a large share of the factories is split over
-    several tasks.  Returns the folder read back as ``[factoryname, addressname]``.
+    multiply.  With ``on_error='drop'`` lines without a space go to a
+    quarantine table; with ``'fail'`` the first one stops the job.  Returns
+    the folder read back as ``[factoryname, addressname]``.
     """
     lines = _lines(spark, root)
     if on_error == "drop":
@@ -123,7 +123,7 @@ def factories_without_address(spark: SparkSession, root: str) -> DataFrame:
     """Factory lines whose id matches no address line: ``[line_id, factoryname, address_id]``."""
     relations = _relations(spark, root)
     ids = addresses(relations).select(F.col("address_id").alias("_ak")).distinct()
-    return split_hot_join(factories(relations), ids, "address_id", "_ak", "left_anti")
+    return factories(relations).join(ids, F.col("address_id") == F.col("_ak"), "left_anti")
 
 
 def addresses_without_factory(spark: SparkSession, root: str) -> DataFrame:

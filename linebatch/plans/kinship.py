@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from linebatch.operators import graph
 from linebatch.operators.relational import two_hop
-from linebatch.operators.skew import split_hot_join
 from linebatch.plans.output import output_dir, save_table
 from linebatch.sources.loaders import edge_rejects, load_edges
 from linebatch.sources.tables import read_table
@@ -66,6 +65,14 @@ SELECT a.child AS person, count(DISTINCT b.child) FILTER (WHERE b.child <> a.chi
 FROM d a JOIN d b ON a.parent = b.parent GROUP BY a.child
 """
 
+SIBLING_COUNTS_BY_KIND_SQL = f"""
+WITH d AS (SELECT DISTINCT child, parent FROM ({EDGES_SQL})),
+     s AS (SELECT child, list_sort(list(parent)) AS parents FROM d GROUP BY child),
+     f AS (SELECT parents, count(*) - 1 AS others FROM s GROUP BY parents)
+SELECT s.child AS person, f.others AS full_siblings, c.siblings - f.others AS half_siblings
+FROM s JOIN f ON s.parents = f.parents JOIN ({SIBLING_COUNTS_SQL}) c ON c.person = s.child
+"""
+
 KIN_ROOTS_LEAVES_SQL = f"""
 WITH e AS ({EDGES_SQL})
 (SELECT parent AS person, 'root' AS role FROM e EXCEPT SELECT child, 'root' FROM e)
@@ -83,7 +90,7 @@ def _edges(spark: SparkSession, root: str) -> DataFrame:
     return load_edges(_lines(spark, root), on_error="drop", keep=())
 
 
-def load_edges_table(spark: SparkSession, root: str, on_error: str = "drop",
+def load_edges_table(spark: SparkSession, root: str, on_error: str = "fail",
                      out_dir: str | None = None) -> DataFrame:
     """Parse child-parent lines into ``[line_id, child, parent]``, write the table and return it."""
     return save_table(load_edges(_lines(spark, root), on_error=on_error), "edges", out_dir)
@@ -94,14 +101,13 @@ def edge_line_rejects(spark: SparkSession, root: str, out_dir: str | None = None
     return save_table(edge_rejects(_lines(spark, root)), "edge_rejects", out_dir)
 
 
-def grandparents_job(spark: SparkSession, root: str, on_error: str = "drop",
+def grandparents_job(spark: SparkSession, root: str, on_error: str = "fail",
                      out_dir: str | None = None, quarantine_dir: str | None = None) -> DataFrame:
     """Every (grandchild, grandparent) pair, one row per two-edge path, written with a header line.
 
     With ``on_error='drop'`` lines without a space go to a quarantine table;
-    with ``'fail'`` the first one stops the job.  The self-join splits the
-    edges into a parent that has very many children over several tasks.
-    Returns the folder read back as ``[grandchild, grandparent]``.
+    with ``'fail'`` the first one stops the job.  Returns the folder read
+    back as ``[grandchild, grandparent]``.
     """
     lines = _lines(spark, root)
     if on_error == "drop":
@@ -122,7 +128,7 @@ def grandparent_pair_counts(spark: SparkSession, root: str) -> DataFrame:
     mult = _edges(spark, root).groupBy("child", "parent").agg(F.count(F.lit(1)).alias("_m"))
     first = mult.select(F.col("child").alias("_a"), F.col("parent").alias("_b"), F.col("_m").alias("_m1"))
     second = mult.select(F.col("child").alias("_b2"), F.col("parent").alias("_c"), F.col("_m").alias("_m2"))
-    joined = split_hot_join(first, second, "_b", "_b2", "inner")
+    joined = first.join(second, F.col("_b") == F.col("_b2"))
     return (joined.groupBy(F.col("_a").alias("grandchild"), F.col("_c").alias("grandparent"))
                   .agg(F.sum(F.col("_m1") * F.col("_m2")).cast("bigint").alias("paths")))
 
@@ -132,7 +138,7 @@ def great_grandparents(spark: SparkSession, root: str) -> DataFrame:
     edges = _edges(spark, root)
     two = two_hop(edges, "child", "parent", "_a", "_c")
     third = edges.select(F.col("child").alias("_c2"), F.col("parent").alias("_d"))
-    joined = split_hot_join(two, third, "_c", "_c2", "inner")
+    joined = two.join(third, F.col("_c") == F.col("_c2"))
     return joined.select(F.col("_a").alias("great_grandchild"), F.col("_d").alias("great_grandparent"))
 
 
@@ -155,7 +161,7 @@ def family_components(spark: SparkSession, root: str) -> DataFrame:
     """Per person, the family (undirected component) named by its smallest name, and its size."""
     labels = graph.connected_components(_edges(spark, root))
     sizes = labels.groupBy(F.col("family").alias("_f")).agg(F.count(F.lit(1)).alias("members"))
-    joined = split_hot_join(labels, sizes, "family", "_f", "inner")
+    joined = labels.join(sizes, F.col("family") == F.col("_f"))
     return joined.select("person", "family", "members")
 
 
@@ -176,7 +182,13 @@ def kin_degrees(spark: SparkSession, root: str) -> DataFrame:
 
 def sibling_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per child, the distinct other people sharing at least one parent: ``[person, siblings]``."""
-    return graph.sibling_counts(_edges(spark, root))
+    return graph.sibling_counts(_edges(spark, root)).select("person", "siblings")
+
+
+def sibling_counts_by_kind(spark: SparkSession, root: str) -> DataFrame:
+    """Per child, the other people with the same parents and those who share only some: ``[person, full_siblings, half_siblings]``."""
+    return graph.sibling_counts(_edges(spark, root)).select(
+        "person", "full_siblings", (F.col("siblings") - F.col("full_siblings")).alias("half_siblings"))
 
 
 def kin_roots_leaves(spark: SparkSession, root: str) -> DataFrame:

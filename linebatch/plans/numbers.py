@@ -94,7 +94,7 @@ def _values(spark: SparkSession, root: str) -> DataFrame:
     return valid_integers(_numbers(spark, root))
 
 
-def load_integers_table(spark: SparkSession, root: str, on_error: str = "drop",
+def load_integers_table(spark: SparkSession, root: str, on_error: str = "fail",
                         out_dir: str | None = None) -> DataFrame:
     """Parse the number lines into ``[line_id, value]``, write the table and return it.
 
@@ -112,13 +112,13 @@ def number_line_rejects(spark: SparkSession, root: str, out_dir: str | None = No
 def total_sort_numbers(spark: SparkSession, root: str) -> DataFrame:
     """All valid integers in ascending order, repeats kept: ``[value]``.
 
-    Sorted on each value's unique position rather than on the value, so a
-    value held by a large share of the rows is spread over many tasks.
+    Values travel with their counts and are repeated only in the partition of
+    their positions, so one held by a large share of the rows is spread over many tasks.
     """
     return numbered_in_order(_values(spark, root), "value").select("value")
 
 
-def sort_numbers_job(spark: SparkSession, root: str, on_error: str = "drop",
+def sort_numbers_job(spark: SparkSession, root: str, on_error: str = "fail",
                      out_dir: str | None = None, quarantine_dir: str | None = None) -> DataFrame:
     """Number all valid integers 1..N ascending and write ``pos<TAB>value`` lines in order.
 

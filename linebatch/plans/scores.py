@@ -57,7 +57,7 @@ def _scores(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, SCORES)
 
 
-def load_scores_table(spark: SparkSession, root: str, on_error: str = "drop",
+def load_scores_table(spark: SparkSession, root: str, on_error: str = "fail",
                       out_dir: str | None = None) -> DataFrame:
     """Parse score lines into ``[line_id, name, score]``, write the table and return it."""
     return save_table(load_scores(_scores(spark, root), on_error=on_error), "scores", out_dir)
@@ -68,7 +68,7 @@ def score_line_rejects(spark: SparkSession, root: str, out_dir: str | None = Non
     return save_table(score_rejects(_scores(spark, root)), "score_rejects", out_dir)
 
 
-def score_average_job(spark: SparkSession, root: str, on_error: str = "drop",
+def score_average_job(spark: SparkSession, root: str, on_error: str = "fail",
                       out_dir: str | None = None, quarantine_dir: str | None = None) -> DataFrame:
     """Per name, the truncated integer average score, written as ``name<TAB>average`` sorted by name.
 

@@ -86,6 +86,13 @@ def siblings(edges):
     return {c: len(set().union(*(kids[p] for p in ps)) - {c}) for c, ps in parents.items()}
 
 
+def full_siblings(edges):
+    parents = defaultdict(set)
+    for c, p in edges:
+        parents[c].add(p)
+    return {c: sum(ps == other for other in parents.values()) - 1 for c, ps in parents.items()}
+
+
 def edge_df(spark, rows):
     return spark.createDataFrame(rows, "child string, parent string")
 
@@ -96,10 +103,9 @@ def real_edges(spark, sf001):
     return [(r.child, r.parent) for r in rows]
 
 
-@pytest.mark.parametrize("split", [2, 10_000_000])
-def test_closure_built(spark, split):
+def test_closure_built(spark):
     got = {(r.person, r.ancestor): r.hops
-           for r in graph.ancestor_closure(edge_df(spark, BUILT_EDGES), rows_per_split=split).collect()}
+           for r in graph.ancestor_closure(edge_df(spark, BUILT_EDGES)).collect()}
     assert got == closure(BUILT_EDGES)
 
 
@@ -108,9 +114,8 @@ def test_closure_real(spark, real_edges, sf001):
     assert got == closure(real_edges)
 
 
-@pytest.mark.parametrize("split", [2, 10_000_000])
-def test_depth_built(spark, split):
-    got = {r.person: r.depth for r in graph.depth_to_roots(edge_df(spark, BUILT_EDGES), rows_per_split=split).collect()}
+def test_depth_built(spark):
+    got = {r.person: r.depth for r in graph.depth_to_roots(edge_df(spark, BUILT_EDGES)).collect()}
     assert got == depths(BUILT_EDGES)
 
 
@@ -135,17 +140,19 @@ def test_components_real(spark, real_edges, sf001):
 
 
 def test_cycles(spark, real_edges, sf001):
-    for edges, got in [(BUILT_EDGES, graph.cycle_members(edge_df(spark, BUILT_EDGES), rows_per_split=2)),
+    for edges, got in [(BUILT_EDGES, graph.cycle_members(edge_df(spark, BUILT_EDGES))),
                        (real_edges, kinship.kin_cycle_members(spark, sf001))]:
         expected = {a: d for (a, b), d in closure(edges).items() if a == b}
         assert {r.person: r.cycle_length for r in got.collect()} == expected
 
 
-@pytest.mark.parametrize("max_parents, split", [(8, 10_000_000), (1, 2), (2, 3)])
-def test_siblings_built(spark, max_parents, split):
-    got = {r.person: r.siblings for r in graph.sibling_counts(
-        edge_df(spark, BUILT_EDGES), max_subset_parents=max_parents, rows_per_split=split).collect()}
-    assert got == siblings(BUILT_EDGES)
+@pytest.mark.parametrize("max_parents", [8, 1, 2])
+def test_siblings_built(spark, max_parents):
+    # Beside the built edges, a hub whose children have different other parents.
+    edges = BUILT_EDGES + [(f"h{i}", p) for i in range(40) for p in ("hub2", f"q{i % 7}")]
+    rows = graph.sibling_counts(edge_df(spark, edges), max_subset_parents=max_parents).collect()
+    assert {r.person: r.siblings for r in rows} == siblings(edges)
+    assert {r.person: r.full_siblings for r in rows} == full_siblings(edges)
 
 
 def test_siblings_real(spark, real_edges):

@@ -36,7 +36,7 @@ def root(tmp_path):
 
 def test_word_count_job_sorted_by_bytes(spark, root, tmp_path):
     # Made-up corpus lines.
-    files = {"a.txt": ["Hello World", "é b"], "b.txt": ["Hello Hadoop", "Hello MapReduce B", None, ""]}
+    files = {"a.txt": ["Red Wren", "é b"], "b.txt": ["Red Kite", "Red Owl B", None, ""]}
 
     def with_times(df):
         from pyspark.sql import functions as F
@@ -47,9 +47,9 @@ def test_word_count_job_sorted_by_bytes(spark, root, tmp_path):
     out = str(tmp_path / "wc")
     got = corpus.word_count_job(spark, root, out_dir=out)
     assert sorted(tuple(r) for r in got.collect()) == sorted(
-        [("B", 1), ("Hadoop", 1), ("Hello", 3), ("MapReduce", 1), ("World", 1), ("b", 1), ("é", 1)])
+        [("B", 1), ("Kite", 1), ("Owl", 1), ("Red", 3), ("Wren", 1), ("b", 1), ("é", 1)])
     text = b"".join(folder_bytes(out)).decode("utf-8")
-    assert text == "B\t1\nHadoop\t1\nHello\t3\nMapReduce\t1\nWorld\t1\nb\t1\né\t1\n"
+    assert text == "B\t1\nKite\t1\nOwl\t1\nRed\t3\nWren\t1\nb\t1\né\t1\n"
 
 
 def test_dedup_lines_job_bytes(spark, root, tmp_path):
@@ -64,7 +64,7 @@ def test_sort_numbers_job_positions_and_quarantine(spark, root, tmp_path):
     values = ["15", "6", "2", "+7", "007", "65223", "-1", " 7", "bad", "", "2147483648"]
     write_lines(spark, root, "number_lines", {"n0": values[:6], "n1": values[6:]})
     out, quarantine = str(tmp_path / "sorted"), str(tmp_path / "q")
-    got = [tuple(r) for r in numbers.sort_numbers_job(spark, root, out_dir=out, quarantine_dir=quarantine)
+    got = [tuple(r) for r in numbers.sort_numbers_job(spark, root, out_dir=out, on_error="drop", quarantine_dir=quarantine)
            .orderBy("pos").collect()]
     assert got == [(1, -1), (2, 2), (3, 6), (4, 7), (5, 7), (6, 15), (7, 65223)]
     assert b"".join(folder_bytes(out)) == b"1\t-1\n2\t2\n3\t6\n4\t7\n5\t7\n6\t15\n7\t65223\n"
@@ -77,7 +77,7 @@ def test_fail_mode_writes_nothing(spark, root, tmp_path):
     write_lines(spark, root, "number_lines", {"n0": ["1", "x"]})
     out = str(tmp_path / "never")
     with pytest.raises(Exception, match="malformed"):
-        numbers.sort_numbers_job(spark, root, on_error="fail", out_dir=out)
+        numbers.sort_numbers_job(spark, root, out_dir=out)
     assert not os.path.exists(os.path.join(out, "_SUCCESS"))
 
 
@@ -87,7 +87,7 @@ def test_score_average_job(spark, root, tmp_path):
                                              "s1": ["ann 85", "bo 71 extra", "", "cy -4", "ann"]})
     out = str(tmp_path / "avg")
     got = [tuple(r) for r in scores.score_average_job(spark, root, out_dir=out,
-                                                       quarantine_dir=str(tmp_path / "q")).collect()]
+                                                       on_error="drop", quarantine_dir=str(tmp_path / "q")).collect()]
     assert sorted(got) == [("ann", 87), ("bo", 70), ("cy", -3)]
     assert b"".join(folder_bytes(out)) == b"ann\t87\nbo\t70\ncy\t-3\n"
 
@@ -97,7 +97,7 @@ def test_grandparents_job_header_and_fan_out(spark, root, tmp_path):
     write_lines(spark, root, "kinship_lines", {"k0": ["child parent"] + kids, "k1": ["a a", "nospace"]})
     out = str(tmp_path / "gp")
     got = sorted(tuple(r) for r in kinship.grandparents_job(spark, root, out_dir=out,
-                                                             quarantine_dir=str(tmp_path / "q")).collect())
+                                                             on_error="drop", quarantine_dir=str(tmp_path / "q")).collect())
     assert got == sorted([(f"c{i}", "g") for i in range(11)] + [("x+y", "g"), ("a", "a")])
     for content in folder_bytes(out):
         assert content.startswith(b"grandchild\tgrandparent\n")
@@ -111,7 +111,7 @@ def test_factory_address_job_matches_sample(spark, root, tmp_path):
     write_lines(spark, root, "directory_lines", {"d/factory-0.txt": factories, "d/address-0.txt": addresses})
     out = str(tmp_path / "fa")
     got = sorted(tuple(r) for r in directory.factory_address_job(spark, root, out_dir=out,
-                                                                  quarantine_dir=str(tmp_path / "q")).collect())
+                                                                  on_error="drop", quarantine_dir=str(tmp_path / "q")).collect())
     assert got == sorted([("Beijing Red Star", "Beijing"), ("Beijing Rising", "Beijing"),
                           ("Bnak of Beijing", "Beijing"), ("Guangzhou Honda", "Guangzhou"),
                           ("Guangzhou Development Bank", "Guangzhou"), ("Shengzhen Thunder", "shenzhen"),

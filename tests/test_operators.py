@@ -21,7 +21,6 @@ from linebatch.operators.relational import (
     union_all,
     union_distinct,
 )
-from linebatch.operators.skew import split_hot_join
 from linebatch.operators.text import bigrams, explode_token_positions, explode_tokens, word_count
 from linebatch.sources.loaders import (
     directory_rejects,
@@ -52,11 +51,11 @@ def test_token_positions(spark):
 
 
 def test_word_count_and_bigrams(spark):
-    df = lines(spark, ["Hello World", "Hello Hadoop", "Hello MapReduce", "one"])
+    df = lines(spark, ["Red fox", "Red kite", "Red squirrel", "one"])
     wc = {r.word: r.cnt for r in word_count(df).collect()}
-    assert wc == {"Hello": 3, "World": 1, "Hadoop": 1, "MapReduce": 1, "one": 1}
+    assert wc == {"Red": 3, "fox": 1, "kite": 1, "squirrel": 1, "one": 1}
     pairs = sorted((r.first, r.second) for r in bigrams(df).collect())
-    assert pairs == [("Hello", "Hadoop"), ("Hello", "MapReduce"), ("Hello", "World")]
+    assert pairs == [("Red", "fox"), ("Red", "kite"), ("Red", "squirrel")]
 
 
 def test_scores_parse_and_reasons(spark):
@@ -123,9 +122,8 @@ def test_drop_header_rows(spark):
 def test_equi_join_keys_are_text_and_duplicates_multiply(spark):
     left = spark.createDataFrame([("A", "1"), ("B", "1"), ("C", "01"), ("D", "1")], "f string, fk string")
     right = spark.createDataFrame([("1", "Oslo"), ("1", "Oslo2"), ("2", "Rome")], "ak string, a string")
-    for split in (1, 1_000_000):
-        got = sorted(tuple(r) for r in equi_join(left, right, "fk", "ak", rows_per_split=split).collect())
-        assert got == sorted([(f, a) for f in "ABD" for a in ("Oslo", "Oslo2")])
+    got = sorted(tuple(r) for r in equi_join(left, right, "fk", "ak").collect())
+    assert got == sorted([(f, a) for f in "ABD" for a in ("Oslo", "Oslo2")])
 
 
 def test_two_hop_paths(spark):
@@ -136,18 +134,26 @@ def test_two_hop_paths(spark):
          sorted([(f"c{i}", "g") for i in range(10)] + [("x+y", "g")])),
     ]:
         edges = spark.createDataFrame(rows, "child string, parent string")
-        for split in (1, 1_000_000):
-            assert sorted(tuple(r) for r in two_hop(edges, rows_per_split=split).collect()) == sorted(expected)
-
-
-@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_split_hot_join_matches_plain_join(spark, how):
-    left = spark.createDataFrame([(i, "hot" if i % 3 else f"k{i % 7}") for i in range(200)] + [(999, None)],
-                                 "id int, k string")
-    right = spark.createDataFrame([("hot", 1), ("hot", 2), ("k0", 3), ("k3", 4), (None, 5)], "rk string, v int")
-    plain = left.join(right, left.k == right.rk, how)
-    split = split_hot_join(left, right, "k", "rk", how, rows_per_split=10)
-    assert sorted(map(repr, split.collect())) == sorted(map(repr, plain.collect()))
+        assert sorted(tuple(r) for r in two_hop(edges).collect()) == sorted(expected)
+
+
+def test_join_splits_a_hot_key_over_tasks(spark):
+    settings = {"spark.sql.shuffle.partitions": "64", "spark.sql.adaptive.enabled": "true", "spark.sql.adaptive.skewJoin.enabled": "true",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+                "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        left = spark.range(0, 200_000, 1, 8).selectExpr("id", "if(id % 10 < 9, 'hot', cast(id AS string)) AS fk")
+        right = spark.range(0, 20_000, 1, 8).selectExpr("if(id = 0, 'hot', cast(id AS string)) AS ak", "id AS v")
+        tasks = equi_join(left, right, "fk", "ak").where("v = 0").groupBy(F.spark_partition_id().alias("task")).count().collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+    assert sum(r["count"] for r in tasks) == 180_000
+    assert len(tasks) > 1
 
 
 def test_unions(spark):
@@ -202,13 +208,12 @@ def test_header_tsv_round_trip_of_awkward_values(spark, tmp_path):
     assert sorted(tuple(r) for r in back) == sorted(rows)
 
 
-@pytest.mark.parametrize("rows_per_group", [2, 1_000_000])
-def test_global_row_number_keeps_columns_and_numbers_globally(spark, rows_per_group):
+def test_global_row_number_keeps_columns_and_numbers_globally(spark):
     from linebatch.operators.ordering import global_row_number
 
     values = [5, -1, 5, 70000, None] + [4096] * 9
     df = spark.createDataFrame([(v, f"r{i}") for i, v in enumerate(values)], "value int, tag string").repartition(3)
-    got = sorted((r.pos, r.value, r.tag) for r in global_row_number(df, "value", rows_per_group=rows_per_group).collect())
+    got = sorted((r.pos, r.value, r.tag) for r in global_row_number(df, "value").collect())
     assert [p for p, _, _ in got] == list(range(1, len(values) + 1))
     order = sorted(values, key=lambda v: (v is None, v if v is not None else 0))
     assert [v for _, v, _ in got] == order
@@ -225,10 +230,3 @@ def test_read_lines_splits_at_lf_cr_and_crlf(spark, tmp_path):
     (folder / "_hidden").write_bytes(b"skipped\n")
     got = sorted(r.line for r in read_lines(spark, str(folder)).collect())
     assert got == sorted(["one", "two", "three", "", "four", "five"])
-
-
-def test_count_distinct_by(spark):
-    from linebatch.operators.relational import count_distinct_by
-
-    df = spark.createDataFrame([("w", "p1"), ("w", "p1"), ("w", "p2"), ("v", None), ("v", "p1")], "k string, v string")
-    assert {r.k: r.n for r in count_distinct_by(df, ["k"], "v", "n").collect()} == {"w": 2, "v": 1}

@@ -2,11 +2,19 @@
 
 from __future__ import annotations
 
+from functools import partial, update_wrapper
+
 import pytest
 
 from linebatch.plans import corpus, directory, documents, kinship, numbers, records, scores
 from tests.helpers import assert_same_bag, duckdb_over
 
+
+def dropping(job):
+    """``job`` with malformed lines left out; the tables hold some."""
+    return update_wrapper(partial(job, on_error="drop"), job)
+
+
 CASES = [
     (corpus.word_count_job, corpus.WORD_COUNT_SQL),
     (corpus.tokenize_lines, corpus.TOKENIZE_LINES_SQL),
@@ -28,32 +36,33 @@ CASES = [
     (records.dedup_lines_job, records.DEDUP_LINES_SQL),
     (records.duplicate_line_report, records.DUPLICATE_LINE_REPORT_SQL),
     (records.distinct_lines_per_file, records.DISTINCT_LINES_PER_FILE_SQL),
-    (numbers.load_integers_table, numbers.LOAD_INTEGERS_SQL),
+    (dropping(numbers.load_integers_table), numbers.LOAD_INTEGERS_SQL),
     (numbers.number_line_rejects, numbers.NUMBER_LINE_REJECTS_SQL),
     (numbers.total_sort_numbers, numbers.TOTAL_SORT_NUMBERS_SQL),
-    (numbers.sort_numbers_job, numbers.SORT_NUMBERS_SQL),
+    (dropping(numbers.sort_numbers_job), numbers.SORT_NUMBERS_SQL),
     (numbers.range_buckets, numbers.RANGE_BUCKETS_SQL),
     (numbers.bucket_histogram, numbers.BUCKET_HISTOGRAM_SQL),
     (numbers.value_frequency, numbers.VALUE_FREQUENCY_SQL),
     (numbers.distinct_value_positions, numbers.DISTINCT_VALUE_POSITIONS_SQL),
     (numbers.exact_quantiles, numbers.EXACT_QUANTILES_SQL),
     (numbers.largest_values, numbers.LARGEST_VALUES_SQL),
-    (scores.load_scores_table, scores.LOAD_SCORES_SQL),
+    (dropping(scores.load_scores_table), scores.LOAD_SCORES_SQL),
     (scores.score_line_rejects, scores.SCORE_LINE_REJECTS_SQL),
-    (scores.score_average_job, scores.SCORE_AVERAGE_SQL),
+    (dropping(scores.score_average_job), scores.SCORE_AVERAGE_SQL),
     (scores.score_totals, scores.SCORE_TOTALS_SQL),
     (scores.score_average_ranking, scores.SCORE_AVERAGE_RANKING_SQL),
-    (kinship.load_edges_table, kinship.EDGES_SQL),
+    (dropping(kinship.load_edges_table), kinship.EDGES_SQL),
     (kinship.edge_line_rejects, kinship.EDGE_LINE_REJECTS_SQL),
-    (kinship.grandparents_job, kinship.GRANDPARENTS_SQL),
+    (dropping(kinship.grandparents_job), kinship.GRANDPARENTS_SQL),
     (kinship.grandparent_pair_counts, kinship.GRANDPARENT_PAIR_COUNTS_SQL),
     (kinship.great_grandparents, kinship.GREAT_GRANDPARENTS_SQL),
     (kinship.kin_degrees, kinship.KIN_DEGREES_SQL),
     (kinship.sibling_counts, kinship.SIBLING_COUNTS_SQL),
+    (kinship.sibling_counts_by_kind, kinship.SIBLING_COUNTS_BY_KIND_SQL),
     (kinship.kin_roots_leaves, kinship.KIN_ROOTS_LEAVES_SQL),
-    (directory.load_directory_table, directory.RELATIONS_SQL),
+    (dropping(directory.load_directory_table), directory.RELATIONS_SQL),
     (directory.directory_line_rejects, directory.DIRECTORY_LINE_REJECTS_SQL),
-    (directory.factory_address_job, directory.FACTORY_ADDRESS_SQL),
+    (dropping(directory.factory_address_job), directory.FACTORY_ADDRESS_SQL),
     (directory.factories_without_address, directory.FACTORIES_WITHOUT_ADDRESS_SQL),
     (directory.addresses_without_factory, directory.ADDRESSES_WITHOUT_FACTORY_SQL),
     (directory.factories_per_address, directory.FACTORIES_PER_ADDRESS_SQL),
