@@ -106,10 +106,11 @@ def findings(documents: DataFrame, ledger: str, *, rules: tuple[Rule, ...] = RUL
              .agg(F.sort_array(F.collect_list(F.struct("start", "place", "end", kind.alias("kind")))).alias("_secrets")))
     none = F.array().cast("array<struct<start:bigint,place:int,end:bigint,kind:string>>")
     # The documents' columns are numbered meanwhile, so that no name of theirs can clash.  The address is a column of its
-    # own, so that the text is not shuffled unless it is asked for.
+    # own, so that the text is not shuffled unless it is asked for.  It is joined as bytes: the spans, grouped by its
+    # letters, are then shuffled once more, without which adaptive execution could not split the copies of one text.
     kept = [c for c in documents.columns if c != "secrets"]
-    addressed = documents.select(_blob(text).alias("_address"), *(F.col(f"`{c}`").alias(f"_own_{i}") for i, c in enumerate(kept)))
-    return (addressed.join(spans, F.col("_address") == F.col("_blob"), "left")
+    addressed = documents.select(F.unhex(_blob(text)).alias("_address"), *(F.col(f"`{c}`").alias(f"_own_{i}") for i, c in enumerate(kept)))
+    return (addressed.join(spans, F.col("_address") == F.unhex("_blob"), "left")
             .select(*(F.col(f"_own_{i}").alias(c) for i, c in enumerate(kept)), F.transform(
                 F.coalesce("_secrets", none), lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"))
             ).alias("secrets")))
