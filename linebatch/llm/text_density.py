@@ -1,11 +1,12 @@
 """Main text of web pages by composite text density.
 
-For every element of a page, the density is its characters per tag, lowered
+For every element of a whole page, the density is its characters per tag, lowered
 where many of them stand in links.  The article is the element whose children
 have the highest sum of densities.  The lowest density on the way from it up
 to the body is the threshold from which neighbours on that way belong to the
 article too.  Elements that say by their name or class that they are menus,
-adverts, comments or the like never count.  (Sun, Song and Liao, "DOM based
+adverts, comments or the like are not chosen, unless they hold most of the
+page's text: then density decides about them as about all others.  (Sun, Song and Liao, "DOM based
 content extraction via text density", SIGIR 2011.)
 """
 
@@ -29,13 +30,13 @@ TOKEN = re.compile(
       | <(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:[^>"']++|"[^"]*+"|'[^']*+')*+|[^>]*)>
       | <[!?/][^>]*>""", re.VERBOSE | re.DOTALL | re.IGNORECASE)
 LABELS = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
-LABEL_WORDS = re.compile(r"[a-z]+")
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span "
                    "strike strong sub sup time tt u var wbr img".split())
-NEVER_TEXT = frozenset("head nav footer aside form button select noscript template svg math object audio video canvas "
-                       "menu dialog script style".split())
+NEVER_TEXT = frozenset("button select noscript template svg math object audio video canvas script style".split())
+ASIDE = frozenset("head header nav footer aside menu dialog".split())
+STORY = frozenset("body main article p".split())
 NOT_ARTICLE = frozenset("ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments "
                         "consent cookie cookies disqus footer masthead menu modal nav navbar navigation newsletter notice "
                         "popup promo related replies reply respond share sharing sidebar social sponsor sponsored subscribe "
@@ -51,26 +52,25 @@ ENDS = {"p": frozenset("address article aside blockquote div dl fieldset footer
 class Element:
     """An element with the counts of its subtree and the range of its text in the page's text."""
 
-    __slots__ = ("attributes", "begin", "chars", "children", "density", "end", "hidden", "link_chars", "link_tags", "linked",
+    __slots__ = ("aside", "begin", "chars", "children", "density", "end", "hidden", "link_chars", "link_tags", "linked",
                  "parent", "tag", "tags")
 
-    def __init__(self, tag: str, parent: Element | None, begin: int, hidden: bool = False):
-        self.tag, self.parent, self.begin, self.end, self.hidden = tag, parent, begin, begin, hidden
+    def __init__(self, tag: str, parent: Element | None, begin: int, hidden: bool = False, aside: bool = False):
+        self.tag, self.parent, self.begin, self.end, self.hidden, self.aside = tag, parent, begin, begin, hidden, aside
         self.linked = tag == "a" or parent is not None and parent.linked
         self.tags, self.link_tags, self.chars, self.link_chars = 0, 0, 0, 0
         self.children: list[Element] = []
         self.density = 0.0
 
 
-def _hidden(tag: str, attributes: str, parent: Element) -> bool:
-    if tag in NEVER_TEXT:
+def _aside(tag: str, attributes: str, parent: Element) -> bool:
+    """Whether an element says that it stands beside the article: by its tag, or by a whole class name, id or role."""
+    if tag in ASIDE and (tag != "header" or not _enclosing(parent, ("article", "main"))):
         return True
-    if tag in ("html", "body", "main"):
+    if tag in ("html", "body", "main", "article"):
         return False
-    if tag == "header" and not _enclosing(parent, ("article", "main")):
-        return True
     return bool(attributes) and any(
-        not NOT_ARTICLE.isdisjoint(LABEL_WORDS.findall("".join(found).lower())) for found in LABELS.findall(attributes))
+        not NOT_ARTICLE.isdisjoint("".join(found).lower().split()) for found in LABELS.findall(attributes))
 
 
 def _enclosing(element: Element | None, tags: tuple[str, ...]) -> Element | None:
@@ -79,8 +79,8 @@ def _enclosing(element: Element | None, tags: tuple[str, ...]) -> Element | None
     return element
 
 
-def parse(html: str, labels: bool = True) -> tuple[Element, list[str]]:
-    """The tree of a page and its visible text in pieces.  ``labels``: leave out elements by their class, id or role."""
+def parse(html: str) -> tuple[Element, list[str]]:
+    """The tree of a page and its visible text in pieces."""
     root = here = Element("", None, 0)
     pieces: list[str] = []
     at = 0
@@ -132,8 +132,8 @@ def parse(html: str, labels: bool = True) -> tuple[Element, list[str]]:
         while here.tag in ENDS and tag in ENDS[here.tag] or here.tag in INLINE and tag in ENDS["p"] and _in_paragraph(here):
             opened[here.tag] -= 1
             close(here.parent)
-        hidden = here.hidden or (_hidden(tag, token["attributes"], here) if labels else tag in NEVER_TEXT)
-        child = Element(tag, here, len(pieces), hidden)
+        hidden = here.hidden or tag in NEVER_TEXT
+        child = Element(tag, here, len(pieces), hidden, not hidden and _aside(tag, token["attributes"], here))
         if not hidden:
             here.children.append(child)
         here = child
@@ -150,6 +150,35 @@ def _in_paragraph(element: Element) -> bool:
     return element.tag == "p"
 
 
+def _below(element: Element) -> list[Element]:
+    """An element and all elements in it."""
+    elements = [element]
+    for some in elements:
+        elements.extend(some.children)
+    return elements
+
+
+def _leave_out_asides(root: Element, pieces: list[str]) -> None:
+    """Take out what stands beside the article, but never all text, nor an element with most of the text outside links.
+
+    Where such an element is a footer, menu or the like by its tag, it stays only if it has paragraphs.
+    """
+    half = (root.chars - root.link_chars) / 2
+    elements, found = [root], []
+    for element in elements:
+        for child in element.children:
+            stays = not child.aside or child.chars - child.link_chars > half and (
+                child.tag not in ASIDE or any(e.tag in STORY for e in _below(child)))
+            (elements if stays else found).append(child)
+    if sum(e.chars for e in found) == root.chars:
+        return
+    for aside in found:
+        aside.hidden = True
+        pieces[aside.begin:aside.end] = [""] * (aside.end - aside.begin)
+    for element in elements:
+        element.children = [c for c in element.children if not c.hidden]
+
+
 def _density(element: Element, link_rate: float) -> float:
     """Characters per tag times the logarithm of how much text and tags stand outside links, to a base that links raise."""
     chars, links = element.chars, element.link_chars
@@ -163,21 +192,18 @@ def main_text(html: str | None) -> str:
     """The article of a page as one line of text; empty where the page has none."""
     if not html:
         return ""
-    for labels in (True, False):
-        root, pieces = parse(html, labels)
-        if root.chars:
-            break
-    else:
+    root, pieces = parse(html)
+    if not root.chars:
         return ""
-    elements = [root]
-    for element in elements:
-        elements.extend(element.children)
+    elements = _below(root)
     body = next((e for e in elements if e.tag == "body"), root)
     if not body.chars:
         body = root
     link_rate = body.link_chars / max(body.chars, 1)
     for element in elements:
         element.density = _density(element, link_rate)
+    _leave_out_asides(root, pieces)
+    elements = _below(root)
     best = max(elements, key=lambda e: sum(c.density for c in e.children))
     if not best.children or best.parent is None:
         best = body

@@ -30,3 +30,12 @@ def test_odd_pages(spark):
     assert len(got) == len(pages)
     assert [texts[i] for i in (1, 2, 3, 4, 6, 7)] == ["", "", "just text", "open tags", BODY, ""]
     assert max(len(r.text) for r in got) == 5 * 200_000 - 1
+
+
+def test_labels_and_forms_around_the_story():
+    story = f"<p>{BODY}</p><p>{BODY}</p>"
+    side = f'<div class="widget"><p>{BODY}</p></div>'
+    for opened, closed in (('<article class="post comments-open tag-search">', "</article>"), ('<div class="content has-sidebar">', "</div>"),
+                           ('<div class="widget">', "</div>"), ('<form action="/page.aspx"><select><option>Pick</select>', "</form>")):
+        assert main_text(f"<body>{opened}{story}{closed}</body>") == f"{BODY} {BODY}", opened
+        assert main_text(f"<body><nav><a href=x>Home</a></nav>{opened}{story}{closed}{side}</body>") == f"{BODY} {BODY}", opened
