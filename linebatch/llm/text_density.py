@@ -6,7 +6,8 @@ have the highest sum of densities.  The lowest density on the way from it up
 to the body is the threshold from which neighbours on that way belong to the
 article too.  Elements that say by their name or class that they are menus,
 adverts, comments or the like are not chosen, unless they hold most of the
-page's text: then density decides about them as about all others.  (Sun, Song and Liao, "DOM based
+page's text: then density decides about them as about all others.  Headings and paragraphs of
+an <article> tag around the densest element belong to it at any density.  (Sun, Song and Liao, "DOM based
 content extraction via text density", SIGIR 2011.)
 """
 
@@ -37,6 +38,7 @@ INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font
 NEVER_TEXT = frozenset("button select noscript template svg math object audio video canvas script style".split())
 ASIDE = frozenset("head header nav footer aside menu dialog".split())
 STORY = frozenset("body main article p".split())
+PROSE = frozenset("h1 h2 h3 h4 h5 h6 p".split())
 NOT_ARTICLE = frozenset("ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments "
                         "consent cookie cookies disqus footer masthead menu modal nav navbar navigation newsletter notice "
                         "popup promo related replies reply respond share sharing sidebar social sponsor sponsored subscribe "
@@ -207,14 +209,14 @@ def main_text(html: str | None) -> str:
     best = max(elements, key=lambda e: sum(c.density for c in e.children))
     if not best.children or best.parent is None:
         best = body
-    article = _enclosing(best, ("article",)) or _enclosing(best, ("main",))
-    ranges = [article or best]
-    if article is None:
-        way = [best]
-        while way[-1] is not body and way[-1].parent is not None:
-            way.append(way[-1].parent)
-        threshold = min(e.density for e in way)
-        ranges += [c for below, above in pairwise(way) for c in above.children if c is not below and c.density >= threshold]
+    way = [best]
+    while way[-1] is not body and way[-1].parent is not None:
+        way.append(way[-1].parent)
+    threshold = min(e.density for e in way)
+    article = _enclosing(best, ("article",))
+    named = way.index(article) if article in way else 0
+    ranges = [best, *(c for k, (below, above) in enumerate(pairwise(way)) for c in above.children
+                      if c is not below and (c.density >= threshold or k < named and c.tag in PROSE))]
     ranges.sort(key=lambda e: e.begin)
     return " ".join(" ".join("".join(pieces[e.begin:e.end]).split()) for e in ranges).strip()
 

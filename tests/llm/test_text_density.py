@@ -39,3 +39,13 @@ def test_labels_and_forms_around_the_story():
                            ('<div class="widget">', "</div>"), ('<form action="/page.aspx"><select><option>Pick</select>', "</form>")):
         assert main_text(f"<body>{opened}{story}{closed}</body>") == f"{BODY} {BODY}", opened
         assert main_text(f"<body><nav><a href=x>Home</a></nav>{opened}{story}{closed}{side}</body>") == f"{BODY} {BODY}", opened
+
+
+def test_density_sets_the_extent_where_tags_name_an_article():
+    story = f"<p>{BODY}</p><p>{BODY}</p>"
+    assert main_text(f"<body><article><h2>One</h2>{story}</article><article><h2>Two</h2>{story}</article></body>") == (
+        f"One {BODY} {BODY} Two {BODY} {BODY}")
+    links = "<ul><li><a href=/1>More one</a></li><li><a href=/2>More two</a></li></ul>"
+    menu = f"<nav><ul>{'<li><a href=/>Home</a></li>' * 9}</ul></nav>"
+    assert main_text(f"<body>{menu}<main><div>{story}</div><div>{links}</div></main></body>") == f"{BODY} {BODY}"
+    assert main_text(f"<body>{menu}<article><h1>Head</h1><p><b>{BODY}</b> {BODY}</p><p>End.</p></article></body>") == f"Head {BODY} {BODY} End."
