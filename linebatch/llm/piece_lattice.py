@@ -8,14 +8,18 @@ so a row gets the same pieces in every run and on any cluster.
 
 Pieces hold a space only before other characters, so the lattice falls apart
 where a space follows a word.  Each distinct part of a batch is filtered once
-and sampled wherever it stands.  Bytes without a piece use the vocabulary's
+and sampled wherever it stands.  Long parts fall apart further at places that no
+piece crosses; what is still long is filtered in blocks that carry the weights
+over their borders, so no segmentation is lost.  Bytes without a piece use the vocabulary's
 byte pieces, so decoding gives back every text exactly.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +30,10 @@ from sentencepiece import SentencePieceProcessor
 from linebatch.llm.texts import batch_slices, hash_spans, int_lists, mixed, text_bytes
 
 SPACE = ord(" ")
-#: Longer parts, which hold no space, are cut after so many bytes.
+#: Longer parts are searched for places that no piece crosses, and filtered in blocks if they stay longer.
 LONGEST_PART = 192
+#: Bytes of a long part that are filtered at a time.
+BLOCK = 1 << 16
 #: Log weight of a byte piece; far below any other, so that bytes stand only where nothing else fits.
 BYTE_WEIGHT = -30.0
 
@@ -89,7 +95,7 @@ class Pieces:
         found = []
         at = np.arange(len(codes))
         node, depth = np.zeros(len(codes), np.int64), 0
-        while len(at):
+        while len(at) or not found:
             node = self.steps[node, codes[at + depth]]
             depth += 1
             some = self.ends[node] >= 0
@@ -100,17 +106,41 @@ class Pieces:
         return start, start + length, piece
 
 
-def part_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def part_bounds(pieces: Pieces, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Starts and ends of the parts that pieces do not cross."""
     cut = data == SPACE
     cut[1:] &= data[:-1] != SPACE
     cut[offsets[:-1][offsets[:-1] < offsets[1:]]] = True
     starts = np.flatnonzero(cut)
-    sizes = np.diff(np.append(starts, len(data)))
-    many = -(-sizes // LONGEST_PART)
-    within = np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many)
-    starts = np.repeat(starts, many) + within * LONGEST_PART
-    return starts, np.append(starts[1:], len(data)).astype(np.int64)[:len(starts)]
+    ends = np.append(starts[1:], len(data)).astype(np.int64)[:len(starts)]
+    long = ends - starts > LONGEST_PART
+    if long.any():
+        starts = np.sort(np.concatenate([starts[~long], *_uncrossed(pieces, data, starts[long], ends[long])]))
+        ends = np.append(starts[1:], len(data))
+    return starts, ends
+
+
+def _uncrossed(pieces: Pieces, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Iterator[np.ndarray]:
+    """The places in some parts, their starts among them, that no piece crosses."""
+    after = np.cumsum(ends - starts)
+    farthest = 0
+    for low in range(0, int(after[-1]), BLOCK):
+        flat = np.arange(low, min(low + BLOCK, int(after[-1])))
+        part = np.searchsorted(after, flat, side="right")
+        place = ends[part] - after[part] + flat
+        reach = np.zeros(len(place) + 1, np.int64)
+        reach[0] = farthest
+        walk, node, depth = np.arange(len(place)), np.zeros(len(place), np.int64), 0
+        while len(walk):
+            node = pieces.steps[node, data[place[walk] + depth]]
+            depth += 1
+            some = walk[pieces.ends[node] >= 0]
+            reach[some + 1] = place[some] + depth
+            go = (node > 0) & (place[walk] + depth < ends[part[walk]])
+            walk, node = walk[go], node[go]
+        reach = np.maximum.accumulate(reach)
+        farthest = reach[-1]
+        yield place[reach[:-1] <= place]
 
 
 def _filtered(pieces: Pieces, codes: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -147,24 +177,82 @@ def _filtered(pieces: Pieces, codes: np.ndarray, starts: np.ndarray, sizes: np.n
     return first, piece, summed - np.repeat(np.concatenate([[0], summed])[first[:-1]], np.diff(first))
 
 
+def _block(pieces: Pieces, codes: np.ndarray, low: int, high: int, ahead: list[float]) -> tuple[list, ...]:
+    """For every byte of a block of one part, the pieces that may end there: first entry by end, then start, id and weight.
+
+    ``ahead`` has the log weights of all paths to the last places up to
+    ``low``, as far back as a piece reaches; those up to ``high`` are added.
+    The starts of pieces are places in ``ahead``.
+    """
+    begin = low + 1 - len(ahead)
+    start, end, piece = pieces.edges(codes[begin:high], np.full(high - begin, high - begin))
+    order = np.lexsort((start, end))
+    order = order[end[order] > low - begin]
+    first = np.searchsorted(end[order], np.arange(low + 1, high + 2) - begin).tolist()
+    start, piece, weight = start[order].tolist(), piece[order].tolist(), pieces.weights[piece[order]].tolist()
+    for a, b in pairwise(first):
+        logs = [ahead[start[i]] + weight[i] for i in range(a, b)]
+        top = max(logs)
+        ahead.append(top + math.log(sum(math.exp(x - top) for x in logs)))
+    return first, start, piece, weight
+
+
+def _sample_long(pieces: Pieces, codes: np.ndarray, seed: np.ndarray) -> np.ndarray:
+    """A sampled segmentation of one part: the id of each piece at its first byte, and -1 elsewhere."""
+    back = int(pieces.lengths.max())
+    borders = list(range(0, len(codes), BLOCK))
+    carried = [[0.0]]
+    for low in borders[:-1]:
+        ahead = list(carried[-1])
+        _block(pieces, codes, low, low + BLOCK, ahead)
+        carried.append(ahead[-back:])
+    chosen = np.full(len(codes), -1, np.int32)
+    here = len(codes)
+    for low, ahead in zip(reversed(borders), reversed(carried), strict=True):
+        high = min(low + BLOCK, len(codes))
+        begin = low + 1 - len(ahead)
+        first, start, piece, weight = _block(pieces, codes, low, high, ahead)
+        drawn = _drawn(seed + np.arange(low + 1, high + 1).astype(np.uint64)).tolist()
+        while here > low:
+            a, b = first[here - low - 1], first[here - low]
+            left = drawn[here - low - 1]
+            for i in range(a, b):
+                left -= math.exp(ahead[start[i]] + weight[i] - ahead[here - begin])
+                if left < 0:
+                    break
+            here = begin + start[i]
+            chosen[here] = piece[i]
+    return chosen
+
+
+def _drawn(places: np.ndarray) -> np.ndarray:
+    """A number from 0 to 1 for each seeded place."""
+    return (mixed(places) >> np.uint64(11)) * 2.0 ** -53
+
+
 def sample(pieces: Pieces, column: pa.Array, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Piece ids of all texts and the rows' offsets in them; ``seeds`` has a 64-bit number per text."""
     data, offsets = text_bytes(column)
     data, offsets = data[offsets[0]:offsets[-1]], offsets - offsets[0]
     if not len(data):
         return np.zeros(0, np.int32), offsets
-    starts, ends = part_bounds(data, offsets)
+    starts, ends = part_bounds(pieces, data, offsets)
+    chosen = np.full(len(data), -1, np.int32)
+    row = np.searchsorted(offsets, starts, side="right") - 1
+    seed = seeds[row] - offsets[row].astype(np.uint64)
+    long = ends - starts > LONGEST_PART
+    for i in np.flatnonzero(long):
+        chosen[starts[i]:ends[i]] = _sample_long(pieces, data[starts[i]:ends[i]], seed[i:i + 1] + starts[i:i + 1].astype(np.uint64))
+    starts, ends, seed = starts[~long], ends[~long], seed[~long]
     _, one, part = np.unique(hash_spans(data, starts, ends), return_index=True, return_inverse=True)
     sizes = (ends - starts)[one]
     begins = np.cumsum(sizes) - sizes
     codes = data[np.arange(sizes.sum()) + np.repeat(starts[one] - begins, sizes)]
     first, piece, summed = _filtered(pieces, codes, begins, sizes)
-    chosen = np.full(len(data), -1, np.int32)
-    row = np.searchsorted(offsets, starts, side="right") - 1
-    seed, shift = seeds[row] - offsets[row].astype(np.uint64), starts - begins[part]
+    shift = starts - begins[part]
     here, stop = ends - shift, begins[part]
     while len(here):
-        drawn = (mixed(seed + (here + shift).astype(np.uint64)) >> np.uint64(11)) * 2.0 ** -53
+        drawn = _drawn(seed + (here + shift).astype(np.uint64))
         entry, last = first[here], first[here + 1] - 1
         more = np.flatnonzero((summed[entry] <= drawn) & (entry < last))
         while len(more):

@@ -5,10 +5,13 @@ from __future__ import annotations
 import math
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from linebatch.llm.piece_lattice import Pieces, decode_pieces, encode_sampled
+from linebatch.llm import piece_lattice
+from linebatch.llm.piece_lattice import Pieces, decode_pieces, encode_sampled, sample
 from linebatch.llm.queries import tokenizer_file
 
 TEXTS = [None, "", " ", "   lead and  double  ", "Plain words, and more.", "über 你好 \U0001f600\u0000\t\r\n", "▁ mark ▁",
@@ -57,3 +60,22 @@ def test_frequencies_follow_the_weights(spark, model):
     for cut, weight in weights.items():
         chance = weight / sum(weights.values())
         assert abs(seen[cut] / draws - chance) < 5 * math.sqrt(chance * (1 - chance) / draws) + 1e-3
+
+
+def test_pieces_cross_any_place_of_a_long_part(model, monkeypatch):
+    monkeypatch.setattr(piece_lattice, "BLOCK", 100)
+    with open(model, "rb") as file:
+        pieces = Pieces.of(file.read(), 1.0)
+    own = next(text for n, first in zip(pieces.lengths, pieces.starts, strict=True)
+               if n == 3 and (text := pieces.data[first:first + 3].tobytes())[0] >= 0xE0).decode()
+    ids, _ = sample(pieces, pa.array([" " + own * 1000]), np.zeros(1, np.uint64))
+    assert pieces.weights[ids].min() > piece_lattice.BYTE_WEIGHT
+    draws = 300
+    ids, offsets = sample(pieces, pa.array(["there" * 80] * draws), np.arange(draws).astype(np.uint64) << np.uint64(32))
+    ends = np.cumsum(pieces.lengths[ids]).reshape(-1) % 400
+    cuts = np.bincount(ends, minlength=400)
+    assert len(offsets) == draws + 1
+    # Every fifth place is alike, so none is cut in much more of the texts than the others.
+    for place in range(5):
+        alike = cuts[20 + place:380:5]
+        assert alike.max() < alike.mean() + 6 * math.sqrt(alike.mean()) + 1
