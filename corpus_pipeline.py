@@ -7,6 +7,7 @@ secrets are masked, and the rest is cut into vocabulary pieces.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from linebatch.llm import fragment_join, piece_lattice, secret_ledger, suffix_arrays, toxicity
 from linebatch.llm.queries import tokenizer_file
@@ -15,9 +16,16 @@ from linebatch.sources.tables import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that a model learnt from the labels does not call toxic."""
-    model = toxicity.fit_toxicity(docs, read_table(spark, sf_dir, "labels", spread=False))
-    return toxicity.remove_toxic(docs, model)
+    """Documents that a model learnt from the labels does not call toxic.
+
+    A fifth of the labels is kept out of the fit; the threshold is the lowest
+    that rejects at most one in a hundred clean documents among them.
+    """
+    labels = read_table(spark, sf_dir, "labels", spread=False)
+    kept_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = toxicity.fit_toxicity(docs, labels, learn_from=~kept_out)
+    threshold = toxicity.choose_threshold(docs, labels, model, kept_out=kept_out, clean_loss=0.01)
+    return toxicity.remove_toxic(docs, model, threshold=threshold.score)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -165,6 +165,36 @@ def score_toxicity(documents: DataFrame, model: FactorizationMachine, *, key: st
     return rows.mapInArrow(score, f"key {kind}, score double").withColumnRenamed("key", key)
 
 
+@dataclass
+class Threshold:
+    """A score from which on texts are rejected, and the shares of toxic and of clean texts that reach it."""
+
+    score: float
+    caught: float
+    lost: float
+
+
+def choose_threshold(documents: DataFrame, labels: DataFrame, model: FactorizationMachine, *, kept_out: Column, clean_loss: float = 0.01,
+                     key: str = "doc_id", text: str = "text", label: str = "toxic") -> Threshold:
+    """The lowest threshold that at most ``clean_loss`` of the clean texts reach.
+
+    ``kept_out`` is a condition on the labels' rows that were not used to fit
+    ``model``.  Without clean rows among them the threshold is 0.7.
+    """
+    steps = 10_000
+    chosen = labels.where(kept_out & F.col(label).isNotNull()).select(key, (F.col(label) > 0).cast("int").alias("_label"))
+    scored = score_toxicity(documents.join(chosen.select(key).distinct(), key, "left_semi"), model, key=key, text=text).join(chosen, key)
+    counts = np.zeros((2, steps + 1), np.int64)
+    for r in scored.groupBy("_label", F.floor(F.col("score") * steps).alias("step")).count().collect():
+        counts[r["_label"], r.step] = r["count"]
+    reached = np.cumsum(counts[:, ::-1], axis=1)[:, ::-1]
+    clean, toxic = reached[:, 0]
+    within = np.flatnonzero(reached[0] <= clean_loss * clean)
+    at = int(0.7 * steps) if not clean else int(within[0]) if len(within) else steps + 1
+    caught, lost = (int(n[at]) if at <= steps else 0 for n in (reached[1], reached[0]))
+    return Threshold(at / steps, caught / max(int(toxic), 1), lost / max(int(clean), 1))
+
+
 def remove_toxic(documents: DataFrame, model: FactorizationMachine, *, text: str = "text", threshold: float = 0.7) -> DataFrame:
     """``documents`` without the rows whose text scores ``threshold`` or more; all columns stay as they are."""
     shared = documents.sparkSession.sparkContext.broadcast(model)

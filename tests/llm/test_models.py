@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from linebatch.llm import queries
 from linebatch.llm.byte_language import GatedUnit, LanguageModel
-from linebatch.llm.toxicity import FactorizationMachine
+from linebatch.llm.toxicity import FactorizationMachine, choose_threshold, terms
 from tests.conftest import data_dir
 
 
@@ -71,3 +72,15 @@ def test_without_two_labels_the_score_is_their_rate():
     for labels in ([], [0.0, 0.0]):
         model = FactorizationMachine.fit(pa.array(["a"] * len(labels), pa.string()), np.array(labels))
         assert (model.score(pa.array(["a", None])) < 0.01).all()
+
+
+def test_threshold_follows_the_share_of_clean_texts_lost(spark):
+    # Made-up texts; "odd" scores 0.27 and all others 0.007.
+    model = FactorizationMachine(terms(pa.array(["odd"]))[1], -5.0, np.array([4.0]), np.zeros((1, 4)))
+    rows = [(i, "odd" if i < 10 or i == 50 else "fine", int(i < 12)) for i in range(212)] + [(900, "odd", 0)]
+    documents = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
+    found = choose_threshold(documents.drop("toxic"), documents.drop("text"), model, kept_out=F.col("doc_id") < 900, clean_loss=0.01)
+    assert 1 / (1 + np.exp(5)) < found.score < 0.26
+    assert (found.caught, found.lost) == (10 / 12, 1 / 200)
+    strict = choose_threshold(documents.drop("toxic"), documents.drop("text"), model, kept_out=F.col("doc_id") < 900, clean_loss=0.001)
+    assert strict.score > 0.26 and (strict.caught, strict.lost) == (0, 0)
