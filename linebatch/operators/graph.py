@@ -18,16 +18,16 @@ from pyspark.sql import functions as F
 from linebatch.session import checkpoint_root
 
 
-def _saved(df: DataFrame) -> DataFrame:
+def saved(df: DataFrame) -> DataFrame:
     """Materialize ``df`` in the shared checkpoint folder and cut its lineage."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
-def _saved_counted(df: DataFrame) -> tuple[DataFrame, int]:
-    """``_saved`` plus the row count of what was saved (a cheap job over the checkpoint)."""
-    saved = _saved(df)
-    return saved, saved.count()
+def saved_counted(df: DataFrame) -> tuple[DataFrame, int]:
+    """``saved`` plus the row count of what was saved (a cheap job over the checkpoint)."""
+    out = saved(df)
+    return out, out.count()
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:
@@ -56,16 +56,23 @@ def ancestor_closure(edges: DataFrame, src: str = "child", dst: str = "parent")
     edges and keeps the pairs not seen before, so the first round that finds a
     pair gives its shortest distance.  A person on a cycle is its own ancestor.
     """
-    e = _saved(distinct_edges(edges, src, dst))
-    level = _saved(e.select(F.col("_c").alias("person"), F.col("_p").alias("ancestor"),
-                            F.lit(1).cast("bigint").alias("hops")))
+    e = saved(distinct_edges(edges, src, dst))
+    parents = e.select(F.col("_c").alias("person"), F.col("_p").alias("ancestor"), F.lit(1).cast("bigint").alias("hops"))
+    return climb(e, saved(parents), 1)
+
+
+def climb(edges: DataFrame, level: DataFrame, hops: int) -> DataFrame:
+    """``level``, saved pairs ``[person, ancestor, hops]``, and all pairs above them with their fewest edges.
+
+    ``edges`` are distinct saved ``[_c, _p]``; every row of ``level`` is ``hops`` edges away.
+    """
     levels = [level]
-    for hops in count(2):
-        step = (level.join(e, F.col("ancestor") == F.col("_c"))
+    for hops in count(hops + 1):
+        step = (level.join(edges, F.col("ancestor") == F.col("_c"))
                      .select("person", F.col("_p").alias("ancestor"))
                      .distinct())
         seen = _union(levels).select("person", "ancestor")
-        new, new_rows = _saved_counted(step.join(seen, ["person", "ancestor"], "left_anti")
+        new, new_rows = saved_counted(step.join(seen, ["person", "ancestor"], "left_anti")
                                            .withColumn("hops", F.lit(hops).cast("bigint")))
         if new_rows == 0:
             break
@@ -81,11 +88,11 @@ def cycle_core(edges: DataFrame, src: str = "child", dst: str = "parent") -> Dat
     has no outgoing edge among the remaining ones.  What survives contains
     every cycle and is usually a tiny part of a family graph.
     """
-    cur, size = _saved_counted(distinct_edges(edges, src, dst))
+    cur, size = saved_counted(distinct_edges(edges, src, dst))
     while True:
         has_in = cur.select(F.col("_p").alias("_in")).distinct()
         has_out = cur.select(F.col("_c").alias("_out")).distinct()
-        nxt, n = _saved_counted(cur.join(has_out, F.col("_p") == F.col("_out"), "left_semi")
+        nxt, n = saved_counted(cur.join(has_out, F.col("_p") == F.col("_out"), "left_semi")
                                    .join(has_in, F.col("_c") == F.col("_in"), "left_semi"))
         if n == size:
             return nxt
@@ -106,16 +113,16 @@ def depth_to_roots(edges: DataFrame, src: str = "child", dst: str = "parent") ->
     Multi-source breadth-first search downward from all roots at once; people
     with only cycles above them get NULL.
     """
-    e = _saved(distinct_edges(edges, src, dst))
-    everyone = _saved(people(e, "_c", "_p"))
+    e = saved(distinct_edges(edges, src, dst))
+    everyone = saved(people(e, "_c", "_p"))
     roots = everyone.join(e.select(F.col("_c").alias("person")).distinct(), "person", "left_anti")
-    level = _saved(roots.withColumn("depth", F.lit(0).cast("bigint")))
+    level = saved(roots.withColumn("depth", F.lit(0).cast("bigint")))
     levels = [level]
     for depth in count(1):
         step = (e.join(level.select(F.col("person").alias("_fp")), F.col("_p") == F.col("_fp"), "left_semi")
                  .select(F.col("_c").alias("person")).distinct())
         seen = _union(levels).select("person")
-        new, new_rows = _saved_counted(step.join(seen, "person", "left_anti")
+        new, new_rows = saved_counted(step.join(seen, "person", "left_anti")
                                            .withColumn("depth", F.lit(depth).cast("bigint")))
         if new_rows == 0:
             break
@@ -135,18 +142,18 @@ def connected_components(edges: DataFrame, src: str = "child", dst: str = "paren
     spread by adaptive skew splitting.
     """
     everyone = people(edges, src, dst).where(F.col("person").isNotNull())
-    stars = _saved(edges.where(F.col(src) != F.col(dst))
+    stars = saved(edges.where(F.col(src) != F.col(dst))
                         .select(F.greatest(src, dst).alias("_n"), F.least(src, dst).alias("_m")).distinct())
     before = None
     while (state := stars.agg(F.count("*"), F.sum(F.xxhash64("_n", "_m").cast("decimal(38,0)"))).first()) != before:
         before = state
         both = stars.union(stars.select("_m", "_n"))
         lowest = both.groupBy("_n").agg(F.min("_m").alias("_low")).select("_n", F.least("_n", "_low").alias("_low"))
-        large = _saved(both.join(lowest, "_n").where(F.col("_m") > F.col("_n"))
+        large = saved(both.join(lowest, "_n").where(F.col("_m") > F.col("_n"))
                            .select(F.col("_m").alias("_n"), F.col("_low").alias("_m"))
                            .union(stars.join(lowest, "_n").select("_n", F.col("_low").alias("_m"))).distinct())
         lowest = large.groupBy("_n").agg(F.min("_m").alias("_low"))
-        stars = _saved(large.join(lowest, "_n").select(F.col("_m").alias("_n"), F.col("_low").alias("_m"))
+        stars = saved(large.join(lowest, "_n").select(F.col("_m").alias("_n"), F.col("_low").alias("_m"))
                             .where(F.col("_n") != F.col("_m")).union(lowest).distinct())
     return everyone.join(stars.withColumnRenamed("_n", "person"), "person", "left").select(
         "person", F.coalesce("_m", "person").alias("family"))
@@ -164,14 +171,14 @@ def sibling_counts(edges: DataFrame, src: str = "child", dst: str = "parent", ma
     Sets of more than ``max_subset_parents`` parents (rare) are joined to the
     sets that share a parent with them instead.
     """
-    children = _saved(distinct_edges(edges, src, dst).groupBy("_c").agg(F.sort_array(F.collect_list("_p")).alias("_ps")))
-    sets = _saved(children.groupBy("_ps").agg(F.count(F.lit(1)).alias("_members")))
+    children = saved(distinct_edges(edges, src, dst).groupBy("_c").agg(F.sort_array(F.collect_list("_p")).alias("_ps")))
+    sets = saved(children.groupBy("_ps").agg(F.count(F.lit(1)).alias("_members")))
     many = sets.where(F.size("_ps") > max_subset_parents)
 
     subsets = F.expr(
         "transform(sequence(1, shiftleft(1, size(_ps)) - 1), "
         "m -> filter(_ps, (x, i) -> (shiftright(m, i) & 1) = 1))")
-    parts = _saved(sets.where(F.size("_ps") <= max_subset_parents).select("_ps", "_members", F.explode(subsets).alias("_s")))
+    parts = saved(sets.where(F.size("_ps") <= max_subset_parents).select("_ps", "_members", F.explode(subsets).alias("_s")))
     within_few = parts.groupBy("_s").agg(F.sum("_members").alias("_cnt"))
     asked = within_few.select("_s", F.size("_s").alias("_n"), F.explode("_s").alias("_e"))
     within_many = (asked.join(many.select(F.col("_ps").alias("_y"), F.col("_members").alias("_ym"), F.explode("_ps").alias("_yp")),

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linebatch.operators import graph
+from linebatch.operators import graph, pedigree
 from linebatch.operators.relational import two_hop
 from linebatch.plans.output import output_dir, save_table
 from linebatch.sources.loaders import edge_rejects, load_edges
@@ -80,6 +80,25 @@ UNION ALL
 (SELECT child AS person, 'leaf' AS role FROM e EXCEPT SELECT parent, 'leaf' FROM e)
 """
 
+# Distinct links with their number of lines, and whether a way leads from the parent back to the child.
+MARKED_LINKS_SQL = f"""
+WITH RECURSIVE link AS (SELECT child, parent, count(*) AS edge_rows FROM ({EDGES_SQL}) GROUP BY ALL),
+     above AS (SELECT child, parent FROM link
+               UNION SELECT above.child, link.parent FROM above JOIN link ON above.parent = link.child)
+SELECT *, EXISTS (SELECT 1 FROM above WHERE above.child = link.parent AND above.parent = link.child) OR child = parent AS circular
+FROM link
+"""
+
+CLEAN_PEDIGREE_SQL = f"SELECT child, parent, edge_rows FROM ({MARKED_LINKS_SQL}) WHERE NOT circular"
+
+LINEAGE_PATHS_COUNT_SQL = f"""
+WITH RECURSIVE link AS MATERIALIZED (SELECT * FROM ({MARKED_LINKS_SQL})),
+     way AS (SELECT child AS person, parent AS founder FROM link
+             WHERE NOT circular AND parent NOT IN (SELECT child FROM link)
+             UNION ALL SELECT link.child, way.founder FROM way JOIN link ON link.parent = way.person WHERE NOT circular)
+SELECT person, founder, count(*) AS paths FROM way GROUP BY ALL
+"""
+
 
 def _lines(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, KINSHIP)
@@ -199,3 +218,34 @@ def kin_roots_leaves(spark: SparkSession, root: str) -> DataFrame:
     roots = as_parent.join(as_child, "person", "left_anti").withColumn("role", F.lit("root"))
     leaves = as_child.join(as_parent, "person", "left_anti").withColumn("role", F.lit("leaf"))
     return roots.unionByName(leaves)
+
+
+def clean_pedigree_job(spark: SparkSession, root: str, on_error: str = "fail", out_dir: str | None = None,
+                       quarantine_dir: str | None = None, circular_dir: str | None = None) -> DataFrame:
+    """Every recorded link once, without those that would make someone their own ancestor: ``[child, parent, edge_rows]``.
+
+    ``edge_rows`` is the number of lines that hold the link.  All links of a
+    circle go to a table of their own, since the records do not tell which of
+    them is wrong.  With ``on_error='drop'`` lines without a space go to a
+    quarantine table; with ``'fail'`` the first one stops the job.
+    """
+    lines = _lines(spark, root)
+    if on_error == "drop":
+        save_table(edge_rejects(lines), "pedigree_rejects", quarantine_dir)
+    links = load_edges(lines, on_error=on_error, keep=()).groupBy("child", "parent").agg(F.count(F.lit(1)).alias("edge_rows"))
+    marked = graph.saved(pedigree.mark_circular(graph.saved(links)))
+    save_table(marked.where("circular").drop("circular"), "circular_links", circular_dir)
+    return save_table(marked.where("not circular").drop("circular"), "pedigree", out_dir)
+
+
+def lineage_paths_count(spark: SparkSession, root: str) -> DataFrame:
+    """The number of lines of descent between each person and each founder: ``[person, founder, paths]``.
+
+    Several ways to one founder show a pedigree collapse.
+    """
+    return pedigree.path_counts(_edges(spark, root))
+
+
+def related_parents(spark: SparkSession, root: str) -> DataFrame:
+    """Couples with a common child who are related by descent, and how closely: ``[parent_a, parent_b, children, distance]``."""
+    return pedigree.related_couples(_edges(spark, root))

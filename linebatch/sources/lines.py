@@ -13,22 +13,27 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """One row per line of every file under ``path``: ``[line]``."""
-    return spark.read.text(path).withColumnRenamed("value", "line")
+def read_lines(spark: SparkSession, path: str, folders: str = "") -> DataFrame:
+    """One row per line of every file under ``path``: ``[line]`` and the columns that folder names give.
+
+    ``folders`` is the schema of those columns, such as ``path string`` for
+    folders named ``path=...``.
+    """
+    schema = "value string" + (f", {folders}" if folders else "")
+    return spark.read.schema(schema).text(path).withColumnRenamed("value", "line")
 
 
 def land_text_files(df: DataFrame, out_dir: str, path: str = "path", order: str = "line_no",
                     line: str = "line") -> str:
-    """Write one text file per distinct ``path`` value: its lines in ``order``, joined by LF.
+    """Write one text file per distinct ``path`` value: its lines in ``order``.
 
     The folder is laid out as ``<out_dir>/<path>=<escaped value>/part-*.txt``
     so the source path survives any characters it holds.  A NULL line is
-    written as an empty line.  Each file's bytes are exactly its lines joined
-    by LF with no LF after the last one: the text writer ends every row with
-    LF, so the last row of a file is written without one trailing LF of its
-    own (and left out when that makes it empty).  All rows of one path meet
-    in one task, since one file has one writer.
+    written as an empty line.  The text writer ends every row with LF, so the
+    last row of a file is written without a trailing LF of its own, and left
+    out when that makes it empty; a path whose only line is empty has no
+    file.  All rows of one path meet in one task, since one file has one
+    writer.
     """
     last = F.max("_order").over(Window.partitionBy("path"))
     value = F.coalesce(F.col(line), F.lit(""))
@@ -54,5 +59,4 @@ def read_landed_files(spark: SparkSession, out_dir: str) -> DataFrame:
     The schema is given, so the path comes back as text and is not guessed
     to be a number or a date.
     """
-    return (spark.read.schema("value string, path string").text(out_dir)
-                 .select("path", F.col("value").alias("line")))
+    return read_lines(spark, out_dir, folders="path string").select("path", "line")

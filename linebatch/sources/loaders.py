@@ -22,6 +22,7 @@ from linebatch.functions.parsing import (
     strict_int,
 )
 from linebatch.functions.tokens import token_array
+from linebatch.operators.relational import drop_header_rows
 
 ON_ERROR_MODES = ("fail", "drop")
 
@@ -128,7 +129,7 @@ def integer_rejects(df: DataFrame, line: str = "line") -> DataFrame:
 
 def parse_edges(df: DataFrame, line: str = "line",
                 header_child: str = EDGE_HEADER_CHILD) -> DataFrame:
-    """Add ``child``, ``parent``, ``is_header`` and ``reason`` for ``child parent`` lines.
+    """Add ``child``, ``parent`` and ``reason`` for ``child parent`` lines, without the header rows.
 
     The split is at the first U+0020 only; the parent keeps later spaces and
     may be empty.  A line without a space has reason 'no_space'.  A line with
@@ -136,10 +137,10 @@ def parse_edges(df: DataFrame, line: str = "line",
     wherever it occurs.
     """
     has_space, before, after = first_space_split(line)
-    return (df.withColumn("child", F.when(has_space, before))
-              .withColumn("parent", F.when(has_space, after))
-              .withColumn("reason", F.when(~has_space, F.lit("no_space")))
-              .withColumn("is_header", has_space & (before == F.lit(header_child))))
+    parsed = (df.withColumn("child", F.when(has_space, before))
+                .withColumn("parent", F.when(has_space, after))
+                .withColumn("reason", F.when(~has_space, F.lit("no_space"))))
+    return drop_header_rows(parsed, "child", equals=(header_child,))
 
 
 def load_edges(df: DataFrame, on_error: str = "fail", line: str = "line",
@@ -147,8 +148,7 @@ def load_edges(df: DataFrame, on_error: str = "fail", line: str = "line",
                header_child: str = EDGE_HEADER_CHILD) -> DataFrame:
     """Typed ``[keep..., child, parent]`` edge rows; header rows dropped."""
     parsed = parse_edges(df, line, header_child)
-    valid = _keep_valid(parsed, F.col("reason"), F.coalesce(F.col("is_header"), F.lit(False)),
-                        on_error, "child-parent", line)
+    valid = _keep_valid(parsed, F.col("reason"), F.lit(False), on_error, "child-parent", line)
     cols = [c for c in keep if c in df.columns]
     return valid.select(*cols, "child", "parent")
 
@@ -161,18 +161,9 @@ def edge_rejects(df: DataFrame, line: str = "line") -> DataFrame:
 
 # ---------------------------------------------------------------- mixed directory
 
-def is_directory_header(line: str = "line",
-                        markers: tuple[str, ...] = DIRECTORY_HEADER_MARKERS) -> Column:
-    """True for a line containing any header marker, anywhere (case-sensitive)."""
-    cond = F.lit(False)
-    for m in markers:
-        cond = cond | F.coalesce(F.col(line).contains(m), F.lit(False))
-    return cond
-
-
 def parse_directory(df: DataFrame, line: str = "line",
                     markers: tuple[str, ...] = DIRECTORY_HEADER_MARKERS) -> DataFrame:
-    """Add ``relation``, ``key``, ``name``, ``is_header`` and ``reason`` for mixed lines.
+    """Add ``relation``, ``key``, ``name`` and ``reason`` for mixed lines, without those that contain a header marker.
 
     The split is at the last space: A before it, B after it.  A line starting
     with an ASCII digit is an address, relation 'right', key A and name B; any
@@ -180,7 +171,7 @@ def parse_directory(df: DataFrame, line: str = "line",
     """
     has_space, a, b = last_space_split(line)
     is_right = starts_with_ascii_digit(line)
-    return (df.withColumn("is_header", is_directory_header(line, markers))
+    return (drop_header_rows(df, line, contains=markers)
               .withColumn("reason", F.when(~has_space, F.lit("no_space")))
               .withColumn("relation", F.when(has_space, F.when(is_right, F.lit("right"))
                                                           .otherwise(F.lit("left"))))
@@ -192,7 +183,7 @@ def load_directory(df: DataFrame, on_error: str = "fail", line: str = "line",
                    keep: tuple[str, ...] = ("line_id",),
                    markers: tuple[str, ...] = DIRECTORY_HEADER_MARKERS) -> DataFrame:
     """Typed ``[keep..., relation, key, name]`` rows; header lines dropped first."""
-    parsed = parse_directory(df, line, markers).filter(~F.col("is_header"))
+    parsed = parse_directory(df, line, markers)
     valid = _keep_valid(parsed, F.col("reason"), F.lit(False), on_error, "directory", line)
     cols = [c for c in keep if c in df.columns]
     return valid.select(*cols, "relation", "key", "name")
@@ -202,5 +193,5 @@ def directory_rejects(df: DataFrame, line: str = "line",
                       markers: tuple[str, ...] = DIRECTORY_HEADER_MARKERS) -> DataFrame:
     """Non-header directory lines that hold no space, the empty line included."""
     has_space, _, _ = last_space_split(line)
-    return (df.filter(~is_directory_header(line, markers) & ~has_space)
+    return (drop_header_rows(df, line, contains=markers).filter(~has_space)
               .select(*[c for c in REJECT_COLUMNS if c in df.columns]))
