@@ -15,7 +15,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linebatch.session import checkpoint_root
+from linebatch.session import checkpoint_root, new_output_dir
 
 
 def saved(df: DataFrame) -> DataFrame:
@@ -24,6 +24,18 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def written(df: DataFrame) -> DataFrame:
+    """``df`` written to a new table in the shared folder and read back.
+
+    For loops that join results of earlier rounds with each other.  A
+    checkpoint keeps the estimated size of its plan, which such joins multiply
+    round by round without bound; a table has the size of its files.
+    """
+    path = new_output_dir(df.sparkSession, "graph-step")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def saved_counted(df: DataFrame) -> tuple[DataFrame, int]:
     """``saved`` plus the row count of what was saved (a cheap job over the checkpoint)."""
     out = saved(df)
@@ -142,18 +154,18 @@ def connected_components(edges: DataFrame, src: str = "child", dst: str = "paren
     spread by adaptive skew splitting.
     """
     everyone = people(edges, src, dst).where(F.col("person").isNotNull())
-    stars = saved(edges.where(F.col(src) != F.col(dst))
+    stars = written(edges.where(F.col(src) != F.col(dst))
                         .select(F.greatest(src, dst).alias("_n"), F.least(src, dst).alias("_m")).distinct())
     before = None
     while (state := stars.agg(F.count("*"), F.sum(F.xxhash64("_n", "_m").cast("decimal(38,0)"))).first()) != before:
         before = state
         both = stars.union(stars.select("_m", "_n"))
         lowest = both.groupBy("_n").agg(F.min("_m").alias("_low")).select("_n", F.least("_n", "_low").alias("_low"))
-        large = saved(both.join(lowest, "_n").where(F.col("_m") > F.col("_n"))
+        large = written(both.join(lowest, "_n").where(F.col("_m") > F.col("_n"))
                            .select(F.col("_m").alias("_n"), F.col("_low").alias("_m"))
                            .union(stars.join(lowest, "_n").select("_n", F.col("_low").alias("_m"))).distinct())
         lowest = large.groupBy("_n").agg(F.min("_m").alias("_low"))
-        stars = saved(large.join(lowest, "_n").select(F.col("_m").alias("_n"), F.col("_low").alias("_m"))
+        stars = written(large.join(lowest, "_n").select(F.col("_m").alias("_n"), F.col("_low").alias("_m"))
                             .where(F.col("_n") != F.col("_m")).union(lowest).distinct())
     return everyone.join(stars.withColumnRenamed("_n", "person"), "person", "left").select(
         "person", F.coalesce("_m", "person").alias("family"))

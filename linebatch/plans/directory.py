@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linebatch.operators.relational import equi_join
+from linebatch.operators.similar import one_edit_apart
 from linebatch.plans.output import output_dir, save_table
 from linebatch.sources.loaders import directory_rejects, load_directory
 from linebatch.sources.tables import read_table
@@ -151,3 +152,11 @@ def address_id_conflicts(spark: SparkSession, root: str) -> DataFrame:
         F.array_sort(F.collect_list("addressname")).alias("names"),
         F.sum("_n").cast("bigint").alias("address_lines"))
     return per_id.filter(F.size("names") >= 2)
+
+
+def misspelt_names(spark: SparkSession, root: str) -> DataFrame:
+    """Factory names that one character sets apart, with their numbers of lines: ``[name_a, name_b, lines_a, lines_b]``."""
+    names = (factories(_relations(spark, root)).groupBy(F.col("factoryname").alias("name")).agg(F.count(F.lit(1)).alias("lines")))
+    of_a, of_b = (names.select(F.col("name").alias(f"name_{side}"), F.col("lines").alias(f"lines_{side}")) for side in "ab")
+    return (one_edit_apart(names, "name").join(of_a, "name_a").join(of_b, "name_b")
+            .select("name_a", "name_b", "lines_a", "lines_b"))

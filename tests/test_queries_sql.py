@@ -6,7 +6,7 @@ from functools import partial, update_wrapper
 
 import pytest
 
-from linebatch.plans import corpus, directory, documents, kinship, numbers, records, scores
+from linebatch.plans import corpus, deliveries, directory, documents, kinship, numbers, records, scores, vocabulary
 from tests.helpers import assert_same_bag, duckdb_over
 
 
@@ -33,6 +33,10 @@ CASES = [
     (corpus.dedup_redeliveries, corpus.DEDUP_REDELIVERIES_SQL),
     (corpus.read_corpus_files, corpus.READ_CORPUS_FILES_SQL),
     (corpus.late_file_report, corpus.LATE_FILE_REPORT_SQL),
+    (vocabulary.file_keywords_job, vocabulary.FILE_KEYWORDS_SQL),
+    (vocabulary.word_trends_job, vocabulary.WORD_TRENDS_SQL),
+    (deliveries.corpus_as_of, deliveries.CORPUS_AS_OF_SQL),
+    (deliveries.missing_line_runs, deliveries.MISSING_LINE_RUNS_SQL),
     (records.dedup_lines_job, records.DEDUP_LINES_SQL),
     (records.duplicate_line_report, records.DUPLICATE_LINE_REPORT_SQL),
     (records.distinct_lines_per_file, records.DISTINCT_LINES_PER_FILE_SQL),
@@ -51,6 +55,8 @@ CASES = [
     (dropping(scores.score_average_job), scores.SCORE_AVERAGE_SQL),
     (scores.score_totals, scores.SCORE_TOTALS_SQL),
     (scores.score_average_ranking, scores.SCORE_AVERAGE_RANKING_SQL),
+    (scores.score_median_by_name, scores.SCORE_MEDIAN_SQL),
+    (dropping(scores.score_outliers_job), scores.SCORE_OUTLIERS_SQL),
     (dropping(kinship.load_edges_table), kinship.EDGES_SQL),
     (kinship.edge_line_rejects, kinship.EDGE_LINE_REJECTS_SQL),
     (dropping(kinship.grandparents_job), kinship.GRANDPARENTS_SQL),
