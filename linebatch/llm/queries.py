@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linebatch.llm import (byte_language, fragment_join, permuted_shards, piece_lattice, secret_ledger, suffix_arrays,
+from linebatch.llm import (byte_language, disclosure, fragment_join, permuted_shards, piece_lattice, secret_ledger, source_divergence, suffix_arrays,
                            text_density, token_counts, toxicity, vantage_trees)
 from linebatch.session import new_output_dir
 from linebatch.sources.tables import read_table
@@ -105,3 +105,23 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
     of_kind = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
     return found.select("doc_id", of_kind("assign"), of_kind("access"), of_kind("hex"), F.sha2(spans, 256).alias("base_sha256"),
                         spans.alias("spans"))
+
+
+def source_vocabularies(spark: SparkSession, root: str) -> DataFrame:
+    """How far the vocabularies of the sources of each language lie apart, and the 200 terms that set each source apart most."""
+    return source_divergence.source_divergence(_table(spark, root, "documents"))
+
+
+def private_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in every document by kind and place, and the words that would give it away.
+
+    ``spans`` lists them as kind:start:end; ``base_sha256`` addresses those of
+    the personal data alone.
+    """
+    documents = _table(spark, root, "documents").select("doc_id", "text")
+    found = disclosure.with_spans(documents, disclosure.find_private(documents))
+    kinds = F.array(*(F.lit(k) for k in disclosure.KINDS))
+    base = F.filter("private", lambda s: s["kind"] < len(disclosure.RULES))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.element_at(kinds, s["kind"] + 1), s["start"], s["end"])), ",")
+    counts = [F.size(F.filter("private", lambda s: s["kind"] == i)).cast("bigint").alias(f"n_{r.kind}") for i, r in enumerate(disclosure.RULES)]
+    return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("private")).alias("spans"))
