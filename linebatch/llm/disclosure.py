@@ -10,7 +10,7 @@ it; at 0 the word says nothing about it.  Words above a threshold are masked
 in the texts that hold the entity.
 
 Everything runs as built-in Spark expressions.  Rows with the same text share
-an address, the SHA-256 of the text, and count as one text.
+an address, the SHA-256 of the text.
 """
 
 from __future__ import annotations
@@ -108,17 +108,18 @@ def revealing_words(documents: DataFrame, entities: DataFrame, *, text: str = "t
     """How strongly words near an entity reveal it: ``[kind, entity, word, disclosure]``.
 
     Only entities and pairs found in at least ``least`` different texts count:
-    fewer say nothing about how often the two go together.
+    fewer say nothing about how often the two go together.  Their shares are
+    those of all rows, so copies weigh alike on both sides.
     """
-    near = entities.select("kind", "entity", "address", F.explode(_words(F.col("around"))).alias("word")).distinct()
-    known = (entities.select("kind", "entity", "address").distinct().groupBy("kind", "entity").agg(F.count("*").alias("with_entity"))
-             .where(F.col("with_entity") >= least))
-    pairs = written(near.groupBy("kind", "entity", "word").agg(F.count("*").alias("together")).where(F.col("together") >= least)
-                    .join(known, ["kind", "entity"]))
-    texts = documents.select(_address(text).alias("address"), F.coalesce(text, F.lit("")).alias("text"))
-    total = texts.select("address").distinct().count()
-    spread = (texts.select("address", F.explode(_words(F.col("text"))).alias("word")).join(pairs.select("word").distinct(), "word", "left_semi")
-              .distinct().groupBy("word").agg(F.count("*").alias("with_word")))
+    addresses = documents.select(_address(text).alias("address"))
+    copies = (addresses.join(entities.select("address").distinct(), "address", "left_semi").groupBy("address").agg(F.count("*").alias("copies")))
+    near = (entities.select("kind", "entity", "address", F.explode(_words(F.col("around"))).alias("word")).distinct()
+            .join(copies, "address").groupBy("kind", "entity", "word").agg(F.count("*").alias("texts"), F.sum("copies").alias("together")))
+    known = (entities.select("kind", "entity", "address").distinct().join(copies, "address")
+             .groupBy("kind", "entity").agg(F.count("*").alias("texts"), F.sum("copies").alias("with_entity")))
+    pairs = written(near.where(F.col("texts") >= least).drop("texts").join(known.where(F.col("texts") >= least).drop("texts"), ["kind", "entity"]))
+    total = documents.count()
+    spread = documents.select(F.explode(_words(F.col(text))).alias("word")).groupBy("word").agg(F.count("*").alias("with_word"))
     shared = F.log(F.col("together") * F.lit(float(total)) / (F.col("with_entity") * F.col("with_word")))
     # An entity of every text is no secret.
     return (pairs.join(spread, "word").where(F.col("with_entity") < total)
