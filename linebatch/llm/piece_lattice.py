@@ -279,7 +279,7 @@ def encode_sampled(documents: DataFrame, model_file: str, *, key: str = "doc_id"
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = Pieces.of(model.value, sharpness)
-        for batch in batch_slices(batches, "text", 4 << 20):
+        for batch in batch_slices(batches, "text", 1 << 20):
             ids, offsets = sample(pieces, batch.column("text"), batch.column("seed").to_numpy().view(np.uint64))
             data, places = text_bytes(batch.column("text"))
             decoded, bounds = pieces.decode(ids, offsets)
@@ -287,6 +287,9 @@ def encode_sampled(documents: DataFrame, model_file: str, *, key: str = "doc_id"
             if same.all():
                 wrong = np.flatnonzero(decoded != data[places[0]:places[-1]])
                 same[np.searchsorted(bounds, wrong, side="right") - 1] = False
+            else:
+                for row in np.flatnonzero(same):
+                    same[row] = np.array_equal(decoded[bounds[row]:bounds[row + 1]], data[places[row]:places[row + 1]])
             yield pa.record_batch([batch.column("key"), int_lists(ids, offsets), pa.array(same)], names=["key", "pieces", "lossless"])
 
     rows = documents.select(F.col(key).alias("key"), F.col(text).alias("text"), F.xxhash64(key, F.lit(seed)).alias("seed"))
