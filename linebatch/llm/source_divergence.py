@@ -1,7 +1,7 @@
 """How far the vocabularies of text sources lie apart, by chunk factorization.
 
-Text is cut at white space into chunks, which are counted per document and
-summed up within each slice of documents.  Every chunk that occurs anywhere is
+Text is cut at white space into chunks, which are lower-cased, stripped of
+punctuation around them, counted per document and summed up within each slice of documents.  Every chunk that occurs anywhere is
 tokenized once; its terms are then joined back to the counts.  So the work of
 tokenizing grows with the number of different chunks, not with the corpus.
 
@@ -21,48 +21,53 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linebatch.llm.texts import batch_slices
-from linebatch.session import checkpoint_root
+from linebatch.operators.graph import written
 
 #: Letters: A-Z, a-z and every character beyond ASCII.
 TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
+#: The rest of ASCII, which chunks lose at both ends.
+_NO_LETTERS = "".join(chr(i) for i in range(128) if not chr(i).isalpha())
 SLICE_BYTES = 32 << 20
-_COUNTS = pa.schema([("lang", pa.string()), ("source", pa.string()), ("chunk", pa.string()), ("times", pa.int64()), ("documents", pa.list_(pa.int64()))])
+_COUNTS = pa.schema([("lang", pa.string()), ("chunk", pa.string()), ("documents", pa.list_(pa.int64())), ("sources", pa.list_(pa.string())),
+                     ("times", pa.list_(pa.int64()))])
+
+
+def _lists(values: pa.Array, of: np.ndarray, many: int) -> pa.Array:
+    """``values`` as one list for each of ``many`` rows; ``of``, sorted, tells where each belongs."""
+    return pa.ListArray.from_arrays(pa.array(np.searchsorted(of, np.arange(many + 1)).astype(np.int32)), values)
 
 
 def _chunk_counts(batch: pa.RecordBatch, least: int) -> pa.RecordBatch:
-    """For each group of documents, the occurrences of each chunk and the first ``least`` documents that hold it.
+    """For each language, the occurrences of each chunk by source, and the first ``least`` documents that hold it.
 
-    A row without a chunk stands for each group itself.
+    A row without a chunk lists all sources of each language.
     """
+    lang, source = (batch.column(c).dictionary_encode() for c in ("lang", "source"))
+    of_lang, of_source, sources = lang.indices.to_numpy().astype(np.int64), source.indices.to_numpy(), len(source.dictionary)
+    document = np.unique(batch.column("id").fill_null(np.iinfo(np.int64).min).to_numpy(), return_inverse=True)[1]
     pieces = pc.ascii_split_whitespace(batch.column("text"))
-    row = pc.list_parent_indices(pieces).to_numpy()
-    chunk = pc.list_flatten(pieces).dictionary_encode()
+    chunk = pc.ascii_lower(pc.utf8_trim(pc.list_flatten(pieces), characters=_NO_LETTERS)).dictionary_encode()
     many = max(len(chunk.dictionary), 1)
-    document = np.unique(batch.column("id").fill_null(np.iinfo(np.int64).min).to_numpy(), return_inverse=True)[1]
-    names = pa.Table.from_batches([batch.select(["lang", "source"])]).append_column("row", pa.array(np.arange(batch.num_rows)))
-    groups = names.group_by(["lang", "source"]).aggregate([("row", "list")])
-    members = groups.column("row_list").combine_chunks()
-    group = np.zeros(batch.num_rows, np.int64)
-    group[members.flatten().to_numpy()] = np.repeat(np.arange(len(members)), np.diff(members.offsets.to_numpy()))
-
-    per_document, times = np.unique(row * many + chunk.indices.to_numpy(), return_counts=True)
+    per_document, times = np.unique(pc.list_parent_indices(pieces).to_numpy() * many + chunk.indices.to_numpy(), return_counts=True)
     row, code = np.divmod(per_document, many)
-    cell = group[row] * many + code
+    cells, cell = np.unique(of_lang[row] * many + code, return_inverse=True)
+
     order = np.lexsort((document[row], cell))
-    cell, row, times = cell[order], row[order], times[order]
-    begins = np.diff(cell, prepend=-1) != 0
-    fresh = begins | (np.diff(document[row], prepend=-1) != 0)
-    starts = np.flatnonzero(begins)
-    nth = np.cumsum(fresh) - np.repeat(np.cumsum(fresh)[starts], np.diff(np.append(starts, len(cell))))
-    kept = fresh & (nth < least)
-    bounds = np.append(np.concatenate([[0], np.cumsum(kept)])[starts], kept.sum()).astype(np.int32)
-    documents = pa.ListArray.from_arrays(pa.array(bounds), batch.column("id").take(pa.array(row[kept])))
-    of, code = np.divmod(cell[starts], many)
-    found = pa.table({"lang": groups.column("lang").take(pa.array(of)), "source": groups.column("source").take(pa.array(of)),
-                      "chunk": chunk.dictionary.take(pa.array(code)), "times": np.add.reduceat(times, starts) if len(starts) else times,
-                      "documents": documents})
-    itself = groups.select(["lang", "source"]).append_column("chunk", pa.nulls(len(groups), pa.string())).append_column(
-        "times", pa.array(np.zeros(len(groups), np.int64))).append_column("documents", pa.nulls(len(groups), documents.type))
+    of, held = cell[order], document[row][order]
+    fresh = np.flatnonzero((np.diff(of, prepend=-1) != 0) | (np.diff(held, prepend=-1) != 0))
+    nth = np.arange(len(fresh)) - np.searchsorted(of[fresh], of[fresh])
+    fresh = fresh[nth < least]
+    documents = _lists(batch.column("id").take(pa.array(row[order][fresh])), of[fresh], len(cells))
+
+    used, place = np.unique(cell * sources + of_source[row], return_inverse=True)
+    summed = np.bincount(place, times, len(used)).astype(np.int64)
+    names = source.dictionary.take(pa.array(used % max(sources, 1)))
+    found = pa.table([lang.dictionary.take(pa.array(cells // many)), chunk.dictionary.take(pa.array(cells % many)), documents,
+                      _lists(names, used // max(sources, 1), len(cells)), _lists(pa.array(summed), used // max(sources, 1), len(cells))], names=_COUNTS.names)
+    groups, langs = np.unique(of_lang * sources + of_source), len(lang.dictionary)
+    itself = pa.table([lang.dictionary, pa.nulls(langs, pa.string()), pa.nulls(langs, pa.list_(pa.int64())),
+                       _lists(source.dictionary.take(pa.array(groups % sources)), groups // sources, langs), pa.nulls(langs, pa.list_(pa.int64()))],
+                      names=_COUNTS.names)
     return pa.concat_tables([found.cast(_COUNTS), itself.cast(_COUNTS)]).combine_chunks().to_batches()[0]
 
 
@@ -77,15 +82,16 @@ def _counter(least: int) -> Callable:
 
 def chunk_counts(documents: DataFrame, *, least: int = 3, key: str = "doc_id", text: str = "text", lang: str = "lang",
                  source: str = "source") -> DataFrame:
-    """``[lang, source, chunk, times, documents]`` for each slice of the documents; null texts and names read as ''.
+    """``[lang, chunk, documents, sources, times]`` for each slice of the documents; null texts and names read as ''.
 
-    ``documents`` lists up to ``least`` keys, enough to tell whether a chunk
-    or term is found in that many documents.  Rows that share a key are one
-    document.  Each ``lang`` and ``source`` also has rows with a null chunk.
+    ``times`` counts the chunk for each of ``sources``.  ``documents`` lists up
+    to ``least`` keys, enough to tell whether a chunk or term is found in that
+    many documents.  Rows that share a key are one document.  Rows with a null
+    chunk list all sources of a language.
     """
     rows = documents.select(F.col(key).cast("bigint").alias("id"), *(F.coalesce(F.col(c), F.lit("")).alias(name)
                                                                      for c, name in ((text, "text"), (lang, "lang"), (source, "source"))))
-    return rows.mapInArrow(_counter(least), "lang string, source string, chunk string, times bigint, documents array<bigint>")
+    return rows.mapInArrow(_counter(least), "lang string, chunk string, documents array<bigint>, sources array<string>, times array<bigint>")
 
 
 def chunk_terms(chunks: DataFrame) -> DataFrame:
@@ -119,18 +125,19 @@ def source_divergence(documents: DataFrame, *, least: int = 3, top: int = 200, k
     A source without words still has its pairs, and one with no other source
     in its language none; an empty table gives no rows.
     """
-    checkpoint_root(documents.sparkSession)
-    counted = chunk_counts(documents, least=least, key=key, text=text, lang=lang, source=source).checkpoint()
+    counted = written(chunk_counts(documents, least=least, key=key, text=text, lang=lang, source=source))
     terms = counted.where("chunk is not null").join(chunk_terms(counted.where("chunk is not null")), "chunk")
     kept = (terms.select("lang", "term", F.explode("documents").alias("document")).distinct()
             .groupBy("lang", "term").agg(F.count("*").alias("n")).where(F.col("n") >= least).select("lang", "term"))
-    used = (terms.groupBy("lang", "source", "term").agg(F.sum("times").alias("times")).join(kept, ["lang", "term"])).checkpoint()
+    per_source = F.inline(F.arrays_zip(F.col("sources").alias("source"), F.col("times").alias("times")))
+    used = written(terms.select("lang", "term", per_source).groupBy("lang", "source", "term").agg(F.sum("times").alias("times"))
+                   .join(kept, ["lang", "term"]))
 
     size = used.select("lang", "term").distinct().groupBy("lang").agg(F.count("*").alias("terms"))
     totals = used.groupBy("lang", "source").agg(F.sum("times").alias("total"))
-    groups = (counted.select("lang", "source").distinct().join(size, "lang", "left").join(totals, ["lang", "source"], "left")
-              .fillna(0, ["terms", "total"]).withColumn("rest", F.when(F.col("terms") > 0, _share("0", "total", "terms")).otherwise(1))).checkpoint()
-    shares = used.join(groups, ["lang", "source"]).select("lang", "source", "term", "times", "rest", _share("times", "total", "terms").alias("p")).checkpoint()
+    groups = written(counted.where("chunk is null").select("lang", F.explode("sources").alias("source")).distinct().join(size, "lang", "left").join(totals, ["lang", "source"], "left")
+              .fillna(0, ["terms", "total"]).withColumn("rest", F.when(F.col("terms") > 0, _share("0", "total", "terms")).otherwise(1)))
+    shares = written(used.join(groups, ["lang", "source"]).select("lang", "source", "term", "times", "rest", _share("times", "total", "terms").alias("p")))
     by_value = F.row_number().over(Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item"))
 
     # Most terms are absent from most sources and have the same share there, ``rest``.  So the sum over all terms starts
