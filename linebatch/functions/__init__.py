@@ -8,7 +8,6 @@ from linebatch.functions.parsing import (
     INT_PATTERN,
     first_space_split,
     int_reject_reason,
-    is_strict_int,
     last_space_split,
     starts_with_ascii_digit,
     strict_int,
@@ -23,6 +22,6 @@ from linebatch.functions.timeparts import hour_start
 
 __all__ = [
     "DELIMITERS", "TOKEN_PATTERN", "INT_PATTERN", "token_array", "is_blank",
-    "is_strict_int", "strict_int", "int_reject_reason", "first_space_split",
+    "strict_int", "int_reject_reason", "first_space_split",
     "last_space_split", "starts_with_ascii_digit", "hour_start",
 ]

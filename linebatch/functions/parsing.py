@@ -20,12 +20,6 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def is_strict_int(c: str | Column) -> Column:
-    """True when the string is a valid 32-bit integer in the strict form; NULL input gives false."""
-    col = _col(c)
-    return F.coalesce(col.rlike(INT_PATTERN) & col.try_cast("int").isNotNull(), F.lit(False))
-
-
 def strict_int(c: str | Column) -> Column:
     """The integer value of a strictly valid string, else NULL."""
     col = _col(c)

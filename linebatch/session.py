@@ -8,7 +8,6 @@ that setting gets a fresh folder of its own.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -77,12 +76,3 @@ def new_output_dir(spark: SparkSession, name: str) -> str:
     """Return a path that does not exist yet, under the shared folder, for one run's output."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/linebatch/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so the path can be used with ``os`` calls in tests."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)
