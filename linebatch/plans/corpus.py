@@ -15,7 +15,7 @@ from linebatch.functions.timeparts import hour_start
 from linebatch.functions.tokens import is_blank
 from linebatch.operators.ordering import top_k, total_sort
 from linebatch.operators.relational import union_all, union_distinct
-from linebatch.operators.sketches import approx_distinct
+from linebatch.operators.sketches import approx_distinct, approx_top
 from linebatch.operators.text import (
     bigrams,
     explode_distinct_tokens,
@@ -202,13 +202,8 @@ def top_words(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
 
 
 def approx_top_words(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
-    """The ``k`` most frequent tokens with their counts: ``[word, cnt double]``.
-
-    Counts come from the spilling partial aggregate of the word count, and
-    the top-k keeps at most ``k`` rows per task, so memory stays bounded
-    while the counts stay exact.
-    """
-    return top_words(spark, root, k).select("word", F.col("cnt").cast("double").alias("cnt"))
+    """About the ``k`` most frequent tokens with estimated counts, from one sketch per task: ``[word, cnt double]``."""
+    return approx_top(explode_tokens(_corpus(spark, root).select("line"), "line"), "word", k)
 
 
 def bigram_count(spark: SparkSession, root: str) -> DataFrame:

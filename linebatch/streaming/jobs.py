@@ -8,8 +8,8 @@ and running it again neither loses nor repeats rows:
 
 * append outputs go to Spark's file sink, which commits each micro-batch
   exactly once through its metadata log;
-* running aggregates keep their state in the state store and publish
-  updated rows through an upsert log (``linebatch.streaming.upsert_log``).
+* running aggregates keep their state in the state store and append the
+  rows that changed to a Parquet table (``linebatch.streaming.results``).
 
 "First arrival" de-duplication keeps, per key, the row with the smallest
 ``(ingested_at, line_id)`` as a running minimum in the state store, so it
@@ -25,7 +25,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 from linebatch.functions.timeparts import hour_start
 from linebatch.operators.text import explode_tokens
 from linebatch.sources.loaders import load_scores, score_rejects
-from linebatch.streaming.upsert_log import read_current, snapshot_if_due, upsert_writer
+from linebatch.streaming.results import append_to, read_current
 
 _TYPES = {"bigint": LongType(), "string": StringType(), "timestamp": TimestampType()}
 
@@ -58,16 +58,6 @@ def read_landed(spark: SparkSession, landing: str, schema: StructType,
     return reader.parquet(landing)
 
 
-# Batch folders an upsert log may gather before a run snapshots it, so reads stay short.
-SNAPSHOT_EVERY = 200
-
-
-def _current(spark: SparkSession, table: str, schema: StructType, keys: list[str]) -> DataFrame:
-    """Snapshot the upsert log if it is due, then read its current table."""
-    snapshot_if_due(spark, table, schema, keys, SNAPSHOT_EVERY)
-    return read_current(spark, table, schema, keys)
-
-
 def _run(spark: SparkSession, writer, checkpoint: str, state_partitions: int | None = None) -> None:
     """Process everything landed so far, then stop; progress is kept in ``checkpoint``.
 
@@ -96,16 +86,19 @@ def _run(spark: SparkSession, writer, checkpoint: str, state_partitions: int | N
 # ---------------------------------------------------------------- first arrivals
 
 def first_arrivals_stream(stream: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
-    """Update-mode stream of each key's first-arriving row so far: ``[columns...]``.
+    """Update-mode stream of each key's first-arriving row: ``[columns...]``.
 
-    The state per key is the running minimum of ``(ingested_at, line_id,
-    ...)``, an ordinary streaming aggregate kept in the state store.  It does
-    not depend on how rows are split into micro-batches or ordered within
-    one, and a later copy can never replace the row that arrived first.
+    The state per key is the smallest ``(ingested_at, line_id, ...)``, an
+    ordinary streaming aggregate.  A row passes in the micro-batch that brings
+    it, so later copies pass nothing on.  Where rows land out of order, an
+    earlier one that comes later passes too and takes the place of the first.
     """
     carried = ["ingested_at", "line_id"] + [c for c in columns if c not in keys + ["ingested_at", "line_id"]]
-    first = stream.groupBy(*keys).agg(F.min(F.struct(*carried)).alias("_first"))
-    return first.select(*[F.col(c) if c in keys else F.col(f"_first.{c}").alias(c) for c in columns])
+    # All rows of a micro-batch share this time, also when it is replayed.
+    timed = stream.withColumn("_batch_time", F.current_timestamp())
+    first = timed.groupBy(*keys).agg(F.min(F.struct(*carried, "_batch_time")).alias("_first"), F.max("_batch_time").alias("_now"))
+    return first.where("_first._batch_time = _now").select(
+        *[F.col(c) if c in keys else F.col(f"_first.{c}").alias(c) for c in columns])
 
 
 def run_dedup_redeliveries(spark: SparkSession, landing: str, table: str, checkpoint: str,
@@ -113,14 +106,13 @@ def run_dedup_redeliveries(spark: SparkSession, landing: str, table: str, checkp
                            state_partitions: int | None = None) -> DataFrame:
     """Keep, for every file line ``(path, line_no)``, its first-arriving row; later copies never replace it.
 
-    Each micro-batch appends the rows of the file lines it touched to the
-    upsert log ``table``; the current table has one row per file line.
+    Each micro-batch appends the file lines that it brings for the first time to ``table``.
     """
     stream = read_landed(spark, landing, CORPUS_SCHEMA, max_files_per_trigger)
     passed = first_arrivals_stream(stream, ["path", "line_no"], CORPUS_SCHEMA.fieldNames())
-    _run(spark, passed.writeStream.outputMode("update").foreachBatch(upsert_writer(table)),
+    _run(spark, passed.writeStream.outputMode("update").foreachBatch(append_to(table)),
          checkpoint, state_partitions)
-    return _current(spark, table, CORPUS_SCHEMA, ["path", "line_no"])
+    return read_current(spark, table, CORPUS_SCHEMA, ["path", "line_no"])
 
 
 def run_distinct_lines(spark: SparkSession, landing: str, table: str, checkpoint: str,
@@ -132,9 +124,9 @@ def run_distinct_lines(spark: SparkSession, landing: str, table: str, checkpoint
     passed = first_arrivals_stream(rows, ["line"], ["line", "line_id", "ingested_at"])
     out = passed.select("line", F.col("line_id").alias("first_line_id"),
                         F.col("ingested_at").alias("first_ingested_at"))
-    _run(spark, out.writeStream.outputMode("update").foreachBatch(upsert_writer(table)),
+    _run(spark, out.writeStream.outputMode("update").foreachBatch(append_to(table)),
          checkpoint, state_partitions)
-    return _current(spark, table, DISTINCT_LINE_SCHEMA, ["line"])
+    return read_current(spark, table, DISTINCT_LINE_SCHEMA, ["line"])
 
 
 # ---------------------------------------------------------------- running aggregates
@@ -151,9 +143,9 @@ def run_word_count(spark: SparkSession, source: str, table: str, checkpoint: str
     """Keep a word-count table current over every row landed in ``source`` (re-deliveries count)."""
     stream = read_landed(spark, source, CORPUS_SCHEMA, max_files_per_trigger)
     counts = word_count_stream(stream)
-    _run(spark, counts.writeStream.outputMode("update").foreachBatch(upsert_writer(table)),
+    _run(spark, counts.writeStream.outputMode("update").foreachBatch(append_to(table)),
          checkpoint, state_partitions)
-    return _current(spark, table, WORD_COUNT_SCHEMA, ["word"])
+    return read_current(spark, table, WORD_COUNT_SCHEMA, ["word"])
 
 
 def run_windowed_word_count(spark: SparkSession, landing: str, table: str, checkpoint: str,
@@ -171,9 +163,9 @@ def run_windowed_word_count(spark: SparkSession, landing: str, table: str, check
     counts = (tokens.groupBy(F.window("written_at", "1 hour").alias("w"), "word")
                     .agg(F.count(F.lit(1)).alias("cnt"))
                     .select(hour_start(F.col("w.start")).alias("hour"), "word", "cnt"))
-    _run(spark, counts.writeStream.outputMode("update").foreachBatch(upsert_writer(table)),
+    _run(spark, counts.writeStream.outputMode("update").foreachBatch(append_to(table)),
          checkpoint, state_partitions)
-    return _current(spark, table, HOURLY_COUNT_SCHEMA, ["hour", "word"])
+    return read_current(spark, table, HOURLY_COUNT_SCHEMA, ["hour", "word"])
 
 
 def run_score_average(spark: SparkSession, landing: str, table: str, quarantine: str,
@@ -189,12 +181,12 @@ def run_score_average(spark: SparkSession, landing: str, table: str, quarantine:
     agg = (scores.groupBy("name")
                  .agg(F.count(F.lit(1)).alias("lines"), F.sum(F.col("score").cast("bigint")).alias("_total"))
                  .select("name", "lines", F.expr("_total div lines").cast("bigint").alias("average")))
-    _run(spark, agg.writeStream.outputMode("update").foreachBatch(upsert_writer(table)),
+    _run(spark, agg.writeStream.outputMode("update").foreachBatch(append_to(table)),
          f"{checkpoint.rstrip('/')}/averages", state_partitions)
     rejects = score_rejects(read_landed(spark, landing, LINE_SCHEMA, max_files_per_trigger))
     _run(spark, rejects.writeStream.format("parquet").option("path", quarantine).outputMode("append"),
          f"{checkpoint.rstrip('/')}/quarantine", state_partitions)
-    return _current(spark, table, SCORE_AVERAGE_SCHEMA, ["name"])
+    return read_current(spark, table, SCORE_AVERAGE_SCHEMA, ["name"])
 
 
 def run_dedup_lines_merge(spark: SparkSession, landing: str, table: str, checkpoint: str,
@@ -209,9 +201,9 @@ def run_dedup_lines_merge(spark: SparkSession, landing: str, table: str, checkpo
     merged = (stream.dropDuplicates(["line_id"])
                     .groupBy("line")
                     .agg(F.min("line_id").alias("first_line_id"), F.count(F.lit(1)).alias("copies")))
-    _run(spark, merged.writeStream.outputMode("update").foreachBatch(upsert_writer(table)),
+    _run(spark, merged.writeStream.outputMode("update").foreachBatch(append_to(table)),
          checkpoint, state_partitions)
-    return _current(spark, table, MERGED_LINE_SCHEMA, ["line"])
+    return read_current(spark, table, MERGED_LINE_SCHEMA, ["line"])
 
 
 def run_word_count_incremental(spark: SparkSession, landing: str, workdir: str,
@@ -220,8 +212,8 @@ def run_word_count_incremental(spark: SparkSession, landing: str, workdir: str,
     """Word counts over landed corpus files, counting each file line ``(path, line_no)`` once.
 
     Two chained streams, each committing its own progress.  The first keeps
-    the first-arriving row of every file line (the record of counted lines,
-    an upsert log).  The second reads that log as it grows, passes each file
+    the first-arriving row of every file line (the record of counted lines).
+    The second reads that table as it grows, passes each file
     line on once (``dropDuplicates`` state), and keeps the word counts
     current.  Since files land in arrival order, the first row published for
     a file line is its final one, so a stopped run resumes without double
@@ -231,9 +223,8 @@ def run_word_count_incremental(spark: SparkSession, landing: str, workdir: str,
     lines_table = f"{root}/counted_lines"
     run_dedup_redeliveries(spark, landing, lines_table, f"{root}/checkpoints/counted_lines",
                            max_files_per_trigger, state_partitions)
-    log = spark.readStream.schema(CORPUS_SCHEMA).options(**ANY_AGE).parquet(f"{lines_table}/*/*")
-    once = log.select(*CORPUS_SCHEMA.fieldNames()).dropDuplicates(["path", "line_no"])
+    once = read_landed(spark, f"{lines_table}/*", CORPUS_SCHEMA).dropDuplicates(["path", "line_no"])
     counts = word_count_stream(once)
-    _run(spark, counts.writeStream.outputMode("update").foreachBatch(upsert_writer(f"{root}/word_counts")),
+    _run(spark, counts.writeStream.outputMode("update").foreachBatch(append_to(f"{root}/word_counts")),
          f"{root}/checkpoints/word_counts", state_partitions)
-    return _current(spark, f"{root}/word_counts", WORD_COUNT_SCHEMA, ["word"])
+    return read_current(spark, f"{root}/word_counts", WORD_COUNT_SCHEMA, ["word"])

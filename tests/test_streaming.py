@@ -6,8 +6,11 @@ import datetime as dt
 import glob
 import os
 
-from linebatch.streaming import jobs, upsert_log
+import pytest
+
+from linebatch.streaming import jobs
 from linebatch.streaming.jobs import CORPUS_SCHEMA, LINE_SCHEMA
+from linebatch.streaming.results import append_to, read_current
 
 T0 = dt.datetime(2030, 1, 1)
 
@@ -85,56 +88,44 @@ def test_windowed_counts_drop_rows_behind_the_watermark(spark, tmp_path):
     assert got == {(T0, 1), (T0 + dt.timedelta(hours=48), 1), (T0 + dt.timedelta(hours=47), 1)}
 
 
-def test_upsert_log_ignores_replayed_and_partial_attempts(spark, tmp_path):
-    from linebatch.streaming.upsert_log import read_current, upsert_writer
-
-    table = str(tmp_path / "log")
-    write = upsert_writer(table)
-    schema = "word string, cnt bigint"
+def test_rows_of_a_replayed_batch_change_nothing(spark, tmp_path):
+    table, schema = str(tmp_path / "t"), jobs.WORD_COUNT_SCHEMA
+    assert read_current(spark, table, schema, ["word"]).count() == 0
+    write = append_to(table)
     write(spark.createDataFrame([("a", 1), ("b", 2)], schema), 0)
+    # The first attempt of batch 1 stops after one of its two rows.
     write(spark.createDataFrame([("a", 3)], schema), 1)
-    # A replay of batch 1 and a partial attempt of it hold the same rows or a subset.
-    write(spark.createDataFrame([("a", 3)], schema), 1)
-    write(spark.createDataFrame([], schema), 1)
-    got = {r.word: r.cnt for r in read_current(spark, table, spark.createDataFrame([], schema).schema,
-                                               ["word"]).collect()}
-    assert got == {"a": 3, "b": 2}
-    empty = read_current(spark, str(tmp_path / "missing"), spark.createDataFrame([], schema).schema, ["word"])
-    assert empty.count() == 0
+    write(spark.createDataFrame([("a", 3), ("c", 1)], schema), 1)
+    assert {r.word: r.cnt for r in read_current(spark, table, schema, ["word"]).collect()} == {"a": 3, "b": 2, "c": 1}
 
 
-def test_upsert_log_snapshots(spark, tmp_path):
-    from linebatch.streaming.upsert_log import read_current, snapshot, upsert_writer
+def test_first_arrivals_are_stored_once(spark, tmp_path):
+    landing, work = str(tmp_path / "landing"), str(tmp_path / "work")
+    run = lambda: jobs.run_distinct_lines(spark, f"{landing}/*", f"{work}/t", f"{work}/ck")
+    land(spark, landing, corpus_rows([(1, "f", 1, "x", 0, 1), (2, "f", 2, "x", 0, 2)]), CORPUS_SCHEMA, "arrivals-0001")
+    run()
+    land(spark, landing, corpus_rows([(3, "g", 1, "x", 0, 3), (4, "g", 2, "y", 0, 4)]), CORPUS_SCHEMA, "arrivals-0002")
+    assert {r.line: r.first_line_id for r in run().collect()} == {"x": 1, "y": 4}
+    assert sorted(r.line for r in spark.read.parquet(f"{work}/t").collect()) == ["x", "y"]
 
-    table = str(tmp_path / "log")
-    write = upsert_writer(table)
-    schema = spark.createDataFrame([], "word string, cnt bigint").schema
-    write(spark.createDataFrame([("a", 1), ("b", 2)], schema), 0)
-    write(spark.createDataFrame([("a", 3)], schema), 1)
-    assert snapshot(spark, table, schema, ["word"]) == 1
-    write(spark.createDataFrame([("b", 5), ("c", 1)], schema), 2)
-    got = {r.word: r.cnt for r in read_current(spark, table, schema, ["word"]).collect()}
-    assert got == {"a": 3, "b": 5, "c": 1}
-    assert snapshot(spark, table, schema, ["word"]) == 2
-    write(spark.createDataFrame([("a", 4)], schema), 3)
-    got = {r.word: r.cnt for r in read_current(spark, table, schema, ["word"]).collect()}
-    assert got == {"a": 4, "b": 5, "c": 1}
-
-
-def test_snapshot_when_due(spark, tmp_path):
-    from linebatch.streaming.upsert_log import batches_since_snapshot, read_current, snapshot_if_due, upsert_writer
-
-    table = str(tmp_path / "log")
-    write = upsert_writer(table)
-    schema = spark.createDataFrame([], "word string, cnt bigint").schema
-    for batch, cnt in enumerate([1, 2, 3]):
-        write(spark.createDataFrame([("a", cnt)], schema), batch)
-    assert snapshot_if_due(spark, table, schema, ["word"], every=5) is None
-    assert snapshot_if_due(spark, table, schema, ["word"], every=3) == 2
-    assert batches_since_snapshot(spark, table) == 0
-    write(spark.createDataFrame([("b", 7)], schema), 3)
-    assert batches_since_snapshot(spark, table) == 1
-    assert {r.word: r.cnt for r in read_current(spark, table, schema, ["word"]).collect()} == {"a": 3, "b": 7}
+
+def test_a_run_stopped_after_writing_repeats_nothing(spark, tmp_path, monkeypatch):
+    landing, work = str(tmp_path / "landing"), str(tmp_path / "work")
+    run = lambda: jobs.run_word_count_incremental(spark, f"{landing}/*", work)
+    land(spark, landing, corpus_rows([(1, "f", 1, "a b", 0, 1), (2, "f", 2, "a", 0, 2)]), CORPUS_SCHEMA, "arrivals-0001")
+
+    def stopping(table):
+        def write(rows, batch):
+            append_to(table)(rows, batch)
+            raise RuntimeError("stopped before the batch was committed")
+
+        return write
+
+    with monkeypatch.context() as patched:
+        patched.setattr(jobs, "append_to", stopping)
+        with pytest.raises(Exception, match="stopped before"):
+            run()
+    assert {r.word: r.cnt for r in run().collect()} == {"a": 2, "b": 1}
 
 
 def test_files_with_old_modification_times_are_read(spark, tmp_path):
@@ -147,15 +138,3 @@ def test_files_with_old_modification_times_are_read(spark, tmp_path):
         nine_days_ago = os.path.getmtime(file) - 9 * 86400
         os.utime(file, (nine_days_ago, nine_days_ago))
     assert run() == {"new": 1, "old": 1}
-
-
-def test_snapshot_leaves_out_a_batch_cut_short(spark, tmp_path):
-    table, schema = str(tmp_path / "t"), jobs.WORD_COUNT_SCHEMA
-    batch = lambda rows: spark.createDataFrame(rows, schema)
-    write = upsert_log.upsert_writer(table)
-    write(batch([("a", 1), ("b", 1)]), 0)
-    # The first attempt of batch 1 stops after one of its two rows.
-    batch([("a", 2)]).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{table}/batch=1/attempt=cut")
-    assert upsert_log.snapshot(spark, table, schema, ["word"]) == 0
-    write(batch([("a", 2), ("b", 2)]), 1)
-    assert {r.word: r.cnt for r in upsert_log.read_current(spark, table, schema, ["word"]).collect()} == {"a": 2, "b": 2}
