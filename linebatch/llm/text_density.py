@@ -36,13 +36,15 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span "
                    "strike strong sub sup time tt u var wbr img".split())
 NEVER_TEXT = frozenset("button select noscript template svg math object audio video canvas script style".split())
-ASIDE = frozenset("head header nav footer aside menu dialog".split())
+ASIDE = frozenset("head header nav footer aside menu dialog form".split())
 STORY = frozenset("body main article p".split())
 PROSE = frozenset("h1 h2 h3 h4 h5 h6 p".split())
 NOT_ARTICLE = frozenset("ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments "
                         "consent cookie cookies disqus footer masthead menu modal nav navbar navigation newsletter notice "
-                        "popup promo related replies reply respond share sharing sidebar social sponsor sponsored subscribe "
+                        "popup promo related replies reply respond share sharing sidebar signup social sponsor sponsored subscribe "
                         "toolbar widget complementary contentinfo search".split())
+#: Parts of class names that tell how an element looks or what surrounds it, not what it is.
+STATES = frozenset("has is with without no not open opened closed on off enabled disabled active hidden visible".split())
 #: An element of the first kind ends when one of the second begins inside it.
 ENDS = {"p": frozenset("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav ol "
                        "p pre section table ul".split()),
@@ -66,13 +68,20 @@ class Element:
 
 
 def _aside(tag: str, attributes: str, parent: Element) -> bool:
-    """Whether an element says that it stands beside the article: by its tag, or by a whole class name, id or role."""
+    """Whether an element says that it stands beside the article: by its tag, or by a class name, id or role.
+
+    The first or last part of a name counts, as in ``comment-list`` and ``site-footer``.
+    """
     if tag in ASIDE and (tag != "header" or not _enclosing(parent, ("article", "main"))):
         return True
     if tag in ("html", "body", "main", "article"):
         return False
-    return bool(attributes) and any(
-        not NOT_ARTICLE.isdisjoint("".join(found).lower().split()) for found in LABELS.findall(attributes))
+    return bool(attributes) and any(_names_aside(name) for found in LABELS.findall(attributes) for name in "".join(found).lower().split())
+
+
+def _names_aside(name: str) -> bool:
+    parts = [part for part in re.split("[-_]+", name) if part]
+    return bool(parts) and STATES.isdisjoint((parts[0], parts[-1])) and not NOT_ARTICLE.isdisjoint((parts[0], parts[-1]))
 
 
 def _enclosing(element: Element | None, tags: tuple[str, ...]) -> Element | None:

@@ -49,3 +49,14 @@ def test_density_sets_the_extent_where_tags_name_an_article():
     menu = f"<nav><ul>{'<li><a href=/>Home</a></li>' * 9}</ul></nav>"
     assert main_text(f"<body>{menu}<main><div>{story}</div><div>{links}</div></main></body>") == f"{BODY} {BODY}"
     assert main_text(f"<body>{menu}<article><h1>Head</h1><p><b>{BODY}</b> {BODY}</p><p>End.</p></article></body>") == f"Head {BODY} {BODY} End."
+
+
+def test_forms_and_compound_names_inside_the_story():
+    story = f"<h1>Head</h1><p>{BODY}</p>"
+    for beside in ('<form><label>Your email address</label><input name="e"><p>We never share it.</p></form>',
+                   f'<div class="comment-list"><p>First! {BODY[:80]}</p></div>', '<div id="comment-17"><p>I was there too.</p></div>',
+                   '<div class="ad-slot"><p>Buy two, pay one.</p></div>', '<section class="article__related"><p>Read this next.</p></section>',
+                   '<div class="cookie_notice"><p>We use cookies.</p></div>'):
+        assert main_text(f"<body><article>{story}{beside}<p>{BODY}</p></article></body>") == f"Head {BODY} {BODY}", beside
+    for kept in ("has-sidebar", "comments-open", "no-ads", "search-off", "lead-text"):
+        assert main_text(f'<body><article>{story}<div class="{kept}"><p>A short part.</p></div></article></body>') == f"Head {BODY} A short part.", kept
