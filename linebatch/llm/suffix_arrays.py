@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 from linebatch.llm.texts import ALPHANUMERIC, batch_slices, hashed_words
 
 BLOCK_BYTES = 32 << 20
+#: Pairs of places in texts and items that are compared at once.
+PAIRS_AT_ONCE = 1 << 20
 
 
 @dataclass
@@ -107,15 +109,17 @@ class Shard:
         return low, high
 
 
-def verbatim_matches(hashes: np.ndarray, rows: np.ndarray, items: TestItems) -> np.ndarray:
-    """The longest verbatim matches between texts and test items.
+def verbatim_matches(hashes: np.ndarray, rows: np.ndarray, items: TestItems) -> tuple[np.ndarray, np.ndarray]:
+    """Where texts repeat test items word for word.
 
-    One row per match: text, first word in the text, item, first word in the
-    item, number of words.  A match is as long as it can be at both ends.
+    First the spans of words inside any match: text, first word, word after
+    the last.  Then the longest match of each text and item that share one:
+    text, first word in the text, item, first word in the item, number of words.
     """
     lengths = np.diff(items.offsets)
+    spans, longest = np.zeros((0, 3), np.int64), np.zeros((0, 5), np.int64)
     if not len(hashes) or not lengths.any():
-        return np.zeros((0, 5), np.int64)
+        return spans, longest
     shard = Shard(hashes, rows, items)
     # A 0 follows each item too.
     item_of = np.repeat(np.arange(len(lengths)), lengths)
@@ -124,26 +128,62 @@ def verbatim_matches(hashes: np.ndarray, rows: np.ndarray, items: TestItems) ->
     ranks[places] = items.words
     left = items.offsets[1:][item_of] - np.arange(len(items.words))
     least = np.minimum(items.window, lengths)[item_of]
-    found = []
+    edges = np.zeros(len(shard.ranks) + 1, np.int64)
+    text_packs, item_packs = (shard.packed(r, np.arange(len(r) - shard.each)) for r in (shard.ranks, ranks))
     for length in np.unique(least):
         tried = np.flatnonzero((least == length) & (left >= length))
         low, high = shard.search(ranks, places[tried], int(length))
-        many = high - low
-        within = np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many)
-        start = shard.suffixes[np.repeat(low, many) + within]
-        word = np.repeat(tried, many)
-        begins = (start == 0) | (shard.ranks[start - 1] == 0) | (shard.ranks[start - 1] != ranks[places[word] - 1])
-        start, word = start[begins], word[begins]
-        size = np.full(len(start), length)
-        grows = np.arange(len(start))
-        while len(grows):
-            a, b = shard.ranks[start[grows] + size[grows]], ranks[places[word[grows]] + size[grows]]
-            grows = grows[(a == b) & (a > 0)]
-            size[grows] += 1
-        text = np.searchsorted(shard.text_starts, start, side="right") - 1
-        item = item_of[word]
-        found.append(np.stack([text, start - shard.text_starts[text], item, word - items.offsets[item], size], 1))
-    return np.concatenate(found)
+        tried, low, high = (x[high > low] for x in (tried, low, high))
+        if not len(tried):
+            continue
+        # Suffixes that begin with the same window form one range, and ranges of one length do not overlap.
+        first, which = np.unique(low, return_inverse=True)
+        many = np.zeros(len(first), np.int64)
+        many[which] = high - low
+        group = np.repeat(np.arange(len(first)), many)
+        start = shard.suffixes[_ranges(first, many)]
+        edges[start] += 1
+        edges[start + length] -= 1
+        # A match that could begin a word earlier is left to the window before: within a range, suffixes are sorted by the word
+        # before them, so those after the item's own word are passed over at once.
+        before = np.where(start > 0, shard.ranks[start - 1], 0)
+        key = group << shard.bits | before
+        order = np.argsort(key, kind="stable")
+        start, key = start[order], key[order]
+        ends = np.cumsum(many)
+        own = np.where(places[tried] > 0, ranks[places[tried] - 1], 0)
+        skip_from = np.searchsorted(key, which << shard.bits | own)
+        skip_to = np.where(own > 0, np.searchsorted(key, which << shard.bits | own, side="right"), skip_from)
+        begin = np.concatenate([ends[which] - many[which], skip_to])
+        size = np.concatenate([skip_from, ends[which]]) - begin
+        word = np.concatenate([tried, tried])
+        part = np.cumsum(size) // PAIRS_AT_ONCE
+        for some in np.split(np.arange(len(part)), np.flatnonzero(np.diff(part)) + 1):
+            at, of = start[_ranges(begin[some], size[some])], np.repeat(word[some], size[some])
+            words = np.full(len(at), length)
+            grows = np.flatnonzero(left[of] >= length + shard.each)
+            while len(grows):
+                grows = grows[text_packs[at[grows] + words[grows]] == item_packs[places[of[grows]] + words[grows]]]
+                words[grows] += shard.each
+                grows = grows[left[of[grows]] >= words[grows] + shard.each]
+            grows = np.arange(len(at))
+            while len(grows):
+                a, b = shard.ranks[at[grows] + words[grows]], ranks[places[of[grows]] + words[grows]]
+                grows = grows[(a == b) & (a > 0)]
+                words[grows] += 1
+            text, item = np.searchsorted(shard.text_starts, at, side="right") - 1, item_of[of]
+            longest = np.concatenate([longest, np.stack([text, at - shard.text_starts[text], item, of - items.offsets[item], words], 1)])
+            longest = longest[np.lexsort((longest[:, 3], longest[:, 1], -longest[:, 4], longest[:, 2], longest[:, 0]))]
+            longest = longest[np.any(np.diff(longest[:, [0, 2]], axis=0, prepend=-1) != 0, axis=1)]
+    hit = np.diff((np.cumsum(edges) > 0).astype(np.int8), prepend=0)
+    begins, stops = np.flatnonzero(hit == 1), np.flatnonzero(hit == -1)
+    text = np.searchsorted(shard.text_starts, begins, side="right") - 1
+    return np.stack([text, begins - shard.text_starts[text], stops - shard.text_starts[text]], 1), longest
+
+
+def _ranges(begin: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The numbers from each of ``begin`` on, ``size`` of them, one after the other."""
+    return np.arange(size.sum()) + np.repeat(begin - np.cumsum(size) + size, size)
 
 
 def _blocks(benchmark: DataFrame, item_id: str, text: str, window: int, most: int) -> Iterator[TestItems]:
@@ -155,17 +195,19 @@ def _blocks(benchmark: DataFrame, item_id: str, text: str, window: int, most: in
         yield TestItems.of([r.id for r in rows], [r.text for r in rows], window)
 
 
-def _covered(matches: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Per text, how many of its words lie in a match."""
-    edges = np.zeros(rows[-1] + 1, np.int64)
-    start = rows[matches[:, 0]] + matches[:, 1]
-    np.add.at(edges, start, 1)
-    np.add.at(edges, start + matches[:, 4], -1)
-    before = np.concatenate([[0], np.cumsum(np.cumsum(edges[:-1]) > 0)])
-    return before[rows[1:]] - before[rows[:-1]]
+_SPAN = pa.struct([("begin", pa.int64()), ("end", pa.int64())])
+_MATCH = pa.struct([("item_id", pa.string()), ("item_word", pa.int64()), ("doc_word", pa.int64()), ("words", pa.int64())])
 
 
-_MATCH = pa.struct([("item_id", pa.string()), ("item_word", pa.int64()), ("doc_word", pa.int64()), ("words", pa.int64())])
+def _with_earlier(earlier: pa.ListArray, text: np.ndarray, values: list[pa.Array]) -> pa.ListArray:
+    """The lists of ``earlier`` with new structs added to the list of ``text``, which is sorted."""
+    kind = earlier.type.value_type
+    added = pa.StructArray.from_arrays([v.cast(f.type) for v, f in zip(values, kind, strict=True)], fields=list(kind))
+    old = earlier.flatten()
+    of = np.concatenate([np.repeat(np.arange(len(earlier)), np.diff(earlier.offsets.to_numpy())), text])
+    order = np.argsort(of, kind="stable")
+    every = pa.concat_arrays([old.cast(kind), added]).take(pa.array(order))
+    return pa.ListArray.from_arrays(pa.array(np.searchsorted(of[order], np.arange(len(earlier) + 1)).astype(np.int32)), every)
 
 
 def _finder(block) -> Callable:
@@ -174,48 +216,41 @@ def _finder(block) -> Callable:
         names = np.array([str(i) for i in items.ids] or [""], object)
         for batch in batch_slices(batches, "text"):
             hashes, rows = hashed_words(batch.column("text"), ALPHANUMERIC)
-            found = verbatim_matches(hashes, rows, items)
-            earlier, of = batch.column("matches"), np.zeros(0, np.int64)
-            if earlier.values is not None and len(earlier.flatten()):
-                of = np.repeat(np.arange(len(earlier)), np.diff(earlier.offsets.to_numpy()))
-                old = earlier.flatten()
-                parts = [old.field(k).to_numpy(zero_copy_only=False) for k in range(4)]
-                spans = np.stack([of, parts[2], of * 0, parts[1], parts[3]], 1).astype(np.int64)
-                ids, every = np.concatenate([parts[0], names[found[:, 2]]]), np.concatenate([spans, found])
-            else:
-                ids, every = names[found[:, 2]], found
-            order = np.lexsort((every[:, 3], every[:, 1], every[:, 0]))
-            ids, every = ids[order], every[order]
-            matches = pa.StructArray.from_arrays(
-                [pa.array(ids, pa.string()), *(pa.array(every[:, k]) for k in (3, 1, 4))], fields=list(_MATCH))
-            offsets = np.searchsorted(every[:, 0], np.arange(len(rows))).astype(np.int32)
-            yield pa.record_batch(
-                [batch.column("key"), batch.column("text"), pa.array(np.diff(rows)), pa.array(_covered(every, rows)),
-                 pa.ListArray.from_arrays(pa.array(offsets), matches)],
-                names=["key", "text", "n_words", "n_hit", "matches"])
+            spans, longest = verbatim_matches(hashes, rows, items)
+            hits = _with_earlier(batch.column("hits").cast(pa.list_(_SPAN)), spans[:, 0], [pa.array(spans[:, k]) for k in (1, 2)])
+            matches = _with_earlier(batch.column("matches").cast(pa.list_(_MATCH)), longest[:, 0],
+                                    [pa.array(names[longest[:, 2]], pa.string()), *(pa.array(longest[:, k]) for k in (3, 1, 4))])
+            yield pa.record_batch([batch.column("key"), batch.column("text"), pa.array(np.diff(rows)), hits, matches],
+                                  names=["key", "text", "n_words", "hits", "matches"])
 
     return find
 
 
+#: Words inside the spans, each counted once where spans of different test items overlap.
+_N_HIT = """aggregate(array_sort(hits), struct(0L as upto, 0L as n),
+    (s, h) -> struct(greatest(s.upto, h.end) as upto, s.n + greatest(0L, h.end - greatest(s.upto, h.begin)) as n), s -> s.n)"""
+
+
 def find_leaks(documents: DataFrame, benchmark: DataFrame, *, key: str = "doc_id", text: str = "text",
                item_id: str = "item_id", item_text: str = "text", window: int = 10,
                block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """The verbatim matches of each document with the test items: one row per document row.
 
     Returns ``key``, ``n_words``, ``n_hit`` (words inside a match) and
-    ``matches``: the longest matches with the item's id as text, where they
-    begin in item and document, and their length in words.  A null text has no
+    ``matches``: for each item found, the longest match with the item's id as
+    text, where it begins in item and document, and its length in words.  A null text has no
     words.  Items without words match nothing; repeated items match each.
     """
     context = documents.sparkSession.sparkContext
     kind = documents.schema[key].dataType.simpleString()
     match = "array<struct<item_id:string,item_word:bigint,doc_word:bigint,words:bigint>>"
+    span = "array<struct<begin:bigint,end:bigint>>"
     found = documents.select(F.col(key).alias("key"), F.col(text).alias("text"), F.lit(0).cast("bigint").alias("n_words"),
-                             F.lit(0).cast("bigint").alias("n_hit"), F.expr(f"cast(array() as {match})").alias("matches"))
+                             F.expr(f"cast(array() as {span})").alias("hits"), F.expr(f"cast(array() as {match})").alias("matches"))
     for items in _blocks(benchmark, item_id, item_text, window, block_bytes):
         found = found.mapInArrow(_finder(context.broadcast(items)),
-                                 f"key {kind}, text string, n_words bigint, n_hit bigint, matches {match}")
-    return found.select(F.col("key").alias(key), "n_words", "n_hit", "matches")
+                                 f"key {kind}, text string, n_words bigint, hits {span}, matches {match}")
+    return found.select(F.col("key").alias(key), "n_words", F.expr(_N_HIT).alias("n_hit"), "matches")
 
 
 def remove_leaked(documents: DataFrame, benchmark: DataFrame, *, text: str = "text", item_id: str = "item_id",
@@ -228,7 +263,7 @@ def remove_leaked(documents: DataFrame, benchmark: DataFrame, *, text: str = "te
             for batch in batch_slices(batches, text):
                 hashes, rows = hashed_words(batch.column(text), ALPHANUMERIC)
                 leaked = np.zeros(batch.num_rows, bool)
-                leaked[verbatim_matches(hashes, rows, block.value)[:, 0]] = True
+                leaked[verbatim_matches(hashes, rows, block.value)[0][:, 0]] = True
                 yield batch.filter(pa.array(~leaked))
 
         return keep

@@ -5,7 +5,12 @@ from __future__ import annotations
 import random
 import re
 
-from linebatch.llm.suffix_arrays import find_leaks, remove_leaked
+import numpy as np
+import pyarrow as pa
+
+from linebatch.llm.suffix_arrays import TestItems as Items
+from linebatch.llm.suffix_arrays import find_leaks, remove_leaked, verbatim_matches
+from linebatch.llm.texts import ALPHANUMERIC, hashed_words
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -60,3 +65,29 @@ def test_matches_say_where_they_lie(spark):
     documents = spark.createDataFrame([(1, f"x y {passage} z")], "doc_id bigint, text string")
     benchmark = spark.createDataFrame([("q", f"u {passage}")], "item_id string, text string")
     assert [tuple(m) for m in find_leaks(documents, benchmark).first().matches] == [("q", 1, 2, 15)]
+
+
+def test_longest_match_of_each_text_and_item():
+    texts, items = invented(7)
+    hashes, rows = hashed_words(pa.array([t for _, t in texts], pa.string()), ALPHANUMERIC)
+    known = [(key, text) for key, text in items if text is not None]
+    found = verbatim_matches(hashes, rows, Items.of([k for k, _ in known], [t for _, t in known], 10))[1]
+    want = {}
+    for t, (_, text) in enumerate(texts):
+        for i, (_, item) in enumerate(known):
+            a, b = words(text), words(item)
+            best, above = 0, [0] * (len(b) + 1)
+            for x in a:
+                above = [0] + [above[k] + 1 if x == y else 0 for k, y in enumerate(b)]
+                best = max(best, *above)
+            if b and best >= min(10, len(b)):
+                want[t, i] = best
+    assert {(t, i): n for t, _, i, _, n in found.tolist()} == want and len(found) == len(want)
+
+
+def test_a_million_equal_words():
+    items = Items.of(["zeros", "pairs"], ["0 " * 1000, "0 1 " * 500], 10)
+    hashes, rows = hashed_words(pa.array(["0 " * 1_000_000, "0 1 " * 100_000, "1 " * 50]), ALPHANUMERIC)
+    spans, longest = verbatim_matches(hashes, rows, items)
+    assert spans.tolist() == [[0, 0, 1_000_000], [1, 0, 200_000]]
+    assert np.array_equal(longest[:, [0, 2, 4]], [[0, 0, 1000], [1, 1, 1000]])
