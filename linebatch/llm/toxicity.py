@@ -22,6 +22,9 @@ from linebatch.llm.texts import ALPHANUMERIC, LOWER, batch_slices, hash_spans, r
 
 #: Beginnings of words that count as terms, in bytes: they join the forms of one stem.
 STEMS = (4, 5, 6)
+#: How much more clearly than either of its terms a pair must tell the labels apart, in chi-squared.
+#: Among two million pairs without any effect, less than one reaches this.
+PAIR_GAIN = 30
 
 
 def terms(column: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -59,6 +62,12 @@ def _sums(values: np.ndarray, group: np.ndarray, groups: int) -> np.ndarray:
     return out
 
 
+def _chi_squared(hit: np.ndarray, seen: np.ndarray, ones: float, n: int) -> np.ndarray:
+    """How clearly presence in ``seen`` of ``n`` texts, ``hit`` of them among the ``ones`` with label 1, depends on the label."""
+    expected = seen * (ones / n)
+    return (hit - expected) ** 2 * n / np.maximum(expected * (1 - ones / n) * (n - seen), 1e-9)
+
+
 @dataclass
 class FactorizationMachine:
     """Logistic second-order factorization machine over the presence of terms."""
@@ -83,7 +92,10 @@ class FactorizationMachine:
     @classmethod
     def fit(cls, texts: pa.Array, labels: np.ndarray, *, most_terms: int = 2000, rank: int = 4, steps: int = 300,
             rate: float = 0.05, decay: float = 1e-3) -> FactorizationMachine:
-        """Fit to ``labels`` (0 or 1) over the terms that tell them apart best; without both labels, their rate alone."""
+        """Fit to ``labels`` (0 or 1) over the terms that tell them apart best, alone or in pairs.
+
+        Pairs are looked for among the ``most_terms`` most frequent terms.  Without both labels the score is their rate.
+        """
         n, ones = len(labels), float(labels.sum())
         prior = float(np.log((ones + 0.5) / (n - ones + 0.5))) if ones else -30.0
         model = cls(np.zeros(0, np.uint64), prior, np.zeros(0), np.zeros((0, rank)))
@@ -98,11 +110,19 @@ class FactorizationMachine:
             counted.append((some, times, np.bincount(place, labels[first + row], len(some))))
         found, place = np.unique(np.concatenate([c[0] for c in counted]), return_inverse=True)
         seen, hit = (np.bincount(place, np.concatenate([c[k] for c in counted]), len(found)) for k in (1, 2))
-        # Chi-squared of presence against the label.
-        expected = seen * ones / n
-        chi = (hit - expected) ** 2 * n / np.maximum(expected * (1 - ones / n) * (n - seen), 1e-9)
-        chosen = np.flatnonzero((seen >= 3) & (chi >= 15))
-        chosen = np.sort(chosen[np.argsort(-chi[chosen], kind="stable")[:most_terms]])
+        alone = _chi_squared(hit, seen, ones, n)
+        chosen = np.flatnonzero((seen >= 3) & (alone >= 15))
+        chosen = chosen[np.argsort(-alone[chosen], kind="stable")[:most_terms]]
+        frequent = np.sort(np.argsort(-seen, kind="stable")[:most_terms])
+        present = np.zeros((n, len(frequent)), np.float32)
+        for first, end in slices:
+            row, term = terms(texts.slice(first, end - first), found[frequent])
+            present[first + row, term] = 1
+        together = _chi_squared(present[labels > 0].T @ present[labels > 0], present.T @ present, ones, n)
+        together -= np.maximum.outer(alone[frequent], alone[frequent])
+        np.fill_diagonal(together, 0)
+        chosen = np.union1d(chosen, frequent[together.max(axis=1, initial=0) >= PAIR_GAIN])
+        del present, together
         model.terms, model.weights = found[chosen], np.zeros(len(chosen))
         present = [(first, *terms(texts.slice(first, end - first), model.terms)) for first, end in slices]
         row, term = np.concatenate([first + row for first, row, _ in present]), np.concatenate([term for _, _, term in present])

@@ -68,6 +68,15 @@ def test_pairs_say_what_single_terms_do_not():
     assert score[0] > 0.9 and (score[1:] < 0.3).all()
 
 
+def test_terms_that_matter_only_in_pairs():
+    # Made-up words: each of the two is as common in toxic texts as in clean ones.
+    rows = [(a, b, i) for i in range(100) for a in (0, 1) for b in (0, 1)]
+    texts = [f"{'insultword' if a else 'plain'} {'groupword' if b else 'other'} filler{i % 7}" for a, b, i in rows]
+    model = FactorizationMachine.fit(pa.array(texts), np.array([float(a == b) for a, b, _ in rows]))
+    score = model.score(pa.array(["insultword groupword", "plain other", "insultword other", "plain groupword"]))
+    assert (score[:2] > 0.9).all() and (score[2:] < 0.1).all()
+
+
 def test_without_two_labels_the_score_is_their_rate():
     for labels in ([], [0.0, 0.0]):
         model = FactorizationMachine.fit(pa.array(["a"] * len(labels), pa.string()), np.array(labels))
