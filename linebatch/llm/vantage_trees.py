@@ -4,15 +4,17 @@ A tree splits its vectors by their distance from one of them.  The triangle
 inequality bounds how near a branch can come to a query; a branch is left out
 when that bound, times ``relax``, exceeds the k-th distance found so far.
 ``relax=1`` gives exact results, more gives faster and less complete ones.
-Queries are a stated set of rows, searched in every shard in blocks.
+Queries are a stated set of rows.  They reach each shard after its vectors, so
+that its tree is built once and searched as they stream by.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -87,47 +89,81 @@ class Search:
                 self.visit(branch, who[mine & open_])
 
 
-def _matrix(column: pd.Series) -> np.ndarray:
-    return np.array(column.tolist(), np.float64)
+class ShardIndex:
+    """The vectors of one length in a shard; the tree is built at the first search."""
+
+    def __init__(self, length: int):
+        self.length, self.parts, self.tree = length, [], None
+
+    def add(self, ids: np.ndarray, vectors: np.ndarray) -> None:
+        self.parts.append((ids, vectors))
+
+    def _build(self) -> None:
+        ids, vectors = (np.concatenate(p) for p in zip(*self.parts, strict=True)) if self.parts else (np.zeros(0, np.int64), np.zeros((0, self.length)))
+        self.parts.clear()
+        # Rows come in order of id and vector, so the first of each id is the smallest.
+        fresh = np.diff(ids, prepend=ids[:1] - 1) != 0
+        self.ids, self.vectors = ids[fresh], vectors[fresh]
+        self.tree = build(self.vectors, np.random.default_rng(0).permutation(len(self.ids)))
+
+    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int, relax: float) -> pa.RecordBatch:
+        """``[query_id, id, score]`` of the ``k`` nearest rows of the shard for each query."""
+        if self.tree is None:
+            self._build()
+        found = []
+        for at in range(0, len(query_ids) if len(self.ids) else 0, SEARCHED_AT_ONCE):
+            own = query_ids[at:at + SEARCHED_AT_ONCE]
+            state = Search(self.vectors, self.ids, queries[at:at + SEARCHED_AT_ONCE], own, k, relax)
+            state.visit(self.tree, np.arange(len(own)))
+            query, place = np.nonzero(np.isfinite(state.score))
+            found.append((own[query], state.found[query, place], state.score[query, place]))
+        columns = [np.concatenate(c) for c in zip(*found, strict=True)] if found else [np.zeros(0, np.int64)] * 2 + [np.zeros(0)]
+        return pa.record_batch([pa.array(c) for c in columns], names=["query_id", "id", "score"])
 
 
 def nearest(embeddings: DataFrame, queries: Column, *, k: int = 10, relax: float = 1.0, key: str = "vec_id",
-            vector: str = "embedding", shard_rows: int = 10_000, block_rows: int = 10_000) -> DataFrame:
+            vector: str = "embedding", shard_rows: int = 10_000, shard_bytes: int = 64 << 20) -> DataFrame:
     """The ``k`` nearest rows of ``embeddings`` for each of its rows that meets ``queries``, itself left out.
 
     Returns ``query_id``, ``rank`` from 1, ``key`` and ``score``, the Euclidean
     distance.  Null and zero vectors and those with a null or non-finite
     component take no part, nor do rows with a null key; vectors are compared
-    with those of their own length.  Keys must be unique.
+    with those of their own length.  Rows that repeat a key count as one, with
+    the smallest of their vectors.
+
+    Every shard receives all queries.  Shards hold about ``shard_rows`` rows, or
+    more where the queries' copies would outgrow the table, but at most about
+    ``shard_bytes`` of components.
     """
     usable = (F.col(key).isNotNull() & (F.size(vector) > 0)
               & F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(vector, lambda x: x != 0))
     rows = embeddings.where(usable)
-    columns = [F.col(key).cast("bigint").alias("id"), F.col(vector).cast("array<double>").alias("vector"), F.size(vector).alias("length")]
-    total, asked = rows.agg(F.count("*"), F.count(F.when(queries, 1))).first()
-    shards, blocks = -(-total // shard_rows) or 1, -(-asked // block_rows) or 1
-    candidates = (rows.select(*columns).withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int"))
-                  .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))))
-    asking = (rows.where(queries).select(*columns).withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int"))
-              .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))))
-
-    def search(own: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
-        out = []
-        if len(own) and len(asked):
-            own = own.sort_values("id")
-            vectors, ids = _matrix(own["vector"]), own["id"].to_numpy()
-            tree = build(vectors, np.random.default_rng(0).permutation(len(ids)))
-            for at in range(0, len(asked), SEARCHED_AT_ONCE):
-                some = asked.iloc[at:at + SEARCHED_AT_ONCE]
-                state = Search(vectors, ids, _matrix(some["vector"]), some["id"].to_numpy(), k, relax)
-                state.visit(tree, np.arange(len(some)))
-                query, place = np.nonzero(np.isfinite(state.score))
-                out.append(pd.DataFrame({"query_id": some["id"].to_numpy()[query], "id": state.found[query, place],
-                                         "score": state.score[query, place]}))
-        return pd.concat(out) if out else pd.DataFrame({"query_id": [], "id": [], "score": []})
-
-    group = ["length", "shard", "block"]
-    found = candidates.groupBy(group).cogroup(asking.groupBy(group)).applyInPandas(search, "query_id bigint, id bigint, score double")
+    columns = [F.col(key).cast("bigint").alias("id"), F.col(vector).cast("array<double>").alias("vector")]
+    total, asked, components = rows.agg(F.count("*"), F.count(F.when(queries, 1)), F.sum(F.size(vector))).first()
+    shards = max(1, -(-8 * (components or 0) // shard_bytes), min(-(-total // shard_rows), total // max(asked, 1)))
+    own = rows.select(*columns, F.lit(False).alias("asks")).withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int"))
+    asking = (rows.where(queries).select(*columns).groupBy("id").agg(F.min("vector").alias("vector"))
+              .select("id", "vector", F.lit(True).alias("asks"), F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard")))
+    placed = (own.unionByName(asking).withColumn("length", F.size("vector")).repartitionById(shards, "shard")
+              .sortWithinPartitions("length", "asks", "id", "vector").select("length", "asks", "id", "vector"))
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index = None
+        for batch in batches:
+            lengths, asks, ids = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("length", "asks", "id"))
+            edges = np.flatnonzero((np.diff(lengths) != 0) | (np.diff(asks.astype(np.int8)) != 0)) + 1
+            for first, end in zip([0, *edges], [*edges, len(ids)], strict=True):
+                if first == end:
+                    continue
+                if index is None or index.length != lengths[first]:
+                    index = ShardIndex(int(lengths[first]))
+                vectors = batch.column("vector").slice(first, end - first).flatten().to_numpy().reshape(-1, index.length)
+                if asks[first]:
+                    yield index.search(ids[first:end], vectors, k, relax)
+                else:
+                    index.add(ids[first:end], vectors)
+
+    found = placed.mapInArrow(search, "query_id bigint, id bigint, score double")
     order = Window.partitionBy("query_id").orderBy("score", "id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", F.col("id").alias(key), "score"))

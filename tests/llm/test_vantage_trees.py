@@ -28,9 +28,9 @@ def test_exact_search_finds_the_nearest(spark):
         away = np.sqrt(np.square(points - points[query]).sum(1))
         order = [i for i in np.lexsort((np.arange(len(rows)), away)) if i != query][:10]
         want[query] = [(rank, int(i), float(away[i])) for rank, i in enumerate(order, 1)]
-    for shard_rows, block_rows in ((10_000, 10_000), (400, 4)):
+    for shard_rows in (10_000, 400):
         got = {}
-        for r in nearest(table, F.col("vec_id") % 100 == 0, shard_rows=shard_rows, block_rows=block_rows).collect():
+        for r in nearest(table, F.col("vec_id") % 100 == 0, shard_rows=shard_rows).collect():
             got.setdefault(r.query_id, []).append((r["rank"], r.vec_id, r.score))
         assert got.keys() == want.keys()
         for query, found in got.items():
@@ -47,3 +47,13 @@ def test_relaxed_search_and_few_candidates(spark):
     assert len(near(1.2) & exact) >= 0.9 * len(exact)
     few = nearest(table.where("vec_id in (0, 1, 2)"), F.col("vec_id") == 0)
     assert [r["rank"] for r in few.orderBy("rank").collect()] == [1, 2]
+
+
+def test_repeated_rows_and_other_lengths_and_columns(spark):
+    schema = "vec_id bigint, embedding array<double>, id int, length int, shard int, rank int"
+    rows = [(0, [1.0, 1.0]), (1, [1.0, 2.0]), (1, [1.0, 2.0]), (2, [1.0, 4.0]), (2, [9.0, 9.0]), (0, [1.0, 1.0]), (3, [1.0, 1.0, 1.0]), (4, [2.0, 1.0])]
+    table = spark.createDataFrame([(*r, 7, 7, 7, 7) for r in rows], schema)
+    for shard_bytes in (1 << 20, 40):
+        found = nearest(table, F.col("vec_id") == 0, shard_bytes=shard_bytes)
+        assert sorted(tuple(r) for r in found.collect()) == [(0, 1, 1, 1.0), (0, 2, 4, 1.0), (0, 3, 2, 3.0)]
+    assert nearest(table.limit(0), F.col("vec_id") == 0).collect() == []
