@@ -1,10 +1,10 @@
 """Language identification with a bidirectional gated recurrent network over bytes.
 
-The network reads the bytes of each word from both ends, labels every byte
-with a language, and a document's probabilities are the mean over all its
-bytes.  Its state begins anew at each word, so a word's labels are the same
-wherever it stands and each distinct word of a batch is read once.  Training
-is backpropagation through time in numpy on a bounded sample of words.
+The network reads whole texts from both ends and labels every byte with a
+language; a document's probabilities are the mean over all its bytes.  Texts
+are read in windows that overlap, so that each byte is labelled with context
+on both sides and long texts take no more memory than short ones.  Training is
+backpropagation through time in numpy on a bounded sample of passages.
 """
 
 from __future__ import annotations
@@ -18,25 +18,56 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linebatch.llm.texts import ALPHANUMERIC, LOWER, batch_slices, hash_spans, text_bytes, word_bounds
+from linebatch.llm.texts import LOWER, batch_slices, text_bytes
 
-LETTERS = ALPHANUMERIC.copy()
-LETTERS[ord("0"):ord("9") + 1] = False
-#: Longer words are read in pieces of so many bytes.
-PIECE = 48
+#: Bytes that a window labels, and those it reads before and after them.
+WINDOW, CONTEXT = 448, 32
+#: Bytes of a passage to learn from.
+PASSAGE = 16
+#: Windows that are read side by side.
+READ_AT_ONCE = 2048
+#: Fills up short windows; no text holds this byte, and it leaves the state as it is.
+PAD = 255
 UNKNOWN = "und"
 
 
-def word_pieces(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Lower-cased bytes of a string column, starts and ends of its words' pieces, and the pieces before each row."""
-    data, offsets = text_bytes(column)
-    data, offsets = LOWER[data[offsets[0]:offsets[-1]]], offsets - offsets[0]
-    starts, ends, rows = word_bounds(data, offsets, LETTERS)
-    pieces = -(-(ends - starts) // PIECE)
-    before = np.concatenate([[0], np.cumsum(pieces)])
-    within = np.arange(before[-1]) - np.repeat(before[:-1], pieces)
-    first = np.repeat(starts, pieces) + within * PIECE
-    return data, first, np.minimum(first + PIECE, np.repeat(ends, pieces)), before[rows]
+@dataclass
+class Windows:
+    """Windows over lower-cased texts: each labels the bytes [begin, end) and reads [low, high)."""
+
+    data: np.ndarray
+    begin: np.ndarray
+    end: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+    #: For each text, the number of windows before it.
+    rows: np.ndarray
+
+    @classmethod
+    def over(cls, column: pa.Array, size: int, context: int) -> Windows:
+        """Windows of about ``size`` bytes that cover every text and cut no character."""
+        data, offsets = text_bytes(column)
+        data, offsets = LOWER[data[offsets[0]:offsets[-1]]], offsets - offsets[0]
+        many = -(-np.diff(offsets) // size)
+        rows = np.concatenate([[0], np.cumsum(many)])
+        first, last = np.repeat(offsets[:-1], many), np.repeat(offsets[1:], many)
+        inner = np.append(data & 0xC0 == 0x80, False)
+
+        def aligned(at: np.ndarray) -> np.ndarray:
+            at = np.clip(at, first, last)
+            for _ in range(3):
+                at = at + (inner[at] & (at < last))
+            return at
+
+        begin = first + (np.arange(rows[-1]) - np.repeat(rows[:-1], many)) * size
+        begin, end = aligned(begin), aligned(begin + size)
+        return cls(data, begin, end, aligned(begin - context), aligned(end + context), rows)
+
+    def codes(self, some: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The bytes that the windows ``some`` read, filled up to one length, and which of them they label."""
+        at = self.low[some][:, None] + np.arange((self.high - self.low)[some].max())
+        read = self.data[np.minimum(at, len(self.data) - 1)]
+        return np.where(at < self.high[some][:, None], read, PAD), (at >= self.begin[some][:, None]) & (at < self.end[some][:, None])
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -49,6 +80,7 @@ class GatedUnit:
     def __init__(self, size: int, random: np.random.Generator):
         self.size = size
         self.inputs = random.normal(0, 0.3, (256, 3 * size)).astype(np.float32)
+        self.inputs[PAD, :size] = -1e4
         self.gates = random.normal(0, size ** -0.5, (size, 2 * size)).astype(np.float32)
         self.candidate = random.normal(0, size ** -0.5, (size, size)).astype(np.float32)
 
@@ -56,7 +88,7 @@ class GatedUnit:
         return [self.inputs, self.gates, self.candidate]
 
     def forward(self, codes: np.ndarray, keep: list | None = None) -> np.ndarray:
-        """States after each byte: (bytes, words, size) for codes of (words, bytes)."""
+        """States after each byte: (bytes, windows, size) for codes of (windows, bytes)."""
         n, size = self.size, codes.shape
         out = np.empty((size[1], size[0], n), np.float32)
         state = np.zeros((size[0], n), np.float32)
@@ -72,19 +104,24 @@ class GatedUnit:
 
     def backward(self, codes: np.ndarray, kept: list, slopes: np.ndarray) -> list[np.ndarray]:
         """Gradients of the parameters from those of the states."""
-        inputs, gates, candidate = (np.zeros_like(p) for p in self.parameters())
         back = np.zeros_like(slopes[0])
+        steps = []
         for t in range(codes.shape[1] - 1, -1, -1):
             state, update, reset, fresh = kept[t]
             back = back + slopes[t]
             d_fresh = back * update * (1 - fresh ** 2)
             d_reset_state = d_fresh @ self.candidate.T
             d_gates = np.concatenate([back * (fresh - state) * update * (1 - update), d_reset_state * state * reset * (1 - reset)], 1)
-            candidate += (reset * state).T @ d_fresh
-            gates += state.T @ d_gates
-            np.add.at(inputs, codes[:, t], np.concatenate([d_gates, d_fresh], 1))
+            steps.append(np.concatenate([d_gates, d_fresh], 1))
             back = back * (1 - update) + d_reset_state * reset + d_gates @ self.gates.T
-        return [inputs, gates, candidate]
+        change = np.concatenate(steps[::-1])
+        states, resets = (np.concatenate([k[i] for k in kept]) for i in (0, 2))
+        seen = codes.T.ravel()
+        order = np.argsort(seen, kind="stable")
+        first = np.flatnonzero(np.diff(seen[order].astype(np.int64), prepend=-1))
+        inputs = np.zeros_like(self.inputs)
+        inputs[seen[order][first]] = np.add.reduceat(change[order], first)
+        return [inputs, states.T @ change[:, :2 * self.size], (resets * states).T @ change[:, 2 * self.size:]]
 
 
 @dataclass
@@ -98,28 +135,25 @@ class LanguageModel:
     bias: np.ndarray
 
     def labels(self, codes: np.ndarray, kept: tuple[list, list] | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """Language probabilities of every byte, and the states they come from, for words of one length."""
+        """Language probabilities of every byte, and the states they come from, for windows of one length."""
         states = np.concatenate([self.ahead.forward(codes, kept and kept[0]),
                                  self.behind.forward(codes[:, ::-1], kept and kept[1])[::-1]], 2)
         odds = np.exp(np.clip(states @ self.output + self.bias, -30, 30))
         return odds / odds.sum(2, keepdims=True), states
 
     def probabilities(self, column: pa.Array) -> np.ndarray:
-        """Mean probabilities over the letters' bytes of each text; zeros where it has none."""
-        data, starts, ends, rows = word_pieces(column)
-        _, first, piece = np.unique(hash_spans(data, starts, ends), return_index=True, return_inverse=True)
-        sums = np.zeros((len(first), len(self.languages)), np.float32)
-        lengths = (ends - starts)[first]
-        by_length = np.argsort(lengths, kind="stable")
-        for length in np.unique(lengths):
-            low, high = np.searchsorted(lengths[by_length], [length, length + 1])
-            for at in range(low, high, 8192):
-                some = by_length[at:min(at + 8192, high)]
-                sums[some] = self.labels(data[starts[first[some]][:, None] + np.arange(length)])[0].sum(0)
-        before = np.zeros((len(piece) + 1, len(self.languages) + 1))
-        before[1:, :-1], before[1:, -1] = sums[piece], ends - starts
-        np.cumsum(before, axis=0, out=before)
-        total = before[rows[1:]] - before[rows[:-1]]
+        """Mean probabilities over all bytes of each text; zeros where it has none."""
+        windows = Windows.over(column, WINDOW, CONTEXT)
+        # The last column counts the bytes of each window.
+        sums = np.zeros((len(windows.begin) + 1, len(self.languages) + 1))
+        by_length = np.argsort(windows.high - windows.low, kind="stable")
+        for at in range(0, len(by_length), READ_AT_ONCE):
+            some = by_length[at:at + READ_AT_ONCE]
+            codes, own = windows.codes(some)
+            sums[some + 1, :-1] = np.einsum("twl,wt->wl", self.labels(codes)[0], own.astype(np.float32))
+            sums[some + 1, -1] = own.sum(1)
+        np.cumsum(sums, axis=0, out=sums)
+        total = sums[windows.rows[1:]] - sums[windows.rows[:-1]]
         return np.clip(total[:, :-1] / np.maximum(total[:, -1:], 1), 0, 1)
 
     def predict(self, column: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -132,31 +166,28 @@ class LanguageModel:
         return pa.array(np.where(lettered, names, UNKNOWN), pa.string()), np.where(lettered, found.max(1), 0.0)
 
     @classmethod
-    def fit(cls, texts: pa.Array, languages: list[str], *, size: int = 8, most_words: int = 60_000, batch: int = 512,
-            steps: int = 1500, rate: float = 0.01) -> LanguageModel:
-        """Train on at most ``most_words`` pieces of words, each byte labelled with the language of its text."""
+    def fit(cls, texts: pa.Array, languages: list[str], *, size: int = 8, most_passages: int = 60_000, batch: int = 256,
+            steps: int = 400, rate: float = 0.02) -> LanguageModel:
+        """Train on at most ``most_passages`` passages, each byte labelled with the language of its text."""
         random = np.random.default_rng(0)
         names = sorted(set(languages))
         model = cls(names, GatedUnit(size, random), GatedUnit(size, random),
                     random.normal(0, 0.3, (2 * size, len(names))).astype(np.float32), np.zeros(len(names), np.float32))
-        data, starts, ends, rows = word_pieces(texts)
-        truth = np.repeat(np.array([names.index(x) for x in languages], np.int64), np.diff(rows))
-        if not len(starts):
+        passages = Windows.over(texts, PASSAGE, 0)
+        truth = np.repeat(np.array([names.index(x) for x in languages], np.int64), np.diff(passages.rows))
+        filled = np.flatnonzero(passages.end > passages.begin)
+        if not len(filled):
             return cls([], model.ahead, model.behind, model.output, model.bias)
-        chosen = random.permutation(len(starts))[:most_words]
-        chosen = chosen[np.argsort((ends - starts)[chosen], kind="stable")]
-        lengths = (ends - starts)[chosen]
+        chosen = random.permutation(filled)[:most_passages]
         parameters = [*model.ahead.parameters(), *model.behind.parameters(), model.output, model.bias]
         moments = [(np.zeros_like(p), np.zeros_like(p)) for p in parameters]
         for step in range(1, steps + 1):
-            length = lengths[random.integers(len(lengths))]
-            low, high = np.searchsorted(lengths, [length, length + 1])
-            some = chosen[random.integers(low, high, min(batch, high - low))]
-            codes = data[starts[some][:, None] + np.arange(length)]
+            some = chosen[random.integers(len(chosen), size=min(batch, len(chosen)))]
+            codes, own = passages.codes(some)
             kept: tuple[list, list] = ([], [])
             slope, states = model.labels(codes, kept)
             slope[:, np.arange(len(some)), truth[some]] -= 1
-            slope /= slope.shape[0] * slope.shape[1]
+            slope *= own.T[:, :, None] / np.float32(own.sum())
             back = slope @ model.output.T
             gradients = [*model.ahead.backward(codes, kept[0], back[:, :, :size]),
                          *model.behind.backward(codes[:, ::-1], kept[1], back[::-1, :, size:]),

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from linebatch.llm import queries
-from linebatch.llm.byte_language import GatedUnit, LanguageModel
+from linebatch.llm.byte_language import CONTEXT, WINDOW, GatedUnit, LanguageModel, Windows
 from linebatch.llm.toxicity import FactorizationMachine, choose_threshold, terms
 from tests.conftest import data_dir
 
@@ -45,6 +45,26 @@ def test_languages_of_odd_texts():
     assert (score[[0, 1, 2, 5]] == 0).all()
 
 
+def test_windows_cover_texts_and_cut_no_character():
+    texts = ["日本語é" * 200, None, "", "a", "x" * WINDOW, "é" * WINDOW]
+    windows = Windows.over(pa.array(texts), WINDOW, CONTEXT)
+    for row, text in enumerate(texts):
+        mine = range(windows.rows[row], windows.rows[row + 1])
+        parts = [windows.data[windows.begin[i]:windows.end[i]].tobytes().decode() for i in mine]
+        assert "".join(parts) == (text or "")
+        for i in mine:
+            windows.data[windows.low[i]:windows.high[i]].tobytes().decode()
+
+
+def test_windows_give_the_labels_of_a_plain_loop():
+    model = LanguageModel.fit(pa.array(["abc abd aab " * 20, "xyz xyy zzy " * 20]), ["a", "x"], steps=60)
+    texts = ["abc 12 xyz", "a", "abd aab, xyy " * 150]
+    found = model.probabilities(pa.array(texts))
+    for text, got in zip(texts, found, strict=True):
+        whole = model.labels(np.frombuffer(text.encode(), np.uint8)[None])[0]
+        assert whole.shape[0] == len(text) and np.allclose(whole.mean((0, 1)), got, atol=1e-5 if len(text) < WINDOW else 0.01)
+
+
 def test_toxicity_of_held_out_documents(spark):
     tables = f"{data_dir()}/sf0.1"
     labels = {r.doc_id: r.toxic for r in spark.read.parquet(f"{tables}/labels.parquet").where("toxic is not null").collect()}
