@@ -1,9 +1,11 @@
 """How far the vocabularies of text sources lie apart, by chunk factorization.
 
 Text is cut at white space into chunks, which are lower-cased, stripped of
-punctuation around them, counted per document and summed up within each slice of documents.  Every chunk that occurs anywhere is
-tokenized once; its terms are then joined back to the counts.  So the work of
-tokenizing grows with the number of different chunks, not with the corpus.
+punctuation around them, counted per document and summed up within each slice
+of documents.  A chunk of letters alone is a term as it stands.  Every other
+chunk that occurs anywhere is tokenized once, and its terms are joined back to
+the counts.  So the work of tokenizing grows with the number of different
+chunks, not with the corpus.
 
 All figures are whole numbers: a term's share is given in billionths, with one
 occurrence added to each term.
@@ -126,9 +128,15 @@ def source_divergence(documents: DataFrame, *, least: int = 3, top: int = 200, k
     in its language none; an empty table gives no rows.
     """
     counted = written(chunk_counts(documents, least=least, key=key, text=text, lang=lang, source=source))
-    terms = counted.where("chunk is not null").join(chunk_terms(counted.where("chunk is not null")), "chunk")
-    kept = (terms.select("lang", "term", F.explode("documents").alias("document")).distinct()
-            .groupBy("lang", "term").agg(F.count("*").alias("n")).where(F.col("n") >= least).select("lang", "term"))
+    lettered = F.col("chunk").rlike(f"^{TERM}$")
+    mixed = counted.where("chunk is not null").where(~lettered)
+    terms = (counted.where(lettered).withColumn("term", F.col("chunk"))
+             .unionByName(mixed.join(chunk_terms(mixed), "chunk")))
+    # One row may list enough documents by itself; only the others are compared document by document.
+    enough = F.size("documents") >= least
+    kept = (terms.where(enough).select("lang", "term").unionAll(
+        terms.where(~enough).select("lang", "term", F.explode("documents").alias("document")).distinct()
+        .groupBy("lang", "term").agg(F.count("*").alias("n")).where(F.col("n") >= least).select("lang", "term")).distinct())
     per_source = F.inline(F.arrays_zip(F.col("sources").alias("source"), F.col("times").alias("times")))
     used = written(terms.select("lang", "term", per_source).groupBy("lang", "source", "term").agg(F.sum("times").alias("times"))
                    .join(kept, ["lang", "term"]))
@@ -149,8 +157,10 @@ def source_divergence(documents: DataFrame, *, least: int = 3, top: int = 200, k
     in_a = pairs.join(levels.withColumnRenamed("source", "a"), ["lang", "a"]).select("lang", "a", "b", F.expr(f"n * ({_apart('p', 'rest_b')} - {none})").alias("value"))
     in_b = pairs.join(levels.withColumnRenamed("source", "b"), ["lang", "b"]).select("lang", "a", "b", F.expr(f"n * ({_apart('rest_a', 'p')} - {none})").alias("value"))
     of_a, of_b = (shares.select("lang", "term", F.col("source").alias(s), F.col("rest").alias(f"rest_{s}"), F.col("p").alias(f"p_{s}")) for s in "ab")
-    in_both = of_a.join(of_b, ["lang", "term"]).where("a != b").select(
-        "lang", "a", "b", F.expr(f"{_apart('p_a', 'p_b')} - {_apart('p_a', 'rest_b')} - {_apart('rest_a', 'p_b')} + {none}").alias("value"))
+    mended = lambda a, b: F.expr(f"sum({_apart(f'p_{a}', f'p_{b}')} - {_apart(f'p_{a}', f'rest_{b}')} - {_apart(f'rest_{a}', f'p_{b}')}"
+                                 f" + {_apart(f'rest_{a}', f'rest_{b}')})")
+    in_both = (of_a.join(of_b, ["lang", "term"]).where("a < b").groupBy("lang", "a", "b").agg(mended("a", "b").alias("there"), mended("b", "a").alias("back"))
+               .select("lang", F.expr("inline(array(struct(a, b, there as value), struct(b as a, a as b, back as value)))")))
     absent = pairs.select("lang", "a", "b", F.expr(f"terms * ({none})").alias("value"))
     pair = (absent.unionAll(in_a).unionAll(in_b).unionAll(in_both).groupBy("lang", F.col("a").alias("source"), F.col("b").alias("item"))
             .agg(F.sum("value").alias("value")).withColumn("rank", by_value))
