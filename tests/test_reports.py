@@ -125,3 +125,10 @@ def test_names_of_the_tables(spark, sf0001):
     got = directory.misspelt_names(spark, sf0001).collect()
     assert {(r.name_a, r.name_b) for r in got} == expected and len(got) == len(expected)
     assert all((r.lines_a, r.lines_b) == (lines[r.name_a], lines[r.name_b]) for r in got)
+
+
+def test_the_index_of_names_is_never_sent_to_every_task(spark, capsys):
+    names = spark.range(50).selectExpr("concat('Factory ', id) AS name")
+    one_edit_apart(names, "name").explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
