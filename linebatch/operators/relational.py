@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linebatch.session import checkpoint_root
+
 
 def drop_header_rows(df: DataFrame, col: str, equals: tuple[str, ...] = (),
                      contains: tuple[str, ...] = ()) -> DataFrame:
@@ -33,6 +35,33 @@ def equi_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str)
     return left.join(right, F.col(left_key) == F.col(right_key)).drop(left_key, right_key)
 
 
+def even_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str, most: int = 1_000_000) -> DataFrame:
+    """``equi_join`` for keys with many rows on both sides: about ``most`` result rows of a key go to one task.
+
+    Adaptive execution weighs what goes into a join, not what comes out, so it
+    leaves such a key to one task.  Here its left rows are dealt out over
+    slices, each of which gets all of its right rows.
+    """
+    rows = left.groupBy(F.col(left_key).alias("_key")).agg(F.count(F.lit(1)).alias("_n"))
+    partners = right.groupBy(F.col(right_key).alias("_key2")).agg(F.count(F.lit(1)).alias("_m"))
+    checkpoint_root(left.sparkSession)
+    large = (rows.join(partners, F.col("_key") == F.col("_key2")).where(F.col("_n") * F.col("_m") > most)
+                 .select("_key", F.least("_n", F.ceil(F.col("_n") * F.col("_m") / most)).cast("int").alias("_slices")).checkpoint())
+    slices = large.agg(F.sum("_slices")).first()[0]
+    if not slices:
+        return equi_join(left, right, left_key, right_key)
+    dealt = (left.join(F.broadcast(large), F.col(left_key) == F.col("_key"))
+                 .select(*left.columns, F.pmod(F.xxhash64(*left.columns), "_slices").cast("int").alias("_slice"))
+                 .repartition(slices, left_key, "_slice"))
+    copied = (right.join(F.broadcast(large), F.col(right_key) == F.col("_key"))
+                   .select(*right.columns, F.explode(F.sequence(F.lit(0), F.col("_slices") - 1)).alias("_slice2"))
+                   .repartition(slices, right_key, "_slice2"))
+    of_large = (dealt.join(copied, (F.col(left_key) == F.col(right_key)) & (F.col("_slice") == F.col("_slice2")))
+                     .drop(left_key, right_key, "_slice", "_slice2"))
+    others = left.join(F.broadcast(large), F.col(left_key) == F.col("_key"), "left_anti")
+    return equi_join(others, right, left_key, right_key).unionByName(of_large)
+
+
 def two_hop(edges: DataFrame, src: str = "child", dst: str = "parent",
             out_src: str = "grandchild", out_dst: str = "grandparent") -> DataFrame:
     """One row per path of two edges ``a -> b -> c``: ``[out_src=a, out_dst=c]``.
@@ -41,8 +70,7 @@ def two_hop(edges: DataFrame, src: str = "child", dst: str = "parent",
     """
     first = edges.select(F.col(src).alias("_a"), F.col(dst).alias("_b"))
     second = edges.select(F.col(src).alias("_b2"), F.col(dst).alias("_c"))
-    joined = first.join(second, F.col("_b") == F.col("_b2"))
-    return joined.select(F.col("_a").alias(out_src), F.col("_c").alias(out_dst))
+    return even_join(first, second, "_b", "_b2").select(F.col("_a").alias(out_src), F.col("_c").alias(out_dst))
 
 
 def group_int_average(df: DataFrame, key: str, value: str, out: str = "average") -> DataFrame:

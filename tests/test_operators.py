@@ -14,6 +14,7 @@ from linebatch.operators.ordering import (
     total_sort,
 )
 from linebatch.operators.relational import (
+    even_join,
     drop_header_rows,
     equi_join,
     group_int_average,
@@ -156,6 +157,18 @@ def test_join_splits_a_hot_key_over_tasks(spark):
     assert len(tasks) > 1
 
 
+@pytest.mark.parametrize("most", [50, 10**6])
+def test_even_join_deals_out_the_rows_of_a_large_key(spark, most):
+    left = spark.createDataFrame([(f"c{i % 90}", "hub") for i in range(100)] + [("x", "y"), ("x", "y"), ("z", None), ("hub", "p1")], "a string, k string")
+    right = spark.createDataFrame([("hub", f"p{i}") for i in range(20)] + [("hub", "p1"), ("y", "q"), ("y", "q"), (None, "n")], "k2 string, b string")
+    got = even_join(left, right, "k", "k2", most=most).withColumn("task", F.spark_partition_id()).collect()
+    expected = [(a.a, b.b) for a in left.collect() for b in right.collect() if a.k is not None and a.k == b.k2]
+    assert sorted((r.a, r.b) for r in got) == sorted(expected)
+    if most == 50:
+        tasks = [r.task for r in got if r.a.startswith("c")]
+        assert max(map(tasks.count, set(tasks))) < len(tasks) / 3
+
+
 def test_unions(spark):
     a = spark.createDataFrame([(1,), (2,), (2,)], "n int")
     b = spark.createDataFrame([(2,), (3,)], "n int")
