@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linebatch.operators import graph, pedigree
-from linebatch.operators.relational import two_hop
+from linebatch.operators.relational import even_join, two_hop
 from linebatch.plans.output import output_dir, save_table
 from linebatch.sources.loaders import edge_rejects, load_edges
 from linebatch.sources.tables import read_table
@@ -147,7 +147,7 @@ def grandparent_pair_counts(spark: SparkSession, root: str) -> DataFrame:
     mult = _edges(spark, root).groupBy("child", "parent").agg(F.count(F.lit(1)).alias("_m"))
     first = mult.select(F.col("child").alias("_a"), F.col("parent").alias("_b"), F.col("_m").alias("_m1"))
     second = mult.select(F.col("child").alias("_b2"), F.col("parent").alias("_c"), F.col("_m").alias("_m2"))
-    joined = first.join(second, F.col("_b") == F.col("_b2"))
+    joined = even_join(first, second, "_b", "_b2")
     return (joined.groupBy(F.col("_a").alias("grandchild"), F.col("_c").alias("grandparent"))
                   .agg(F.sum(F.col("_m1") * F.col("_m2")).cast("bigint").alias("paths")))
 
