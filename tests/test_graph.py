@@ -159,3 +159,23 @@ def test_siblings_real(spark, real_edges):
     got = {r.person: r.siblings for r in graph.sibling_counts(
         edge_df(spark, real_edges), max_subset_parents=1).collect()}
     assert got == siblings(real_edges)
+
+
+# Invented names: two circles, one above the other, with a way of two people between them, and a line without circles.
+CIRCLES = [("a", "b"), ("b", "c"), ("c", "a"), ("b", "m"), ("m", "n"), ("n", "x"), ("x", "y"), ("y", "x"), ("y", "top"), ("c", "top"),
+           ("low", "a"), ("low", "n"), ("s", "s"), ("s", "low")] + [(f"l{i}", f"l{i + 1}") for i in range(6)]
+
+
+@pytest.fixture
+def climbed(monkeypatch):
+    """The edges that are searched by comparing with all pairs of earlier rounds."""
+    seen = []
+    climb = graph.climb
+    monkeypatch.setattr(graph, "climb", lambda edges, *rest: seen.append(edges) or climb(edges, *rest))
+    return seen
+
+
+def test_pairs_outside_circles_are_not_compared_again(spark, climbed):
+    got = {(r.person, r.ancestor): r.hops for r in graph.ancestor_closure(edge_df(spark, CIRCLES)).collect()}
+    assert got == closure(CIRCLES)
+    assert [edges.count() for edges in climbed] == [6]
