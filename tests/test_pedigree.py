@@ -10,7 +10,7 @@ import pytest
 from linebatch.operators import pedigree
 from linebatch.plans import kinship
 from tests.helpers import assert_same_bag, duckdb_over
-from tests.test_graph import BUILT_EDGES, closure, edge_df
+from tests.test_graph import BUILT_EDGES, climbed, closure, edge_df
 
 # Invented names.  Two circles that share no person but are linked (a-b-c and d-e), a person between
 # them (m), one above (top) and one below (low), a self loop, repeated edges, and an inbred family:
@@ -90,6 +90,11 @@ def test_related_couples_by_hand(spark):
     assert got == couples(CIRCLES)
 
 
+def test_ancestors_of_couples_are_passed_on_once(spark, climbed):
+    assert related(pedigree.related_couples(edge_df(spark, CIRCLES))) == couples(CIRCLES)
+    assert [edges.count() for edges in climbed] == [6]
+
+
 def test_related_couples_of_the_tables(spark, sf001, odd_dir):
     for root in (sf001, odd_dir):
         edges = [(r.child, r.parent) for r in kinship._edges(spark, root).collect()]
