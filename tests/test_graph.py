@@ -179,3 +179,9 @@ def test_pairs_outside_circles_are_not_compared_again(spark, climbed):
     got = {(r.person, r.ancestor): r.hops for r in graph.ancestor_closure(edge_df(spark, CIRCLES)).collect()}
     assert got == closure(CIRCLES)
     assert [edges.count() for edges in climbed] == [6]
+
+
+def test_cycles_are_searched_within_their_circle(spark, climbed):
+    got = {r.person: r.cycle_length for r in graph.cycle_members(edge_df(spark, CIRCLES)).collect()}
+    assert got == {"a": 3, "b": 3, "c": 3, "x": 2, "y": 2, "s": 1}
+    assert [edges.count() for edges in climbed] == [6]
