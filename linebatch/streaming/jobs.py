@@ -159,8 +159,8 @@ def run_windowed_word_count(spark: SparkSession, landing: str, table: str, check
     change them.  Returns ``[hour, word, cnt]`` as currently published.
     """
     stream = read_landed(spark, landing, CORPUS_SCHEMA, max_files_per_trigger)
-    tokens = explode_tokens(stream.withWatermark("written_at", watermark), "line", keep=("written_at",))
-    counts = (tokens.groupBy(F.window("written_at", "1 hour").alias("w"), "word")
+    lines = stream.withWatermark("written_at", watermark).select(F.window("written_at", "1 hour").alias("w"), "line")
+    counts = (explode_tokens(lines, "line", keep=("w",)).groupBy("w", "word")
                     .agg(F.count(F.lit(1)).alias("cnt"))
                     .select(hour_start(F.col("w.start")).alias("hour"), "word", "cnt"))
     _run(spark, counts.writeStream.outputMode("update").foreachBatch(append_to(table)),

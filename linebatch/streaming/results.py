@@ -32,6 +32,6 @@ def read_current(spark: SparkSession, table: str, schema: StructType, keys: list
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         return spark.createDataFrame([], schema)
-    values = F.struct(*(c for c in schema.fieldNames() if c not in keys))
-    last = rows.groupBy(*keys).agg(F.max_by(values, "batch").alias("last"))
-    return last.select(*keys, "last.*").select(*schema.fieldNames())
+    # One aggregate per column: numbers are then updated in a hash table, while a struct of them would be sorted.
+    last = [F.max_by(c, "batch").alias(c) for c in schema.fieldNames() if c not in keys]
+    return rows.groupBy(*keys).agg(*last).select(*schema.fieldNames())

@@ -99,6 +99,15 @@ def test_rows_of_a_replayed_batch_change_nothing(spark, tmp_path):
     assert {r.word: r.cnt for r in read_current(spark, table, schema, ["word"]).collect()} == {"a": 3, "b": 2, "c": 1}
 
 
+def test_current_counts_are_found_without_sorting(spark, tmp_path, capsys):
+    table = str(tmp_path / "t")
+    append_to(table)(spark.createDataFrame([(T0, "a", 1)], jobs.HOURLY_COUNT_SCHEMA), 0)
+    current = read_current(spark, table, jobs.HOURLY_COUNT_SCHEMA, ["hour", "word"])
+    current.explain()
+    plan = capsys.readouterr().out
+    assert "HashAggregate" in plan and "Sort" not in plan
+
+
 def test_first_arrivals_are_stored_once(spark, tmp_path):
     landing, work = str(tmp_path / "landing"), str(tmp_path / "work")
     run = lambda: jobs.run_distinct_lines(spark, f"{landing}/*", f"{work}/t", f"{work}/ck")
